@@ -244,3 +244,169 @@ def run_author_contribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_chat_revision_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.chat_revision_audit(load(spark, tables_dir, "sft_chats"))
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views under their
+# names) stating what some of the jobs above return.
+
+#: Clean chats: the current revision per chat_id, valid and normalized.
+CLEAN_CHATS_CTE = r"""
+raw_chats AS (SELECT DISTINCT * FROM sft_chats),
+latest_chat AS (SELECT chat_id, max(ingested_at) AS ts FROM raw_chats GROUP BY chat_id),
+current_chat AS (
+  SELECT r.* FROM raw_chats r JOIN latest_chat l ON r.chat_id = l.chat_id AND r.ingested_at = l.ts),
+single_chat AS (SELECT chat_id FROM current_chat GROUP BY chat_id HAVING count(*) = 1),
+clean AS (
+  SELECT c.chat_id,
+         [{'role': lower(trim(m.role)), 'content': m.content} FOR m IN c.messages] AS messages,
+         c.source, c.user_id, lower(trim(c.lang)) AS lang, c.ingested_at
+  FROM current_chat c JOIN single_chat USING (chat_id)
+  WHERE c.messages IS NOT NULL AND len(c.messages) > 0
+    AND NOT list_bool_or([m IS NULL OR m.role IS NULL OR m.content IS NULL FOR m IN c.messages]))
+"""
+
+#: Rendered, tokenized and labelled clean chats: n_tokens and n_supervised.
+LABELLED_CHATS_CTE = CLEAN_CHATS_CTE + r""",
+rendered AS (
+  SELECT *, list_aggr(['<|start_header_id|>' || m.role || '<|end_header_id|>' || chr(10) || chr(10)
+                       || m.content || '<|eot_id|>' FOR m IN messages], 'string_agg', '') AS text
+  FROM clean),
+tokenized AS (
+  SELECT *, list_concat([1], [('0x' || substr(md5(t), 1, 7))::INTEGER + 3
+            FOR t IN regexp_extract_all(text, '<\|[a-z_]+\|>|\n+|[^ \t\r\n<]+|<')]) AS ids
+  FROM rendered),
+marker AS (
+  SELECT ('0x' || substr(md5('<|start_header_id|>'), 1, 7))::INTEGER + 3 AS m1,
+         ('0x' || substr(md5('assistant'), 1, 7))::INTEGER + 3 AS m2,
+         ('0x' || substr(md5('<|end_header_id|>'), 1, 7))::INTEGER + 3 AS m3),
+response_start AS (
+  SELECT t.*, coalesce(list_max([i + 2 FOR i IN range(1, len(ids) - 1)
+                  IF ids[i] = m1 AND ids[i + 1] = m2 AND ids[i + 2] = m3]), len(ids)) AS e
+  FROM tokenized t, marker),
+labelled AS (
+  SELECT *, len(ids) AS n_tokens, len([x FOR x IN ids[e + 1:] IF x <> 2]) AS n_supervised
+  FROM response_start)
+"""
+
+#: Split sizes and kept-row totals after the 4,096-token filter.
+MINIMUM_SLICE_SPLIT_STATS_SQL = "WITH " + LABELLED_CHATS_CTE + r""",
+ordered AS (
+  SELECT *, row_number() OVER (ORDER BY md5('42:' || chat_id::VARCHAR), chat_id) AS rn,
+         count(*) OVER () AS n_all
+  FROM labelled),
+split AS (
+  SELECT *, CASE WHEN rn <= ceil(0.05 * n_all) THEN 'val' ELSE 'train' END AS split FROM ordered),
+names AS (SELECT * FROM (VALUES ('train'), ('val'), ('all')) v(split))
+SELECT n.split,
+       count(s.chat_id)::BIGINT AS before_filter,
+       count(s.chat_id) FILTER (WHERE s.n_tokens <= 4096)::BIGINT AS kept,
+       coalesce(sum(s.n_tokens) FILTER (WHERE s.n_tokens <= 4096), 0)::BIGINT AS tokens,
+       coalesce(sum(s.n_supervised) FILTER (WHERE s.n_tokens <= 4096), 0)::BIGINT AS supervised,
+       count(s.chat_id) FILTER (WHERE s.n_tokens <= 4096 AND s.n_supervised = 0)::BIGINT AS fully_masked
+FROM names n LEFT JOIN split s ON n.split = 'all' OR n.split = s.split
+GROUP BY n.split
+"""
+
+#: Token counts of chats within the 4,096-token limit.
+FILTER_MAX_TOKENS_SQL = "WITH " + LABELLED_CHATS_CTE + r"""
+SELECT chat_id, n_tokens::INTEGER AS n_tokens FROM labelled WHERE n_tokens <= 4096
+"""
+
+#: Seeded split of clean chats.
+TRAIN_VAL_SPLIT_SQL = "WITH " + CLEAN_CHATS_CTE + r""",
+ordered AS (
+  SELECT chat_id, row_number() OVER (ORDER BY md5('42:' || chat_id::VARCHAR), chat_id) AS rn,
+         count(*) OVER () AS n_all FROM clean)
+SELECT chat_id, CASE WHEN rn <= ceil(0.05 * n_all) THEN 'val' ELSE 'train' END AS split FROM ordered
+"""
+
+#: The 43,000 clean chats with the smallest ids.
+TAKE_PREFIX_SQL = "WITH " + CLEAN_CHATS_CTE + r"""
+SELECT chat_id FROM clean ORDER BY chat_id LIMIT 43000
+"""
+
+#: Rendered text per clean chat.
+RENDER_CHAT_SQL = "WITH " + LABELLED_CHATS_CTE + r"""
+SELECT chat_id, text, len(messages)::INTEGER AS n_messages FROM rendered
+"""
+
+#: Supervision per source.
+SUPERVISION_BY_SOURCE_SQL = "WITH " + LABELLED_CHATS_CTE + r"""
+SELECT source, count(*)::BIGINT AS n_chats, sum(n_tokens)::BIGINT AS tokens,
+       sum(n_supervised)::BIGINT AS supervised,
+       count(*) FILTER (WHERE n_supervised = 0)::BIGINT AS fully_masked,
+       count(*) FILTER (WHERE messages[-1].role = 'user')::BIGINT AS ends_on_user,
+       count(*) FILTER (WHERE NOT list_bool_or([m.role = 'assistant' FOR m IN messages]))::BIGINT
+         AS no_assistant
+FROM labelled GROUP BY source
+"""
+
+#: Raw role spellings over every row.
+ROLE_VOCABULARY_AUDIT_SQL = r"""
+WITH msgs AS (SELECT chat_id, unnest(messages) AS m FROM sft_chats WHERE messages IS NOT NULL)
+SELECT m.role AS raw_role, lower(trim(m.role)) AS normalized, count(*)::BIGINT AS n_messages,
+       count(DISTINCT chat_id)::BIGINT AS n_chats
+FROM msgs GROUP BY m.role
+"""
+
+#: Revisions per source of the current revision.
+CHAT_REVISION_AUDIT_SQL = r"""
+WITH d AS (SELECT chat_id, messages, source, user_id, lang, ingested_at, count(*) AS copies
+           FROM sft_chats GROUP BY ALL),
+per_chat AS (
+  SELECT chat_id, count(*) AS n_rows, sum(copies - 1) AS repeats,
+         arg_max(source, (ingested_at, source)) AS source,
+         arg_max(coalesce(len(messages), 0), (ingested_at, source)) AS cur_n,
+         arg_min(coalesce(len(messages), 0), (ingested_at, coalesce(len(messages), 0))) AS first_n
+  FROM d GROUP BY chat_id)
+SELECT source, count(*)::BIGINT AS n_chats, count(*) FILTER (WHERE n_rows >= 2)::BIGINT AS revised,
+       count(*) FILTER (WHERE cur_n < first_n)::BIGINT AS shortened,
+       sum(repeats)::BIGINT AS exact_repeats
+FROM per_chat GROUP BY source
+"""
+
+#: Authors per source and the top author's share.
+DISTINCT_AUTHORS_ESTIMATE_SQL = "WITH " + CLEAN_CHATS_CTE + r""",
+per_author AS (SELECT source, user_id, count(*) AS n FROM clean GROUP BY ALL)
+SELECT source, sum(n)::BIGINT AS n_chats, count(user_id)::BIGINT AS authors,
+       coalesce(max(n) FILTER (WHERE user_id IS NOT NULL), 0) / sum(n) AS top_author_share
+FROM per_author GROUP BY source
+"""
+
+#: Chats and tokens per author, with their rank.
+AUTHOR_CONTRIBUTION_SQL = "WITH " + LABELLED_CHATS_CTE + r""",
+per_author AS (SELECT user_id, count(*) AS n_chats, sum(n_tokens) AS tokens FROM labelled GROUP BY ALL)
+SELECT user_id, n_chats::BIGINT AS n_chats, tokens::BIGINT AS tokens,
+       n_chats / (SELECT count(*) FROM labelled) AS share_of_chats,
+       rank() OVER (ORDER BY n_chats DESC)::BIGINT AS rank
+FROM per_author
+"""
+
+#: Batches of 64 clean chats in chat_id order.
+ASSIGN_BATCHES_SQL = "WITH " + CLEAN_CHATS_CTE + r""",
+r AS (SELECT chat_id, row_number() OVER (ORDER BY chat_id) - 1 AS rn FROM clean)
+SELECT chat_id, (rn // 64)::BIGINT AS step, (rn % 64)::INTEGER AS slot FROM r
+"""
+
+#: Update groups of 16 batches over the chat_id-ordered batches.
+ACCUMULATION_GROUPS_SQL = "WITH " + CLEAN_CHATS_CTE + r""",
+r AS (SELECT row_number() OVER (ORDER BY chat_id) - 1 AS rn FROM clean),
+b AS (SELECT rn // 64 AS step, count(*) AS n_rows FROM r GROUP BY 1),
+u AS (SELECT count(*) // 16 AS u FROM b)
+SELECT 0 AS epoch, step::BIGINT AS step,
+       CASE WHEN step < u * 16 THEN (step // 16)::BIGINT END AS update_id, n_rows::BIGINT AS n_rows
+FROM b, u
+"""
+
+#: Chats assembled from one row per turn.
+CHAT_TURNS_TO_CONVERSATIONS_SQL = r"""
+WITH d AS (SELECT DISTINCT conv_id, turn, role, text FROM conversations),
+bad AS (
+  SELECT conv_id FROM d GROUP BY conv_id
+  HAVING bool_or(turn IS NULL) OR bool_or(role IS NULL OR text IS NULL)
+      OR count(*) > count(DISTINCT turn))
+SELECT conv_id,
+       list({'role': lower(trim(role)), 'content': text} ORDER BY turn) AS messages,
+       count(*)::INTEGER AS n_messages
+FROM d WHERE conv_id NOT IN (SELECT conv_id FROM bad) GROUP BY conv_id
+"""
