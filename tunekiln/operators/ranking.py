@@ -12,7 +12,8 @@ an explicit, total sort key. ``global_rank`` computes that rank in parallel:
    high bits, row index in the low bits) and checkpoint, which makes the
    numbering stable across recomputation and lost executors;
 3. count rows per (partition, group): a table with at most
-   partitions + groups rows, whose running offsets are broadcast back.
+   partitions + groups rows, collected to the driver; its running offsets
+   are broadcast back as a table of the same bounded size.
 
 Only the narrow key columns should go through ``global_rank``; callers turn
 the rank into a threshold or join it back to wide rows.
@@ -23,24 +24,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import ROUND_CEILING, Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tunekiln.operators.dedup import broadcast_if_small
 from tunekiln.session import checkpoint_root
 
 _POS, _PART, _CNT, _FIRST, _BASE = "_rk_pos", "_rk_part", "_rk_cnt", "_rk_first", "_rk_base"
 _LOW_BITS = (1 << 33) - 1
 
 
-def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
-                rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
-    """Add ``rank_col``: the zero-based position of each row in ``order_by``
-    order, restarting in every ``group_by`` group.
-
-    ``order_by`` must be a total order (end it with a unique id) so that the
-    result is a function of the rows only, independent of partitioning.
-    """
+def ranked_with_total(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
+                      rank_col: str = "rank",
+                      num_partitions: int | None = None) -> tuple[DataFrame, int]:
+    """``global_rank`` plus the total row count, which the rank computes
+    anyway."""
     spark = df.sparkSession
     checkpoint_root(spark)
     keys = [*group_by, *order_by]
@@ -51,21 +49,43 @@ def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
                  .checkpoint(eager=True))
     part = F.shiftright(F.col(_POS), 33)
     local = F.col(_POS).bitwiseAND(F.lit(_LOW_BITS))
+    # At most (partitions + groups - 1) rows: every range partition holds
+    # one contiguous run of the sort order, so it meets few groups.
     counts = ordered.groupBy(part.alias(_PART), *group_by).agg(
-        F.count(F.lit(1)).alias(_CNT), F.min(local).alias(_FIRST))
-    before = Window.partitionBy(*group_by).orderBy(_PART).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col(_PART), *[F.col(g).alias(f"_rk_g{i}") for i, g in enumerate(group_by)],
-        (F.coalesce(F.sum(_CNT).over(before), F.lit(0)) - F.col(_FIRST)).alias(_BASE))
-    offsets = broadcast_if_small(offsets)
+        F.count(F.lit(1)).alias(_CNT), F.min(local).alias(_FIRST)).collect()
+
+    def order_key(row):
+        return tuple((row[g] is None, row[g]) for g in group_by) + (row[_PART],)
+
+    seen: dict[tuple, int] = {}
+    offsets = []
+    for row in sorted(counts, key=order_key):
+        group = tuple(row[g] for g in group_by)
+        before = seen.get(group, 0)
+        offsets.append((row[_PART], *group, before - row[_FIRST]))
+        seen[group] = before + row[_CNT]
+    group_fields = [T.StructField(f"_rk_g{i}", ordered.schema[g].dataType)
+                    for i, g in enumerate(group_by)]
+    schema = T.StructType([T.StructField(_PART, T.LongType()), *group_fields,
+                           T.StructField(_BASE, T.LongType())])
+    table = F.broadcast(spark.createDataFrame(offsets, schema))
     left = ordered.withColumn(_PART, part)
-    cond = [left[_PART] == offsets[_PART]] + [
-        left[g].eqNullSafe(offsets[f"_rk_g{i}"]) for i, g in enumerate(group_by)]
-    ranked = left.join(offsets, cond, "inner")
-    return ranked.select(
-        *[left[c] for c in df.columns],
-        (local + F.col(_BASE)).alias(rank_col))
+    cond = [left[_PART] == table[_PART]] + [
+        left[g].eqNullSafe(table[f"_rk_g{i}"]) for i, g in enumerate(group_by)]
+    ranked = left.join(table, cond, "inner").select(
+        *[left[c] for c in df.columns], (local + table[_BASE]).alias(rank_col))
+    return ranked, sum(seen.values())
+
+
+def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str] = (),
+                rank_col: str = "rank", num_partitions: int | None = None) -> DataFrame:
+    """Add ``rank_col``: the zero-based position of each row in ``order_by``
+    order, restarting in every ``group_by`` group.
+
+    ``order_by`` must be a total order (end it with a unique id) so that the
+    result is a function of the rows only, independent of partitioning.
+    """
+    return ranked_with_total(df, order_by, group_by, rank_col, num_partitions)[0]
 
 
 def _cut_condition(keys: Sequence[str], cut_row) -> Column:
@@ -82,23 +102,33 @@ def _cut_condition(keys: Sequence[str], cut_row) -> Column:
 
 def first_n_cut(df: DataFrame, keys: Sequence[str], n: int) -> Column | None:
     """A predicate selecting the first ``n`` rows of ``df`` in ``keys`` order
-    (a total order), or None when ``df`` has at most ``n`` rows.
+    (a total order), or None when ``df`` has at most ``n`` rows. Only the
+    key columns are ranked; one key tuple comes back to the driver.
 
     Ranks only the key columns, then reads back the single key tuple at rank
     ``n - 1``; the predicate is a narrow filter on the wide rows.
     """
     if n <= 0:
         return F.lit(False)
-    ranked = global_rank(df.select(*keys), keys)
-    cut = ranked.where(F.col("rank") == n - 1).select(*keys).first()
-    if cut is None:
+    ranked, total = ranked_with_total(df.select(*keys), keys)
+    return _cut_at(ranked, keys, n, total)
+
+
+def _cut_at(ranked: DataFrame, keys: Sequence[str], n: int, total: int) -> Column | None:
+    if total <= n:
         return None
+    if n <= 0:
+        return F.lit(False)
+    cut = ranked.where(F.col("rank") == n - 1).select(*keys).first()
     return _cut_condition(keys, cut)
 
 
 def take_prefix(df: DataFrame, n: int, id_col: str) -> DataFrame:
     """The ``n`` rows with the smallest ``id_col`` (unique), or all rows when
-    fewer exist. Deterministic: not a sample, and independent of partitioning."""
+    fewer exist. Deterministic: not a sample, and independent of partitioning.
+    A bounded probe (at most n + 1 rows) skips the rank when nothing is cut."""
+    if df.select(id_col).limit(n + 1).count() <= n:
+        return df
     cond = first_n_cut(df, [id_col], n)
     return df if cond is None else df.where(cond)
 
@@ -118,10 +148,10 @@ def train_val_split(df: DataFrame, id_col: str, test_size: float = 0.05,
     """Add ``split_col``: exactly ceil(test_size * N) rows are 'val', the rest
     'train'. Membership depends only on (seed, the set of ids): validation is
     the first rows in md5('<seed>:<id>'), id order."""
-    n = df.count()
-    k = validation_size(n, test_size)
     keyed = df.withColumn("_split_key", split_key(id_col, seed))
-    cond = first_n_cut(keyed, ["_split_key", id_col], k)
+    keys = ["_split_key", id_col]
+    ranked, total = ranked_with_total(keyed.select(*keys), keys)
+    cond = _cut_at(ranked, keys, validation_size(total, test_size), total)
     is_val = F.lit(True) if cond is None else cond
     return keyed.withColumn(split_col, F.when(is_val, "val").otherwise("train")).drop("_split_key")
 

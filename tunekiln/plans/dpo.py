@@ -108,7 +108,9 @@ def build_pair_batches(clean: DataFrame, prefix: int = DPO_PREFIX, test_size: fl
     """prefix -> normalize -> render -> records -> split -> shuffle ->
     batches -> collate: one row per (split, epoch, step)."""
     kept = ranking.take_prefix(clean, prefix, "pair_id")
-    records = records_of(kept, max_length)
+    # Records are read by the split rank, the shuffle rank and every shard
+    # write: materialize them once instead of re-tokenizing per action.
+    records = records_of(kept, max_length).checkpoint(eager=True)
     split = ranking.train_val_split(records, "pair_id", test_size, seed)
     order = ranking.shuffle_epochs(split.select("pair_id", "split"), "pair_id", num_epochs, seed)
     placed = split.drop("split").join(order, "pair_id")

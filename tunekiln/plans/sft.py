@@ -168,8 +168,10 @@ def build_sft_shards(clean: DataFrame, prefix: int = SFT_PREFIX, test_size: floa
     tokenizer = tokenizer or HashTokenizer()
     kept = ranking.take_prefix(clean, prefix, "chat_id")
     split = ranking.train_val_split(kept, "chat_id", test_size, seed)
+    # Tokenized rows are read by the shuffle rank and by every shard write:
+    # materialize them once instead of re-tokenizing per action.
     labelled = sft.filter_max_tokens(sft.supervised_tokens(split, tokenizer, keep=("split",)),
-                                     max_length)
+                                     max_length).checkpoint(eager=True)
     order = ranking.shuffle_epochs(labelled.select("chat_id", "split"), "chat_id",
                                    num_epochs, seed)
     placed = labelled.drop("split").join(order, "chat_id")

@@ -32,6 +32,7 @@ def build_session(app_name: str = "tunekiln", master: str | None = None,
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.ui.showConsoleProgress": "false",
     }
     settings.update(conf or {})
     for key, value in settings.items():
