@@ -37,6 +37,44 @@ def _orderable(field: T.StructField) -> Column:
     return F.col(field.name)
 
 
+def revision_summary(df: DataFrame, keys: Sequence[str], ts: str,
+                     payload: Sequence[str] | None = None) -> DataFrame:
+    """Per key: the latest ``ts`` and the smallest and largest payload rows
+    at that time (``_lo``, ``_hi``; equal unless different rows share it).
+
+    Summaries merge: the summary of two inputs is the summary of the union
+    of their summaries, which is what incremental and streaming jobs use.
+    Maps in the payload are held as sorted entry lists.
+    """
+    payload = list(payload) if payload is not None else [
+        c for c in df.columns if c not in set(keys) | {ts}]
+    fields = {f.name: f for f in df.schema.fields}
+    rec = F.struct(*[_orderable(fields[c]) for c in payload])
+    return merge_summaries(df.select(*keys, ts, rec.alias("_lo"), rec.alias("_hi")), keys, ts)
+
+
+def merge_summaries(summaries: DataFrame, keys: Sequence[str], ts: str) -> DataFrame:
+    """Combine revision summaries (``keys``, ``ts``, ``_lo``, ``_hi``)."""
+    per_ts = summaries.groupBy(*keys, ts).agg(F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"))
+    per_key = per_ts.groupBy(*keys).agg(F.max_by(F.struct("_lo", "_hi", ts), ts).alias("_cur"))
+    return per_key.select(*keys, F.col(f"_cur.{ts}").alias(ts), "_cur._lo", "_cur._hi")
+
+
+def unpack_summary(summary: DataFrame, keys: Sequence[str], ts: str,
+                   schema: T.StructType) -> DataFrame:
+    """``keys``, payload columns (from ``_lo``), ``ts`` and ``conflict``;
+    maps are rebuilt from their entry lists."""
+    payload = [f for f in summary.schema["_lo"].dataType.fields]
+    cols = []
+    for f in payload:
+        col = F.col(f"_lo.{f.name}")
+        if isinstance(schema[f.name].dataType, T.MapType):
+            col = F.map_from_entries(col)
+        cols.append(col.alias(f.name))
+    return summary.select(*keys, *cols, ts,
+                          (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflict"))
+
+
 def latest_by_key(df: DataFrame, keys: Sequence[str], ts: str,
                   payload: Sequence[str] | None = None) -> DataFrame:
     """Per key, the row with the latest ``ts``.

@@ -90,7 +90,11 @@ def sft_batch_loss(metrics: DataFrame, run_prefix: str = "sft-") -> DataFrame:
     """Loss per supervised token: ``loss:sum`` / n_tokens when tokens were
     counted and the key exists; otherwise the sum of all metric values over
     the batch's rows (``used_fallback``). NaN propagates."""
-    cur = current_step_metrics(metrics, run_prefix)
+    return loss_from_current(current_step_metrics(metrics, run_prefix))
+
+
+def loss_from_current(cur: DataFrame) -> DataFrame:
+    """The per-token batch loss of current step-metric rows."""
     direct = (F.col("n_tokens") > 0) & F.map_contains_key("metrics", "loss:sum")
     direct = F.coalesce(direct, F.lit(False))
     total = F.aggregate(F.map_values("metrics"), F.lit(0.0), lambda s, x: s + x)

@@ -60,13 +60,19 @@ def read_predictions_export(spark: SparkSession, path: str) -> DataFrame:
             .json(path).select(*schema.fieldNames()))
 
 
-def is_committed(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hpath)
 
 
+def is_committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` committed (its _SUCCESS marker exists)."""
+    return path_exists(spark, path + "/_SUCCESS")
+
+
 def write_split_shards(spark: SparkSession, batches: DataFrame, out: str,
                        order: tuple[str, ...], splits: tuple[str, ...] = ("train", "val")) -> None:
     """One shard folder per split; a split whose folder is committed is not

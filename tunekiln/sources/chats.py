@@ -61,6 +61,12 @@ def clean_chats(raw: DataFrame) -> Cleaned:
     the quarantine with its reason. Older revisions appear nowhere.
     """
     cur = latest_by_key(raw.select(*SFT_CHATS.fieldNames()), ["chat_id"], "ingested_at")
+    return validate_current(cur)
+
+
+def validate_current(cur: DataFrame) -> Cleaned:
+    """Split current revisions (with a ``conflict`` flag) into normalized
+    valid chats and a quarantine with reasons."""
     reason = F.when(F.col("conflict"), F.lit("conflicting_revision")).otherwise(
         message_problem(F.col("messages")))
     tagged = cur.withColumn("reason", reason)

@@ -1,0 +1,69 @@
+"""Bucketed state tables merged one micro-batch at a time."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tunekiln.sinks.files import path_exists
+
+BUCKET = "bucket"
+
+
+def bucket_of(cols: Sequence[str], n_buckets: int):
+    return F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int")
+
+
+def read_buckets(spark: SparkSession, path: str, buckets: list[int] | None = None):
+    """The table at ``path`` (optionally only some buckets), or None before
+    its first write. Dynamic partition overwrite replaces each bucket folder
+    on job commit and writes no _SUCCESS marker, so existence is the test."""
+    if not path_exists(spark, path):
+        return None
+    df = spark.read.parquet(path)
+    return df if buckets is None else df.where(F.col(BUCKET).isin(buckets))
+
+
+def write_buckets(df: DataFrame, path: str) -> None:
+    """Replace exactly the buckets present in ``df``."""
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy(BUCKET).parquet(path))
+
+
+def merge_micro_batch(batch: DataFrame, state_path: str, bucket_cols: Sequence[str],
+                      n_buckets: int, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                      derived: dict[str, Callable[[DataFrame], DataFrame]] | None = None) -> None:
+    """Merge one micro-batch into the state table at ``state_path``.
+
+    ``merge(old_rows_or_None, batch)`` returns the new rows of the touched
+    buckets (state schema, without the bucket column). Each ``derived``
+    function maps the merged rows of the touched buckets to rows of another
+    table, written the same way under ``path``. The merged rows are
+    checkpointed before writing, since the write replaces what they were
+    read from.
+    """
+    spark = batch.sparkSession
+    batch = batch.withColumn(BUCKET, bucket_of(bucket_cols, n_buckets))
+    # At most n_buckets values come back to the driver.
+    touched = [r[BUCKET] for r in batch.select(BUCKET).distinct().collect()]
+    if not touched:
+        return
+    old = read_buckets(spark, state_path, touched)
+    merged = merge(None if old is None else old.drop(BUCKET), batch.drop(BUCKET))
+    merged = merged.withColumn(BUCKET, bucket_of(bucket_cols, n_buckets)).checkpoint(eager=True)
+    write_buckets(merged, state_path)
+    for path, derive in (derived or {}).items():
+        out = derive(merged.drop(BUCKET)).withColumn(BUCKET, bucket_of(bucket_cols, n_buckets))
+        write_buckets(out, path)
+
+
+def run_stream(stream: DataFrame, on_batch: Callable[[DataFrame, int], None],
+               checkpoint_location: str, available_now: bool = True):
+    """Start a foreachBatch query; with ``available_now`` it processes what
+    has arrived and stops. Returns the StreamingQuery."""
+    writer = stream.writeStream.foreachBatch(on_batch).option(
+        "checkpointLocation", checkpoint_location)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
