@@ -130,3 +130,135 @@ def run_dpo_shard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return read_split_shards(spark, out).select("split", *[c for c in batches.columns
                                                           if c != "split"])
+
+
+# Reference SQL (DuckDB dialect, raw tables registered as views under their
+# names) stating what the jobs above return.
+
+#: Current valid annotation per pair_id, normalized.
+CLEAN_PAIRS_PART = r"""
+dpp AS (SELECT DISTINCT pair_id, prompt, chosen, rejected, annotator_id, source, created_at
+        FROM pref_pairs),
+mxp AS (SELECT pair_id, max(created_at) AS ts FROM dpp GROUP BY pair_id),
+curp AS (SELECT dpp.* FROM dpp JOIN mxp ON dpp.pair_id = mxp.pair_id AND dpp.created_at = mxp.ts),
+singlep AS (SELECT pair_id FROM curp GROUP BY pair_id HAVING count(*) = 1),
+clean_pairs AS (
+  SELECT pair_id, CASE WHEN prompt IS NOT NULL THEN 'explicit' ELSE 'implicit' END AS layout,
+         CASE WHEN prompt IS NOT NULL THEN
+           [{'role': lower(trim(m.role)), 'content': m.content} FOR m IN prompt] END AS prompt,
+         [{'role': lower(trim(m.role)), 'content': m.content} FOR m IN chosen] AS chosen,
+         [{'role': lower(trim(m.role)), 'content': m.content} FOR m IN rejected] AS rejected,
+         annotator_id, source, created_at
+  FROM curp JOIN singlep USING (pair_id)
+  WHERE chosen IS NOT NULL AND rejected IS NOT NULL AND len(chosen) > 0 AND len(rejected) > 0
+    AND NOT list_bool_or([m IS NULL OR m.role IS NULL OR m.content IS NULL FOR m IN chosen])
+    AND NOT list_bool_or([m IS NULL OR m.role IS NULL OR m.content IS NULL FOR m IN rejected])
+    AND (prompt IS NULL OR len(prompt) = 0 OR
+         NOT list_bool_or([m IS NULL OR m.role IS NULL OR m.content IS NULL FOR m IN prompt])))
+"""
+
+#: Normalized, rendered and tokenized pairs, with truncation at 1,024.
+PAIR_RECORDS_PART = CLEAN_PAIRS_PART + r""",
+normalized AS (
+  SELECT pair_id,
+         CASE WHEN layout = 'explicit' THEN prompt ELSE chosen[1:len(chosen) - 1] END AS p,
+         CASE WHEN layout = 'explicit' THEN list_concat(prompt, chosen) ELSE chosen END AS c,
+         CASE WHEN layout = 'explicit' THEN list_concat(prompt, rejected) ELSE rejected END AS r
+  FROM clean_pairs),
+texts AS (
+  SELECT pair_id,
+         coalesce(list_aggr(['<|start_header_id|>' || m.role || '<|end_header_id|>' || chr(10) || chr(10)
+                    || m.content || '<|eot_id|>' FOR m IN p], 'string_agg', ''), '') AS pt,
+         list_aggr(['<|start_header_id|>' || m.role || '<|end_header_id|>' || chr(10) || chr(10)
+                    || m.content || '<|eot_id|>' FOR m IN c], 'string_agg', '') AS ct,
+         list_aggr(['<|start_header_id|>' || m.role || '<|end_header_id|>' || chr(10) || chr(10)
+                    || m.content || '<|eot_id|>' FOR m IN r], 'string_agg', '') AS rt
+  FROM normalized),
+raw_ids AS (
+  SELECT pair_id,
+         list_concat([1], [('0x' || substr(md5(t), 1, 7))::INTEGER + 3
+           FOR t IN regexp_extract_all(pt, '<\|[a-z_]+\|>|\n+|[^ \t\r\n<]+|<')]) AS pids,
+         list_concat([1], [('0x' || substr(md5(t), 1, 7))::INTEGER + 3
+           FOR t IN regexp_extract_all(ct, '<\|[a-z_]+\|>|\n+|[^ \t\r\n<]+|<')]) AS cids,
+         list_concat([1], [('0x' || substr(md5(t), 1, 7))::INTEGER + 3
+           FOR t IN regexp_extract_all(rt, '<\|[a-z_]+\|>|\n+|[^ \t\r\n<]+|<')]) AS rids
+  FROM texts),
+pair_records AS (
+  SELECT pair_id, least(len(pids), 1024) AS p, least(len(cids), 1024) AS cn,
+         least(len(rids), 1024) AS rn, len(cids) AS c_raw, len(rids) AS r_raw,
+         cids[1:1024] AS cids, rids[1:1024] AS rids
+  FROM raw_ids)
+"""
+
+
+def _with(*parts: str) -> str:
+    return "WITH " + ",".join(parts)
+
+
+CLEAN_PAIRS_SQL = _with(CLEAN_PAIRS_PART) + "SELECT * FROM clean_pairs"
+
+PAIR_LAYOUT_AUDIT_SQL = _with(CLEAN_PAIRS_PART) + r"""
+, flags AS (
+  SELECT pair_id, layout,
+         layout = 'implicit' AND chosen[1:len(chosen) - 1] IS DISTINCT FROM rejected[1:len(rejected) - 1]
+           AS prompt_mismatch,
+         CASE WHEN layout = 'implicit' THEN chosen[-1] IS NOT DISTINCT FROM rejected[-1]
+              ELSE chosen IS NOT DISTINCT FROM rejected END AS tie
+  FROM clean_pairs)
+SELECT * FROM flags WHERE prompt_mismatch OR tie
+"""
+
+ANNOTATOR_FLIP_RATE_SQL = r"""
+WITH d AS (SELECT DISTINCT pair_id, prompt, chosen, rejected, annotator_id, source, created_at
+           FROM pref_pairs),
+o AS (
+  SELECT *, lag(chosen) OVER w AS pc, lag(rejected) OVER w AS pr, row_number() OVER w AS rn
+  FROM d WINDOW w AS (PARTITION BY pair_id ORDER BY created_at, chosen, rejected, annotator_id,
+                      source, prompt)),
+per_pair AS (
+  SELECT pair_id, arg_min(annotator_id, rn) AS annotator_id, count(*) AS n_rows,
+         bool_or(rn > 1 AND chosen IS NOT DISTINCT FROM pr AND rejected IS NOT DISTINCT FROM pc)
+           AS flipped
+  FROM o GROUP BY pair_id)
+SELECT annotator_id, count(*)::BIGINT AS n_pairs,
+       count(*) FILTER (WHERE n_rows >= 2)::BIGINT AS n_reannotated,
+       count(*) FILTER (WHERE flipped)::BIGINT AS n_flipped
+FROM per_pair GROUP BY annotator_id
+"""
+
+PAIR_SPLIT_SQL = _with(CLEAN_PAIRS_PART) + r"""
+, kept AS (SELECT pair_id FROM clean_pairs ORDER BY pair_id LIMIT 1000),
+ordered AS (SELECT pair_id, row_number() OVER (ORDER BY md5('42:' || pair_id::VARCHAR), pair_id) AS rn,
+                   count(*) OVER () AS n_all FROM kept)
+SELECT pair_id, CASE WHEN rn <= ceil(0.05 * n_all) THEN 'val' ELSE 'train' END AS split FROM ordered
+"""
+
+UPDATE_PLAN_SQL = PAIR_SPLIT_SQL.replace(r"""SELECT pair_id, CASE WHEN rn <= ceil(0.05 * n_all) THEN 'val' ELSE 'train' END AS split FROM ordered
+""", r""", split AS (
+  SELECT pair_id, CASE WHEN rn <= ceil(0.05 * n_all) THEN 'val' ELSE 'train' END AS split FROM ordered),
+counts AS (SELECT split, count(*) AS n_pairs, ceil(count(*) / 64)::BIGINT AS bpe FROM split GROUP BY split)
+SELECT split, n_pairs::BIGINT AS n_pairs, bpe AS batches_per_epoch, (bpe // 32)::BIGINT AS updates,
+       (bpe % 32)::BIGINT AS leftover_batches
+FROM counts
+""")
+
+DPO_TRUNCATION_REPORT_SQL = _with(PAIR_RECORDS_PART) + r"""
+SELECT c.source, count(*)::BIGINT AS n_pairs,
+       count(*) FILTER (WHERE r.p = 1024)::BIGINT AS prompt_fills_limit,
+       count(*) FILTER (WHERE r.cn - least(r.p, r.cn) = 0 OR r.rn - least(r.p, r.rn) = 0)::BIGINT
+         AS no_active_side,
+       count(*) FILTER (WHERE r.c_raw > 1024 OR r.r_raw > 1024)::BIGINT AS side_truncated
+FROM pair_records r JOIN clean_pairs c USING (pair_id) GROUP BY c.source
+"""
+
+PAIR_RECORDS_SQL = _with(PAIR_RECORDS_PART) + r"""
+SELECT pair_id, cids AS chosen_input_ids, cids AS chosen_target_tokens,
+       list_concat(list_resize([]::FLOAT[], least(p, cn), 0.0), list_resize([]::FLOAT[], cn - least(p, cn), 1.0))
+         AS chosen_weights,
+       rids AS rejected_input_ids, rids AS rejected_target_tokens,
+       list_concat(list_resize([]::FLOAT[], least(p, rn), 0.0), list_resize([]::FLOAT[], rn - least(p, rn), 1.0))
+         AS rejected_weights,
+       p::INTEGER AS prompt_len, (cn - least(p, cn))::DOUBLE AS chosen_active,
+       (rn - least(p, rn))::DOUBLE AS rejected_active
+FROM pair_records
+"""

@@ -30,11 +30,12 @@ def normalize_messages(messages: Column) -> Column:
         F.struct(normalize_role(m["role"]).alias("role"), m["content"].alias("content"))))
 
 
-def message_problem(messages: Column, allow_null_list: bool = False) -> Column:
+def message_problem(messages: Column, allow_null_list: bool = False,
+                    allow_empty: bool = False) -> Column:
     """Why a message list cannot be rendered, or null when it can."""
     checks = [] if allow_null_list else [(messages.isNull(), "null_messages")]
+    checks += [] if allow_empty else [(F.size(messages) == 0, "empty_messages")]
     checks += [
-        (F.size(messages) == 0, "empty_messages"),
         (F.exists(messages, lambda m: m.isNull()), "null_message"),
         (F.exists(messages, lambda m: m["role"].isNull()), "null_role"),
         (F.exists(messages, lambda m: m["content"].isNull()), "null_content"),

@@ -36,7 +36,8 @@ def clean_pairs(raw: DataFrame) -> Cleaned:
                .otherwise(F.coalesce(
                    F.concat(F.lit("chosen_"), message_problem(F.col("chosen"))),
                    F.concat(F.lit("rejected_"), message_problem(F.col("rejected"))),
-                   F.concat(F.lit("prompt_"), message_problem(F.col("prompt"), allow_null_list=True)))))
+                   F.concat(F.lit("prompt_"), message_problem(F.col("prompt"), allow_null_list=True,
+                                                               allow_empty=True)))))
     tagged = cur.withColumn("reason", reason)
     rows = tagged.where(F.col("reason").isNull()).select(
         "pair_id",
