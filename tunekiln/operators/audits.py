@@ -80,33 +80,22 @@ def author_contribution(tokens: DataFrame) -> DataFrame:
     """Per author (null is its own group): chats, tokens, share of all
     chats, and rank by chats (ties share the lowest rank).
 
-    The rank is 1 + the number of authors with more chats, read from a
-    histogram of chat counts (one row per distinct count, far smaller than
-    the author table) and joined back by broadcast after a size check. No
-    window runs over author rows.
+    The rank is 1 + the number of authors with more chats, and the total is
+    the sum over the same histogram of chat counts (one row per distinct
+    count, far smaller than the author table), joined back by broadcast
+    after a size check. No window runs over author rows, and the corpus is
+    read once.
     """
     per_author = tokens.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_chats"), F.sum("n_tokens").cast("bigint").alias("tokens"))
-    total = tokens.count()
     hist = per_author.groupBy("n_chats").agg(F.count(F.lit(1)).alias("_k"))
+    # Both windows run over the histogram (one row per distinct chat count).
     above = Window.orderBy(F.desc("n_chats")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = hist.select("n_chats", (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1)
-                        .cast("bigint").alias("rank"))
+    everything = Window.partitionBy()
+    ranks = hist.select(
+        "n_chats",
+        (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1).cast("bigint").alias("rank"),
+        F.sum(F.col("n_chats") * F.col("_k")).over(everything).alias("_total"))
     out = per_author.join(broadcast_if_small(ranks), "n_chats")
     return out.select("user_id", "n_chats", "tokens",
-                      (F.col("n_chats") / F.lit(float(max(total, 1)))).alias("share_of_chats"),
-                      "rank")
-
-
-def supervision_by_source(labelled: DataFrame) -> DataFrame:
-    """Per source, before any length filter: chats, tokens, supervised
-    tokens, fully masked chats, chats ending on a user turn and chats with
-    no assistant turn. Needs ``messages`` next to the labels."""
-    last_role = F.element_at("messages", -1)["role"]
-    return labelled.groupBy("source").agg(
-        F.count(F.lit(1)).alias("n_chats"),
-        F.sum("n_tokens").cast("bigint").alias("tokens"),
-        F.sum("n_supervised").cast("bigint").alias("supervised"),
-        F.count_if("fully_masked").alias("fully_masked"),
-        F.count_if(last_role == "user").alias("ends_on_user"),
-        F.count_if(~F.exists("messages", lambda m: m["role"] == "assistant")).alias("no_assistant"))
+                      (F.col("n_chats") / F.col("_total")).alias("share_of_chats"), "rank")
