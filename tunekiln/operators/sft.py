@@ -41,6 +41,13 @@ def filter_max_tokens(tokens: DataFrame, max_length: int = 4096) -> DataFrame:
     return tokens.where(F.col("n_tokens") <= max_length)
 
 
+def truncate_tokens(df: DataFrame, cols: tuple[str, ...], max_length: int = 1024) -> DataFrame:
+    """Keep the first ``max_length`` ids of each listed array column."""
+    for col in cols:
+        df = df.withColumn(col, F.slice(col, 1, max_length))
+    return df
+
+
 def response_marker_ids(tokenizer=None, template: ChatTemplate = LLAMA3) -> list[int]:
     tokenizer = tokenizer or HashTokenizer()
     return tokenizer.token_ids(list(template.response_marker))

@@ -38,6 +38,25 @@ PREDICTION_FILE_SCHEMA = T.StructType([
     f for f in EVAL_PREDICTIONS.fields if f.name not in ("model", "task")])
 
 
+METRIC_FILE_SCHEMA = T.StructType([
+    T.StructField("metric", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+#: What a run folder holds: per-instance predictions and per-task metrics.
+OUTPUT_KINDS = {
+    "predictions": ("*predictions*.jsonl", PREDICTION_FILE_SCHEMA),
+    "metrics": ("*metrics*.json", METRIC_FILE_SCHEMA),
+}
+
+
+def scan_eval_kind(spark: SparkSession, root: str, kind: str = "predictions") -> DataFrame:
+    """``scan_eval_outputs`` with the file pattern and schema of one kind of
+    output file ('predictions' or 'metrics')."""
+    file_glob, schema = OUTPUT_KINDS[kind]
+    return scan_eval_outputs(spark, root, file_glob, schema)
+
+
 def scan_eval_outputs(spark: SparkSession, root: str, file_glob: str = "*.jsonl",
                       schema: T.StructType = PREDICTION_FILE_SCHEMA) -> DataFrame:
     """Read every prediction file below ``root`` whose name matches

@@ -47,6 +47,21 @@ KNOWN_PATTERNS = (
 )
 
 
+def read_console_logs(spark, root: str, file_glob: str = "*.log") -> DataFrame:
+    """Console log files (one per run, named ``<run_id>.log``) as rows of
+    ``run_id``, ``line_no`` (from 1) and ``line``: the layout the parsers
+    here take. Each file is read whole, so line order is exact; runs are
+    read in parallel, one file per task."""
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .option("pathGlobFilter", file_glob).text(root, wholetext=True)
+             .withColumn("_path", F.col("_metadata.file_path")))
+    name = F.element_at(F.split(F.col("_path"), "/"), -1)
+    run_id = F.regexp_replace(F.url_decode(name), r"\.[^.]*$", "")
+    lines = files.select(run_id.alias("run_id"),
+                         F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
+    return lines.select("run_id", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def parse_number(text: Column) -> Column:
     """Decimal or exponent form; 'nan' is NaN; anything else null."""
     return text.try_cast("double")
