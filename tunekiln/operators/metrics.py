@@ -73,8 +73,36 @@ def dpo_batch_metrics(pair_metrics: DataFrame) -> DataFrame:
         F.avg("loss").alias("loss"),
         F.avg(F.col("correct").cast("double")).alias("accuracy"),
         F.avg("margin").alias("margin"))
-    upto = Window.partitionBy("epoch").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.withColumn("running_loss", F.sum("loss").over(upto))
+    return running_sum(per_batch, ["epoch"], "step", "loss", "running_loss")
+
+
+RUNNING_BLOCK = 1024
+
+
+def running_sum(df: DataFrame, partition_by: Sequence[str], order_by: str, value: str,
+                out: str, block: int = RUNNING_BLOCK) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of the same
+    ``partition_by`` group up to this row in ``order_by`` (an integer key,
+    unique within the group); nulls are skipped, NaN carries forward.
+
+    A window over a whole group would put the group in one task. Instead rows
+    are cut into blocks of ``block`` consecutive keys: each block gets its own
+    running window, and block totals get a running sum over a table
+    ``block`` times smaller, joined back on (group, block).
+    """
+    part = list(partition_by)
+    blk = F.floor(F.col(order_by) / F.lit(block)).alias("_blk")
+    keyed = df.withColumn("_blk", blk)
+    totals = keyed.groupBy(*part, "_blk").agg(F.sum(value).alias("_blk_sum"))
+    before = Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, "_blk", F.sum("_blk_sum").over(before).alias("_offset"))
+    inside = Window.partitionBy(*part, "_blk").orderBy(order_by).rowsBetween(
+        Window.unboundedPreceding, 0)
+    local = keyed.withColumn("_local", F.sum(value).over(inside))
+    joined = local.join(offsets, [*part, "_blk"], "left")
+    total = F.when(F.col("_offset").isNull() & F.col("_local").isNull(), F.lit(None)).otherwise(
+        F.coalesce(F.col("_offset"), F.lit(0.0)) + F.coalesce(F.col("_local"), F.lit(0.0)))
+    return joined.select(*df.columns, total.cast("double").alias(out))
 
 
 def current_step_metrics(metrics: DataFrame, run_prefix: str) -> DataFrame:
@@ -114,10 +142,8 @@ def dpo_batch_loss(metrics: DataFrame, run_prefix: str = "dpo-") -> DataFrame:
 def epoch_loss(batch_loss: DataFrame) -> DataFrame:
     """``running_loss``: the sum of batch losses up to each step within its
     (run, epoch), nulls ignored, NaN carried forward."""
-    upto = Window.partitionBy("run_id", "epoch").orderBy("step").rowsBetween(
-        Window.unboundedPreceding, 0)
-    return batch_loss.select("run_id", "epoch", "step", "loss",
-                             F.sum("loss").over(upto).alias("running_loss"))
+    return running_sum(batch_loss.select("run_id", "epoch", "step", "loss"),
+                       ["run_id", "epoch"], "step", "loss", "running_loss")
 
 
 def epoch_loss_summary(batch_loss: DataFrame) -> DataFrame:
