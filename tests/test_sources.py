@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tunekiln.operators import scoring
 from tunekiln.operators.sft import truncate_tokens
-from tunekiln.sources.logs import read_console_logs, training_log_steps
+from tunekiln.sources.logs import read_console_logs, scan_training_log, training_log_steps
 
 
 def test_console_logs_round_trip(spark, scratch_dir):
@@ -31,6 +31,8 @@ def test_console_logs_round_trip(spark, scratch_dir):
     assert got == want
     steps = training_log_steps(lines.withColumn("written_at", F.current_timestamp()))
     assert steps.count() == 3
+    scanned = scan_training_log(spark, root)
+    assert sorted(scanned.collect()) == sorted(steps.collect())
 
 
 def test_python_scorer_matches_sql_scorer(spark):

@@ -64,6 +64,18 @@ def dpo_group_metrics(pair_metrics: DataFrame, by: Sequence[str]) -> DataFrame:
          .alias("mean_active"))
 
 
+def dpo_metrics(seq_scores: DataFrame, beta: float = 0.1,
+                by: Sequence[str] | None = None) -> DataFrame:
+    """Preference metrics per pair (``by`` None) or averaged over the
+    ``by`` columns, which ``seq_scores`` must carry per pair."""
+    if by is None:
+        return dpo_pair_metrics(seq_scores, beta)
+    keys = seq_scores.select("pair_id", *by).dropDuplicates(["pair_id"])
+    per_pair = dpo_pair_metrics(seq_scores.select("pair_id", "side", "model", "score", "active"),
+                                beta)
+    return dpo_group_metrics(per_pair.join(keys, "pair_id"), by)
+
+
 def dpo_batch_metrics(pair_metrics: DataFrame) -> DataFrame:
     """Per (epoch, step): ``n_pairs``, mean ``loss``, ``accuracy``, mean
     ``margin`` and ``running_loss`` (sum of batch losses up to this step).

@@ -62,6 +62,12 @@ def read_console_logs(spark, root: str, file_glob: str = "*.log") -> DataFrame:
     return lines.select("run_id", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def scan_training_log(spark, root: str, file_glob: str = "*.log") -> DataFrame:
+    """Console log files below ``root`` straight to step rows:
+    ``read_console_logs`` then ``training_log_steps``."""
+    return training_log_steps(read_console_logs(spark, root, file_glob))
+
+
 def parse_number(text: Column) -> Column:
     """Decimal or exponent form; 'nan' is NaN; anything else null."""
     return text.try_cast("double")
