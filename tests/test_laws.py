@@ -139,3 +139,22 @@ def test_write_training_shards_round_trip(spark, sf001):
     summary = sft.run_write_training_shards(spark, sf001).collect()
     assert sum(r.n_rows for r in summary) == rows.count()
     assert sorted(sft.run_write_training_shards(spark, sf001).collect()) == sorted(summary)
+
+
+@pytest.mark.parametrize("ids", [
+    list(range(0, 3000, 3)),
+    [-(2 ** 62) + 7 * i for i in range(700)] + [2 ** 62 - 11 * i for i in range(700)],
+    [5] + [10 ** 15 + i for i in range(1500)],
+])
+def test_nth_key_radix_select_is_exact(spark, monkeypatch, ids):
+    """With a small final bucket the select runs several histogram passes;
+    every n agrees with sorting, also for ids spread over the whole bigint
+    range."""
+    monkeypatch.setattr(ranking, "SELECT_FINAL_ROWS", 40)
+    monkeypatch.setattr(ranking, "SELECT_BUCKETS", 16)
+    df = spark.createDataFrame([(i,) for i in ids], "chat_id bigint").repartition(5)
+    h = F.col("chat_id")
+    stats = ranking.key_stats(df, h)
+    want = sorted(ids)
+    for n in (0, 1, len(ids) // 3, len(ids) // 2, len(ids) - 1):
+        assert ranking.nth_key(df, h, ["chat_id"], n, stats).chat_id == want[n]

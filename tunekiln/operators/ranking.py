@@ -17,12 +17,20 @@ an explicit, total sort key. ``global_rank`` computes that rank in parallel:
 
 Only the narrow key columns should go through ``global_rank``; callers turn
 the rank into a threshold or join it back to wide rows.
+
+A prefix or a split needs one threshold, not every rank. ``nth_key`` finds
+the key of the n-th row by an exact radix select on an integer that orders
+like the key: each pass is a scan with a histogram of at most
+``SELECT_BUCKETS`` buckets (partially aggregated, so the shuffle is tiny) and
+narrows the range by that factor, until the bucket holding the n-th row is
+small enough for a bounded top-k. No pass sorts or shuffles the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from decimal import ROUND_CEILING, Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,6 +96,53 @@ def global_rank(df: DataFrame, order_by: Sequence[str], group_by: Sequence[str]
     return ranked_with_total(df, order_by, group_by, rank_col, num_partitions)[0]
 
 
+SELECT_BUCKETS = 4096
+SELECT_FINAL_ROWS = 100_000
+
+
+class Stats(NamedTuple):
+    """Row count and the range of the ordering integer."""
+
+    total: int
+    nulls: int
+    lo: int | None
+    hi: int | None
+
+
+def key_stats(df: DataFrame, h: Column) -> Stats:
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(h.isNull()).alias("nulls"),
+                 F.min(h).alias("lo"), F.max(h).alias("hi")).first()
+    return Stats(int(row["n"]), int(row["nulls"]), row["lo"], row["hi"])
+
+
+def nth_key(df: DataFrame, h: Column, keys: Sequence[str], n: int, stats: Stats):
+    """The ``keys`` of the n-th row (zero-based) in ``keys`` order, where
+    ``h`` is a non-null integer that orders like ``keys`` (rows with a
+    smaller ``h`` come first; rows with equal ``h`` are ordered by
+    ``keys``). Exact; ``stats`` comes from ``key_stats``."""
+    if not 0 <= n < stats.total or stats.nulls:
+        raise ValueError("n out of range, or null ordering values")
+    lo, hi, before, inside = stats.lo, stats.hi, 0, stats.total
+    while inside > SELECT_FINAL_ROWS and lo < hi:
+        width = -(-(hi - lo + 1) // SELECT_BUCKETS)
+        # Exact integer division in decimal: h - lo may exceed a bigint.
+        bucket = F.expr(f"(cast(_h AS decimal(20,0)) - ({lo}BD)) div ({width}BD)")
+        hist = (df.select(h.alias("_h")).where(F.col("_h").between(lo, hi))
+                  .groupBy(bucket.cast("bigint").alias("_b"))
+                  .agg(F.count(F.lit(1)).alias("_n")).collect())
+        for row in sorted(hist, key=lambda r: r["_b"]):
+            if before + row["_n"] > n:
+                lo, hi = lo + row["_b"] * width, min(hi, lo + (row["_b"] + 1) * width - 1)
+                inside = row["_n"]
+                break
+            before += row["_n"]
+    # At most SELECT_FINAL_ROWS rows (or one ordering value) remain: a
+    # bounded top-k of n - before + 1 rows.
+    found = (df.where(h.between(lo, hi)).select(h.alias("_h"), *keys)
+               .orderBy("_h", *keys).offset(n - before).limit(1).collect())
+    return found[0]
+
+
 def _cut_condition(keys: Sequence[str], cut_row) -> Column:
     """Rows whose key tuple is <= the key tuple of ``cut_row`` (lexicographic)."""
     cond = None
@@ -100,36 +155,29 @@ def _cut_condition(keys: Sequence[str], cut_row) -> Column:
     return cond
 
 
-def first_n_cut(df: DataFrame, keys: Sequence[str], n: int) -> Column | None:
+def first_n_cut(df: DataFrame, keys: Sequence[str], n: int, h: Column,
+                stats: Stats | None = None) -> Column | None:
     """A predicate selecting the first ``n`` rows of ``df`` in ``keys`` order
-    (a total order), or None when ``df`` has at most ``n`` rows. Only the
-    key columns are ranked; one key tuple comes back to the driver.
-
-    Ranks only the key columns, then reads back the single key tuple at rank
-    ``n - 1``; the predicate is a narrow filter on the wide rows.
-    """
+    (a total order that ``h`` follows, see ``nth_key``), or None when ``df``
+    has at most ``n`` rows. One key tuple comes back to the driver; the
+    predicate is a narrow filter on the wide rows."""
     if n <= 0:
         return F.lit(False)
-    ranked, total = ranked_with_total(df.select(*keys), keys)
-    return _cut_at(ranked, keys, n, total)
-
-
-def _cut_at(ranked: DataFrame, keys: Sequence[str], n: int, total: int) -> Column | None:
-    if total <= n:
+    narrow = df.select(*keys)
+    stats = stats or key_stats(narrow, h)
+    if stats.total <= n:
         return None
-    if n <= 0:
-        return F.lit(False)
-    cut = ranked.where(F.col("rank") == n - 1).select(*keys).first()
-    return _cut_condition(keys, cut)
+    return _cut_condition(keys, nth_key(narrow, h, keys, n - 1, stats))
 
 
 def take_prefix(df: DataFrame, n: int, id_col: str) -> DataFrame:
-    """The ``n`` rows with the smallest ``id_col`` (unique), or all rows when
-    fewer exist. Deterministic: not a sample, and independent of partitioning.
-    A bounded probe (at most n + 1 rows) skips the rank when nothing is cut."""
+    """The ``n`` rows with the smallest ``id_col`` (unique, integral), or all
+    rows when fewer exist. Deterministic: not a sample, and independent of
+    partitioning. A bounded probe (at most n + 1 rows) skips the selection
+    when nothing is cut."""
     if df.select(id_col).limit(n + 1).count() <= n:
         return df
-    cond = first_n_cut(df, [id_col], n)
+    cond = first_n_cut(df, [id_col], n, F.col(id_col).cast("bigint"))
     return df if cond is None else df.where(cond)
 
 
@@ -150,8 +198,10 @@ def train_val_split(df: DataFrame, id_col: str, test_size: float = 0.05,
     the first rows in md5('<seed>:<id>'), id order."""
     keyed = df.withColumn("_split_key", split_key(id_col, seed))
     keys = ["_split_key", id_col]
-    ranked, total = ranked_with_total(keyed.select(*keys), keys)
-    cond = _cut_at(ranked, keys, validation_size(total, test_size), total)
+    # The first 15 hex digits of the md5 as a number order like the hex text.
+    h = F.conv(F.substring("_split_key", 1, 15), 16, 10).cast("bigint")
+    stats = key_stats(keyed.select(*keys), h)
+    cond = first_n_cut(keyed, keys, validation_size(stats.total, test_size), h, stats)
     is_val = F.lit(True) if cond is None else cond
     return keyed.withColumn(split_col, F.when(is_val, "val").otherwise("train")).drop("_split_key")
 
