@@ -109,6 +109,14 @@ class Stats(NamedTuple):
     hi: int | None
 
 
+def narrow_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``keys`` of ``df`` written once to the checkpoint folder, so that the
+    passes of a selection scan a narrow copy instead of recomputing the
+    input (a deduplication, say) each time."""
+    checkpoint_root(df.sparkSession)
+    return df.select(*keys).checkpoint(eager=True)
+
+
 def key_stats(df: DataFrame, h: Column) -> Stats:
     row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(h.isNull()).alias("nulls"),
                  F.min(h).alias("lo"), F.max(h).alias("hi")).first()
@@ -173,11 +181,12 @@ def first_n_cut(df: DataFrame, keys: Sequence[str], n: int, h: Column,
 def take_prefix(df: DataFrame, n: int, id_col: str) -> DataFrame:
     """The ``n`` rows with the smallest ``id_col`` (unique, integral), or all
     rows when fewer exist. Deterministic: not a sample, and independent of
-    partitioning. A bounded probe (at most n + 1 rows) skips the selection
-    when nothing is cut."""
-    if df.select(id_col).limit(n + 1).count() <= n:
-        return df
-    cond = first_n_cut(df, [id_col], n, F.col(id_col).cast("bigint"))
+    partitioning. The id column is materialized once; the row count and
+    every selection pass read that narrow copy."""
+    if n <= 0:
+        return df.where(F.lit(False))
+    ids = narrow_keys(df, [id_col])
+    cond = first_n_cut(ids, [id_col], n, F.col(id_col).cast("bigint"))
     return df if cond is None else df.where(cond)
 
 
@@ -200,8 +209,9 @@ def train_val_split(df: DataFrame, id_col: str, test_size: float = 0.05,
     keys = ["_split_key", id_col]
     # The first 15 hex digits of the md5 as a number order like the hex text.
     h = F.conv(F.substring("_split_key", 1, 15), 16, 10).cast("bigint")
-    stats = key_stats(keyed.select(*keys), h)
-    cond = first_n_cut(keyed, keys, validation_size(stats.total, test_size), h, stats)
+    narrow = narrow_keys(df, [id_col]).withColumn("_split_key", split_key(id_col, seed))
+    stats = key_stats(narrow, h)
+    cond = first_n_cut(narrow, keys, validation_size(stats.total, test_size), h, stats)
     is_val = F.lit(True) if cond is None else cond
     return keyed.withColumn(split_col, F.when(is_val, "val").otherwise("train")).drop("_split_key")
 
