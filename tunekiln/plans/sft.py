@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekiln.functions.masks import targets_from_labels, weights_from_labels
@@ -99,13 +99,16 @@ def split_stats(labelled: DataFrame, max_length: int) -> DataFrame:
     cols = ("before", "kept", "tokens", "sup", "masked")
     names = ("before_filter", "kept", "tokens", "supervised", "fully_masked")
 
-    def row(split: str, parts: tuple[str, ...]) -> DataFrame:
-        return totals.select(F.lit(split).alias("split"), *[
+    def row(split: str, parts: tuple[str, ...]) -> Column:
+        return F.struct(F.lit(split).alias("split"), *[
             sum((F.coalesce(F.col(f"{p}_{c}"), F.lit(0)) for p in parts), F.lit(0))
             .cast("bigint").alias(n) for c, n in zip(cols, names)])
 
-    return row("train", ("train",)).unionByName(row("val", ("val",))).unionByName(
-        row("all", ("train", "val")))
+    # The three rows come from the one aggregate row: a union of three
+    # projections would let each branch recompute the whole pipeline.
+    rows = F.array(row("train", ("train",)), row("val", ("val",)),
+                   row("all", ("train", "val")))
+    return totals.select(F.inline(rows))
 
 
 def run_minimum_slice_split_stats(spark: SparkSession, tables_dir: str,
