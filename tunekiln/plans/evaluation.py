@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunekiln.operators import evaluation as ev
 from tunekiln.operators import judging
-from tunekiln.session import fingerprint, work_dir
+from tunekiln.session import checkpoint_root, fingerprint, work_dir
 from tunekiln.sinks.files import export_predictions, read_predictions_export
 from tunekiln.sources.eval_outputs import latest_predictions
 from tunekiln.sources.tables import load, table_path
@@ -107,7 +107,10 @@ def run_eval_suite_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole evaluation job: exports per task and the metric table,
     both written below the checkpoint folder; the metric table is returned."""
     out = _export_dir(spark, tables_dir, "eval_suite")
-    preds = current_predictions(spark, tables_dir)
+    checkpoint_root(spark)
+    # The export and every benchmark read the current predictions: select
+    # them (a shuffle of all outputs) once.
+    preds = current_predictions(spark, tables_dir).checkpoint(eager=True)
     export_predictions(preds, f"{out}/predictions")
     suite_from_tables(spark, tables_dir, preds).write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
