@@ -18,8 +18,8 @@ DPO_ACCUM = 32
 DPO_MAX_LENGTH = 1024
 
 
-def clean_pair_rows(spark: SparkSession, tables_dir: str):
-    return pair_source.clean_pairs(load(spark, tables_dir, "pref_pairs"))
+def clean_pair_rows(spark: SparkSession, tables_dir: str, materialize: bool = False):
+    return pair_source.clean_pairs(load(spark, tables_dir, "pref_pairs"), materialize)
 
 
 def run_clean_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,7 +122,7 @@ def run_dpo_shard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole preference job: quarantine written beside the shards, one
     shard folder per split, each sorted by (epoch, step). A rerun over the
     same inputs skips splits whose shards are already committed."""
-    cleaned = clean_pair_rows(spark, tables_dir)
+    cleaned = clean_pair_rows(spark, tables_dir, materialize=True)
     out = work_dir(spark, "dpo_shards", fingerprint(
         table_path(tables_dir, "pref_pairs"), DPO_PREFIX, DPO_BATCH, DPO_MAX_LENGTH))
     batches = build_pair_batches(cleaned.rows)

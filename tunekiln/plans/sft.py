@@ -20,8 +20,9 @@ SFT_PREFIX = 43_000
 SFT_MAX_LENGTH = 4096
 
 
-def clean_chat_rows(spark: SparkSession, tables_dir: str) -> chats.Cleaned:
-    return chats.clean_chats(load(spark, tables_dir, "sft_chats"))
+def clean_chat_rows(spark: SparkSession, tables_dir: str,
+                    materialize: bool = False) -> chats.Cleaned:
+    return chats.clean_chats(load(spark, tables_dir, "sft_chats"), materialize)
 
 
 def run_clean_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,7 +203,7 @@ def run_sft_shard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The whole supervised job. Quarantine and per-split row counts are
     written beside one shard folder per split (sorted by epoch, step,
     slot); a rerun over the same inputs rewrites no committed split."""
-    cleaned = clean_chat_rows(spark, tables_dir)
+    cleaned = clean_chat_rows(spark, tables_dir, materialize=True)
     out = sft_shard_dir(spark, tables_dir)
     shards = build_sft_shards(cleaned.rows)
     write_split_shards(spark, shards, out, order=("epoch", "step", "slot"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunekiln.schemas import EVAL_PREDICTIONS
+from tunekiln.session import checkpoint_root
 from tunekiln.sources.eval_outputs import TIMESTAMP_FORMAT
 
 SHARD_ORDER = ("split", "epoch", "step", "slot")
@@ -76,13 +77,18 @@ def is_committed(spark: SparkSession, path: str) -> bool:
 def write_split_shards(spark: SparkSession, batches: DataFrame, out: str,
                        order: tuple[str, ...], splits: tuple[str, ...] = ("train", "val")) -> None:
     """One shard folder per split; a split whose folder is committed is not
-    rewritten, so a restarted job only writes what is missing."""
-    for split in splits:
-        target = f"{out}/split={split}"
-        if is_committed(spark, target):
-            continue
-        write_training_shards(batches.where(F.col("split") == split).drop("split"), target,
-                              order=order)
+    rewritten, so a restarted job only writes what is missing.
+
+    Each split's write samples its range boundaries and then shuffles, so
+    with more than one split to write the batches are checkpointed first
+    instead of being recomputed for every sample and write."""
+    pending = [s for s in splits if not is_committed(spark, f"{out}/split={s}")]
+    if len(pending) > 1:
+        checkpoint_root(spark)
+        batches = batches.checkpoint(eager=True)
+    for split in pending:
+        write_training_shards(batches.where(F.col("split") == split).drop("split"),
+                              f"{out}/split={split}", order=order)
 
 
 def read_split_shards(spark: SparkSession, out: str) -> DataFrame:

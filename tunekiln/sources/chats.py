@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tunekiln.operators.dedup import latest_by_key
 from tunekiln.schemas import CHAT_TURNS, SFT_CHATS
+from tunekiln.session import checkpoint_root
 from tunekiln.sources.tables import read_table
 
 
@@ -53,15 +54,22 @@ def scan_chats(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return read_table(spark, path, SFT_CHATS, fmt, what="sft_chats")
 
 
-def clean_chats(raw: DataFrame) -> Cleaned:
+def clean_chats(raw: DataFrame, materialize: bool = False) -> Cleaned:
     """One row per chat_id: its current revision (latest ``ingested_at``),
     roles and ``lang`` trimmed and lower-cased, content exactly as stored.
 
     A chat whose current revision is shared by different rows, or whose
     messages are null, empty, or hold a null message, role or content, goes to
     the quarantine with its reason. Older revisions appear nowhere.
+
+    With ``materialize`` the current revisions are checkpointed once, so a
+    job that reads the clean rows several times (and the quarantine) does
+    not repeat the de-duplication, a shuffle of the whole corpus.
     """
     cur = latest_by_key(raw.select(*SFT_CHATS.fieldNames()), ["chat_id"], "ingested_at")
+    if materialize:
+        checkpoint_root(raw.sparkSession)
+        cur = cur.checkpoint(eager=True)
     return validate_current(cur)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tunekiln.operators.dedup import latest_by_key
 from tunekiln.schemas import PREF_PAIRS, check_schema
 from tunekiln.sources.chats import Cleaned, message_problem, normalize_messages
+from tunekiln.session import checkpoint_root
 from tunekiln.sources.tables import read_table
 
 
@@ -19,7 +20,7 @@ def scan_pairs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     return read_table(spark, path, PREF_PAIRS, fmt, what="pref_pairs")
 
 
-def clean_pairs(raw: DataFrame) -> Cleaned:
+def clean_pairs(raw: DataFrame, materialize: bool = False) -> Cleaned:
     """One row per pair_id: its current annotation (latest ``created_at``),
     with ``layout`` 'explicit' when a prompt is present and 'implicit'
     otherwise, roles trimmed and lower-cased, content exactly as stored.
@@ -27,9 +28,15 @@ def clean_pairs(raw: DataFrame) -> Cleaned:
     Quarantined with a reason: different rows sharing the latest
     ``created_at``; a null or empty side; a null message, role or content on
     any side or in the prompt. Ties (identical sides) are valid.
+
+    With ``materialize`` the current annotations are checkpointed once, for
+    jobs that read the clean pairs and the quarantine several times.
     """
     check_schema(raw.schema, PREF_PAIRS, "pref_pairs")
     cur = latest_by_key(raw.select(*PREF_PAIRS.fieldNames()), ["pair_id"], "created_at")
+    if materialize:
+        checkpoint_root(raw.sparkSession)
+        cur = cur.checkpoint(eager=True)
     reason = (F.when(F.col("conflict"), F.lit("conflicting_annotation"))
                .when(F.col("chosen").isNull(), F.lit("null_chosen"))
                .when(F.col("rejected").isNull(), F.lit("null_rejected"))
