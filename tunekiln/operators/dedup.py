@@ -2,10 +2,10 @@
 
 Raw tables carry exact repeated rows and re-logged keys. ``latest_by_key``
 keeps, per key, the row with the latest timestamp, and flags keys whose latest
-timestamp is shared by different rows. It is built from two hash aggregations
-whose buffers are a constant number of rows (min, max, max_by), so map-side
-partial aggregation collapses repeats before any shuffle and a key that holds a
-large share of all rows never lands whole in one task.
+timestamp is shared by different rows. It is one aggregation per key whose
+buffers are two rows (a min and a max), so map-side partial aggregation
+collapses repeats before the one shuffle and a key that holds a large share of
+all rows never lands whole in one task.
 """
 
 from __future__ import annotations
@@ -80,25 +80,31 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], ts: str,
     """Per key, the row with the latest ``ts``.
 
     Exact repeated rows count once. Returns ``keys``, the payload columns,
-    ``ts``, ``conflict`` (different rows share the latest ``ts``) and
-    ``n_versions`` (distinct timestamps seen for the key). Conflicting keys
-    keep one of their rows so callers can report them.
+    ``ts`` and ``conflict`` (different rows share the latest ``ts``).
+    Conflicting keys keep one of their rows so callers can report them.
+
+    One aggregation per key, with two buffers: the largest (ts, row) and the
+    smallest (-ts, row). Both hold the latest ``ts``, with the largest and
+    the smallest row at that time; they differ exactly when rows conflict.
+    Both are partial aggregates, so repeats of a hot key are combined before
+    the single shuffle.
     """
     payload = list(payload) if payload is not None else [
         c for c in df.columns if c not in set(keys) | {ts}]
     fields = {f.name: f for f in df.schema.fields}
     maps = [c for c in payload if isinstance(fields[c].dataType, T.MapType)]
     rec = F.struct(*[_orderable(fields[c]) for c in payload])
-    per_ts = df.groupBy(*keys, ts).agg(F.min(rec).alias("_lo"), F.max(rec).alias("_hi"))
-    per_key = per_ts.groupBy(*keys).agg(
-        F.max_by(F.struct("_lo", "_hi", ts), ts).alias("_cur"),
-        F.count(F.lit(1)).alias("n_versions"))
+    stamp = F.col(ts)
+    present = stamp.isNotNull()
+    per_key = df.groupBy(*keys).agg(
+        F.max(F.when(present, F.struct(stamp.alias("t"), rec.alias("r")))).alias("_hi"),
+        F.min(F.when(present, F.struct((-F.unix_micros(stamp)).alias("t"), rec.alias("r"))))
+        .alias("_lo"))
     out = per_key.select(
         *keys,
-        *[F.col(f"_cur._lo.{c}").alias(c) for c in payload],
-        F.col(f"_cur.{ts}").alias(ts),
-        (~F.col("_cur._lo").eqNullSafe(F.col("_cur._hi"))).alias("conflict"),
-        "n_versions")
+        *[F.col(f"_lo.r.{c}").alias(c) for c in payload],
+        F.col("_hi.t").alias(ts),
+        (~F.col("_lo.r").eqNullSafe(F.col("_hi.r"))).alias("conflict"))
     for c in maps:
         out = out.withColumn(c, F.map_from_entries(F.col(c)))
     return out
