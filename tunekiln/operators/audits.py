@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunekiln.operators.dedup import broadcast_if_small
 
 QUANTILE_ACCURACY = 10_000
 
@@ -83,8 +82,8 @@ def author_contribution(tokens: DataFrame) -> DataFrame:
     The rank is 1 + the number of authors with more chats, and the total is
     the sum over the same histogram of chat counts (one row per distinct
     count, far smaller than the author table), joined back by broadcast
-    after a size check. No window runs over author rows, and the corpus is
-    read once.
+    by broadcast; its size is bounded by construction. No window runs over
+    author rows, and the corpus is read once.
     """
     per_author = tokens.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_chats"), F.sum("n_tokens").cast("bigint").alias("tokens"))
@@ -96,7 +95,9 @@ def author_contribution(tokens: DataFrame) -> DataFrame:
         "n_chats",
         (F.coalesce(F.sum("_k").over(above), F.lit(0)) + 1).cast("bigint").alias("rank"),
         F.sum(F.col("n_chats") * F.col("_k")).over(everything).alias("_total"))
-    out = per_author.join(broadcast_if_small(ranks), "n_chats")
+    # Authors with k distinct chat counts own at least 1 + 2 + ... + k chats,
+    # so the histogram has at most sqrt(2 * chats) rows: broadcast it as is.
+    out = per_author.join(F.broadcast(ranks), "n_chats")
     return out.select("user_id", "n_chats", "tokens",
                       (F.col("n_chats") / F.col("_total")).alias("share_of_chats"), "rank")
 

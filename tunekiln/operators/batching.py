@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekiln.functions.tokenizer import IGNORE
-from tunekiln.operators.dedup import broadcast_if_small
 from tunekiln.operators.ranking import global_rank
 
 RECORD_ARRAYS = ("input_ids", "target_tokens", "weights")
@@ -80,7 +79,9 @@ def accumulation_groups(batches: DataFrame, accum_steps: int = 16,
     (step >= u * accum_steps) get null."""
     per_epoch = batches.groupBy(*epoch_keys).agg((F.max("step") + 1).alias("_n_batches"))
     u = F.floor(F.col("_n_batches") / F.lit(accum_steps))
-    per_epoch = broadcast_if_small(per_epoch.withColumn("_u", u).drop("_n_batches"))
+    # One row per epoch (per epoch key): small by construction, broadcast
+    # without a counting job.
+    per_epoch = F.broadcast(per_epoch.withColumn("_u", u).drop("_n_batches"))
     joined = batches.join(per_epoch, list(epoch_keys), "left")
     update = F.when(F.col("step") < F.col("_u") * accum_steps,
                     F.col("epoch").cast("bigint") * F.col("_u")

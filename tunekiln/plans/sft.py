@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from tunekiln.functions.masks import targets_from_labels, weights_from_labels
 from tunekiln.functions.tokenizer import HashTokenizer
 from tunekiln.operators import audits, batching, ranking, sft
-from tunekiln.operators.dedup import broadcast_if_small
 from tunekiln.sinks.files import (read_split_shards, shard_summary, write_split_shards,
                                   write_training_shards)
 from tunekiln.session import fingerprint, work_dir
@@ -186,11 +185,10 @@ def build_sft_shards(clean: DataFrame, prefix: int = SFT_PREFIX, test_size: floa
         F.col("ids").alias("input_ids"),
         targets_from_labels(F.col("labels")).alias("target_tokens"),
         weights_from_labels(F.col("labels")).alias("weights"))
-    per_batch = records.groupBy("split", "epoch", "step").agg(F.count(F.lit(1)).alias("_n"))
-    groups = batching.accumulation_groups(
-        per_batch.where(F.col("split") == "train"), accum_steps,
-        epoch_keys=("split", "epoch")).select("split", "epoch", "step", "update_id")
-    out = records.join(broadcast_if_small(groups), ["split", "epoch", "step"], "left")
+    # Update ids need only the batch count per (split, epoch); validation
+    # batches are never part of an update.
+    grouped = batching.accumulation_groups(records, accum_steps, epoch_keys=("split", "epoch"))
+    out = grouped.withColumn("update_id", F.when(F.col("split") == "train", F.col("update_id")))
     return out.select(*SHARD_COLUMNS)
 
 
