@@ -158,3 +158,24 @@ def test_nth_key_radix_select_is_exact(spark, monkeypatch, ids):
     want = sorted(ids)
     for n in (0, 1, len(ids) // 3, len(ids) // 2, len(ids) - 1):
         assert ranking.nth_key(df, h, ["chat_id"], n, stats).chat_id == want[n]
+
+
+def test_nth_key_on_random_ids(spark, monkeypatch):
+    """Random id sets (negative, clustered and far apart) with several
+    histogram passes forced: the selected key always equals sorting."""
+    import random
+    monkeypatch.setattr(ranking, "SELECT_FINAL_ROWS", 25)
+    monkeypatch.setattr(ranking, "SELECT_BUCKETS", 8)
+    rnd = random.Random(11)
+    for _ in range(3):
+        ids = set()
+        while len(ids) < 400:
+            ids.add(rnd.choice([rnd.randint(-50, 50), rnd.randint(0, 10 ** 6),
+                                rnd.randint(-(2 ** 63), 2 ** 63 - 1)]))
+        ids = list(ids)
+        df = spark.createDataFrame([(i,) for i in ids], "chat_id bigint").repartition(4)
+        h = F.col("chat_id")
+        stats = ranking.key_stats(df, h)
+        want = sorted(ids)
+        for n in rnd.sample(range(len(ids)), 4):
+            assert ranking.nth_key(df, h, ["chat_id"], n, stats).chat_id == want[n]
