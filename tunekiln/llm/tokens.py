@@ -50,8 +50,10 @@ class WordEncoder:
         if new and len(self.cache) + len(new) > self.cache_words:
             self.cache.clear()
             new = words
-        for word, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.cache[word] = np.array(e.ids, np.int32).tobytes()
+        for start in range(0, len(new), 5_000):
+            part = new[start:start + 5_000]
+            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.cache[word] = np.array(e.ids, np.int32).tobytes()
         return [self.cache[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:

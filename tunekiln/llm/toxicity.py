@@ -130,12 +130,18 @@ def score_texts(docs: DataFrame, weights: dict[int, float], text_col: str = "tex
             row, slot = features(batch["text"], table != 0)
             total = table[DIMENSIONS] + np.bincount(row, table[slot], batch.num_rows)
             p = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
-            yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(p)], ["doc", "score"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(p)], ["row", "score"])
 
-    rows = docs.select(whole_row(docs).alias("doc"), F.col(text_col).cast("string").alias("text"))
-    scored = rows.mapInArrow(score, T.StructType([rows.schema["doc"],
+    rows = docs.select(whole_row(docs).alias("row"), F.col(text_col).cast("string").alias("text"))
+    scored = rows.mapInArrow(score, T.StructType([rows.schema["row"],
                                                   T.StructField("score", T.DoubleType())]))
-    return scored.select("doc.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return scored.select("row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+
+
+def drop_toxic(docs: DataFrame, weights: dict[int, float], text_col: str = "text") -> DataFrame:
+    """The documents that are not predicted to be toxic, columns unchanged."""
+    packed = docs.select(whole_row(docs).alias("doc"), F.col(text_col).alias("text"))
+    return score_texts(packed, weights).where("predicted = 0").select("doc.*")
 
 
 def held_out(doc_id: Column) -> Column:
