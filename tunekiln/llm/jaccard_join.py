@@ -1,7 +1,8 @@
 """Documents linked by the Jaccard similarity of their word 5-gram sets.
 
 Two sets can reach the similarity only if they share one of their rarest
-grams, so those route documents to the places where they can meet. There, a
+grams, so those route documents to the places where they can meet. Most
+documents have so many grams of their own that they meet nobody. Elsewhere, a
 document is a point: its grams are hashed into groups, and the group counts are
 the coordinates. The overlap of two sets is at most the sum of the smaller
 counts, coordinate by coordinate. An R-tree over the points, whose nodes hold
@@ -23,6 +24,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,7 @@ WORDS = 5
 PERCENT = 80
 GROUPS = 64
 COMMON_GRAMS = 1 << 18
+COUNTED_PERCENT = 30
 CELL_ROWS = 2_000
 LEAF = 16
 CODE_BITS = 48
@@ -113,25 +116,53 @@ def common_grams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return codes[order], order
 
 
-def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(``gram``, ``node``): of each set of n, the n - ceil(0.8 n) + 1 rarest
-    grams. Sets that are similar enough share at least one of them."""
+def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Per slice of rows with ``node`` and ``grams``: the distinct nodes, all
+    their grams in a row, and the bounds between nodes."""
+    for batch in slices(batches, 1_000):
+        sets = dict(zip(batch["node"].to_pylist(), batch["grams"].to_pylist()))
+        bounds = np.cumsum([0, *(len(x) * 8 // CODE_BITS for x in sets.values())])
+        yield list(sets), _unpack(b"".join(sets.values())), bounds
+
+
+def repeated_grams(sets: DataFrame) -> DataFrame:
+    """Grams that occur in several sets, of the counted share of all grams."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, grams, _ in _by_node(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(grams[grams % 100 < COUNTED_PERCENT])], ["gram"])
+
+    return (sets.where("n_grams > 0").select("node", "grams").mapInArrow(counted, "gram long")
+            .groupBy("gram").count().where("count > 1").select("gram"))
+
+
+def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray],
+               repeated: Broadcast) -> DataFrame:
+    """(``gram``, ``node``): grams by which a set can meet similar ones.
+
+    Two sets of n grams or more share one of the first n - ceil(0.8 n) + 1 of
+    each, in any order that is the same for all sets. This order starts with
+    the counted grams that occur in one set only. They can meet nothing, so
+    they are not returned, and a set that has enough of them is done."""
     shared = sets.sparkSession.sparkContext.broadcast(common)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, ranks = shared.value
-        for batch in batches:
-            grams, nodes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for node, raw in dict(zip(batch["node"].to_pylist(), batch["grams"].to_pylist())).items():
-                s = _unpack(raw)
+        for nodes, grams, bounds in _by_node(batches):
+            alone = (grams % 100 < COUNTED_PERCENT) & ~may_hold(repeated.value, grams)
+            size = np.diff(bounds)
+            need = size - -(-size * PERCENT // 100) + 1 - np.diff(
+                np.concatenate([[0], np.cumsum(alone)])[bounds])
+            found, of = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for k in np.flatnonzero(need > 0):
+                s = grams[bounds[k]:bounds[k + 1]][~alone[bounds[k]:bounds[k + 1]]]
                 if len(codes):
                     at = np.minimum(np.searchsorted(codes, s), len(codes) - 1)
                     known = codes[at] == s
                     s = np.concatenate([s[~known], s[known][np.argsort(ranks[at[known]])]])
-                grams.append(s[:len(s) - -(-len(s) * PERCENT // 100) + 1])
-                nodes.append(np.full(len(grams[-1]), node))
+                found.append(s[:need[k]])
+                of.append(np.full(len(found[-1]), nodes[k]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(grams)), pa.array(np.concatenate(nodes))], ["gram", "node"])
+                [pa.array(np.concatenate(found)), pa.array(np.concatenate(of))], ["gram", "node"])
 
     return sets.where("n_grams > 0").select("node", "grams").mapInArrow(rarest, "gram long, node long")
 
@@ -268,15 +299,8 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = save(sets.where("node is not null").groupBy("node").agg(
         F.first("n_grams").alias("n_grams"), F.first("point").alias("point")), "nodes")
 
-    grams = rare_grams(sets, common_grams(sets))
-    repeated = save(grams.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    sieve = build_sieve(repeated)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(sieve.value, batch["gram"].to_numpy())))
-
-    meetings = save(grams.mapInArrow(pick, "gram long, node long").distinct(), "meetings")
+    grams = rare_grams(sets, common_grams(sets), build_sieve(repeated_grams(sets)))
+    meetings = save(grams.distinct(), "meetings")
     hubs = save(meetings.groupBy("gram").agg(F.min("node").alias("b"), F.max("node").alias("last"))
                 .where("b <> last").select("gram", "b"), "hubs")
     meetings = save(meetings.join(hubs, "gram"), "meetings")
