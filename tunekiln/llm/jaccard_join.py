@@ -41,6 +41,7 @@ GROUPS = 64
 COMMON_GRAMS = 1 << 18
 COUNTED_PERCENT = 30
 CELL_ROWS = 2_000
+HUBS = 4
 LEAF = 16
 CODE_BITS = 48
 
@@ -125,34 +126,56 @@ def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.
         yield list(sets), _unpack(b"".join(sets.values())), bounds
 
 
-def repeated_grams(sets: DataFrame) -> DataFrame:
-    """Grams that occur in several sets, of the counted share of all grams."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, grams, _ in _by_node(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(grams[grams % 100 < COUNTED_PERCENT])], ["gram"])
+def _needed(size: np.ndarray) -> np.ndarray:
+    """Two similar sets share one of the first this many grams of each, in
+    any order that is the same for all sets."""
+    return size - -(-size * PERCENT // 100) + 1
 
-    return (sets.where("n_grams > 0").select("node", "grams").mapInArrow(counted, "gram long")
+
+def _counted(grams: np.ndarray) -> np.ndarray:
+    return grams % 100 < COUNTED_PERCENT
+
+
+def repeated_grams(sets: DataFrame, first: Broadcast | None = None) -> DataFrame:
+    """Grams that occur in several sets.
+
+    The first count takes ``COUNTED_PERCENT`` of all grams. Given its sieve,
+    sets with enough counted grams of their own can meet nobody; the second
+    count takes all grams of the other sets."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, grams, bounds in _by_node(batches):
+            if first is None:
+                taken = grams[_counted(grams)]
+            else:
+                size = np.diff(bounds)
+                alone = _counted(grams) & ~may_hold(first.value, grams)
+                open_sets = np.add.reduceat(alone, bounds[:-1]) < _needed(size) if len(size) else size
+                taken = grams[np.repeat(open_sets, size) & ~alone]
+            yield pa.RecordBatch.from_arrays([pa.array(taken)], ["gram"])
+
+    return (sets.where("n_grams > 0").select("node", "grams").mapInArrow(scan, "gram long")
             .groupBy("gram").count().where("count > 1").select("gram"))
 
 
-def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray],
-               repeated: Broadcast) -> DataFrame:
-    """(``gram``, ``node``): grams by which a set can meet similar ones.
+def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], first: Broadcast,
+               second: Broadcast) -> DataFrame:
+    """(``gram``, ``node``, ``reach``): grams by which a set can meet similar
+    ones. ``reach`` is how many of its grams come from there on; two sets whose
+    first common gram this is share no more than that.
 
-    Two sets of n grams or more share one of the first n - ceil(0.8 n) + 1 of
-    each, in any order that is the same for all sets. This order starts with
-    the counted grams that occur in one set only. They can meet nothing, so
-    they are not returned, and a set that has enough of them is done."""
+    The order starts with grams that occur in one set only. They meet nobody,
+    so they are not returned, and a set that has enough of them is done. The
+    others follow from rare to common."""
     shared = sets.sparkSession.sparkContext.broadcast(common)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, ranks = shared.value
         for nodes, grams, bounds in _by_node(batches):
-            alone = (grams % 100 < COUNTED_PERCENT) & ~may_hold(repeated.value, grams)
+            alone = _counted(grams) & ~may_hold(first.value, grams) | ~may_hold(second.value, grams)
             size = np.diff(bounds)
-            need = size - -(-size * PERCENT // 100) + 1 - np.diff(
-                np.concatenate([[0], np.cumsum(alone)])[bounds])
-            found, of = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            own = np.diff(np.concatenate([[0], np.cumsum(alone)])[bounds])
+            need = _needed(size) - own
+            found, of, reach = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
             for k in np.flatnonzero(need > 0):
                 s = grams[bounds[k]:bounds[k + 1]][~alone[bounds[k]:bounds[k + 1]]]
                 if len(codes):
@@ -161,10 +184,12 @@ def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray],
                     s = np.concatenate([s[~known], s[known][np.argsort(ranks[at[known]])]])
                 found.append(s[:need[k]])
                 of.append(np.full(len(found[-1]), nodes[k]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate(found)), pa.array(np.concatenate(of))], ["gram", "node"])
+                reach.append(size[k] - own[k] - np.arange(len(found[-1])))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (found, of, reach)],
+                                             ["gram", "node", "reach"])
 
-    return sets.where("n_grams > 0").select("node", "grams").mapInArrow(rarest, "gram long, node long")
+    return sets.where("n_grams > 0").select("node", "grams").mapInArrow(
+        rarest, "gram long, node long, reach long")
 
 
 def _may_link(bound: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -247,7 +272,7 @@ def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def tree_pairs(rows: DataFrame) -> DataFrame:
     """Pairs of nodes of different components that meet in a gram's group and
-    may be similar. ``rows``: gram, node, component, n_grams, point.
+    may be similar. ``rows``: gram, node, reach, component, n_grams, point.
 
     Groups above ``CELL_ROWS`` are cut into blocks, and every two blocks meet
     in a cell of their own, so no task holds a whole large group."""
@@ -258,20 +283,24 @@ def tree_pairs(rows: DataFrame) -> DataFrame:
     cells = rows.join(sizes, "gram").withColumn("block", block).withColumn(
         "with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
         "gram", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
-        "block", "node", "component", "n_grams", "point")
+        "block", "node", "component", "n_grams", "reach", "point")
 
     def search(table: pa.Table) -> pa.Table:
-        node, component, block, size = (table[c].to_numpy() for c in
-                                        ("node", "component", "block", "n_grams"))
+        node, component, block, size, reach = (table[c].to_numpy() for c in (
+            "node", "component", "block", "n_grams", "reach"))
         points = _points(table["point"])
         tree = PointTree(points, size)
         across = table["i"][0].as_py() != table["j"][0].as_py()
         found = [np.zeros((0, 2), np.int64)]
         for k in range(len(node)):
-            near = tree.search(points[k], size[k])
-            near = near[(node[near] > node[k]) & (component[near] != component[k])]
+            open_to = ((node > node[k]) & (component != component[k])
+                       & _may_link(np.minimum(reach, reach[k]), size, size[k]))
             if across:
-                near = near[block[near] != block[k]]
+                open_to &= block != block[k]
+            if not open_to.any():
+                continue
+            near = tree.search(points[k], size[k])
+            near = near[open_to[near]]
             found.append(np.stack([np.full(len(near), node[k]), node[near]], 1))
         a, b = np.concatenate(found).T
         return pa.table({"a": a, "b": b})
@@ -299,16 +328,20 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nodes = save(sets.where("node is not null").groupBy("node").agg(
         F.first("n_grams").alias("n_grams"), F.first("point").alias("point")), "nodes")
 
-    grams = rare_grams(sets, common_grams(sets), build_sieve(repeated_grams(sets)))
+    first = build_sieve(repeated_grams(sets))
+    grams = rare_grams(sets, common_grams(sets), first, build_sieve(repeated_grams(sets, first)))
     meetings = save(grams.distinct(), "meetings")
-    hubs = save(meetings.groupBy("gram").agg(F.min("node").alias("b"), F.max("node").alias("last"))
-                .where("b <> last").select("gram", "b"), "hubs")
+    draws = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)]
+    hubs = save(meetings.groupBy("gram").agg(
+        F.array(*draws).alias("hubs"), (F.min("node") != F.max("node")).alias("met"))
+        .where("met").drop("met"), "hubs")
     meetings = save(meetings.join(hubs, "gram"), "meetings")
-    spokes = meetings.where("node <> b").select(F.col("node").alias("a"), "b").distinct()
+    spokes = (meetings.select("node", F.explode("hubs").alias("hub")).where("node <> hub")
+              .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct())
     links = save(verified_links(save(bounded_pairs(spokes, nodes), "spokes"), sets), "hub-links")
     merged = save(components(links), "components")
 
-    rows = (meetings.select("gram", "node").join(merged, "node", "left")
+    rows = (meetings.select("gram", "node", "reach").join(merged, "node", "left")
             .withColumn("component", F.coalesce("component", "node")).join(nodes, "node"))
     rest = save(tree_pairs(rows), "tree-pairs")
     links = links.union(verified_links(rest, sets))
