@@ -63,24 +63,22 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
 
 class FtrlProximal:
     """Online logistic regression over binary features (McMahan et al.,
-    2013). Slot ``DIMENSIONS`` is the intercept, which has no L1 penalty."""
+    2013). The intercept is fixed to the log-odds of label 1, so a text without
+    any known pattern gets the share of that label as its score."""
 
-    def __init__(self, alpha: float = 0.5, beta: float = 1.0, l1: float = 10.0, l2: float = 0.1):
-        self.alpha, self.beta, self.l2 = alpha, beta, l2
-        self.l1 = np.full(DIMENSIONS + 1, l1)
-        self.l1[DIMENSIONS] = 0.0
-        self.z = np.zeros(DIMENSIONS + 1)
-        self.n = np.zeros(DIMENSIONS + 1)
+    def __init__(self, intercept: float = 0.0, alpha: float = 0.5, beta: float = 1.0, l1: float = 10.0, l2: float = 0.1):
+        self.intercept, self.alpha, self.beta, self.l1, self.l2 = intercept, alpha, beta, l1, l2
+        self.z = np.zeros(DIMENSIONS)
+        self.n = np.zeros(DIMENSIONS)
 
     def weights(self, at: np.ndarray | slice = slice(None)) -> np.ndarray:
-        z, l1 = self.z[at], self.l1[at]
+        z = self.z[at]
         rate = (self.beta + np.sqrt(self.n[at])) / self.alpha + self.l2
-        return np.where(np.abs(z) <= l1, 0.0, (np.sign(z) * l1 - z) / rate)
+        return np.where(np.abs(z) <= self.l1, 0.0, (np.sign(z) * self.l1 - z) / rate)
 
-    def learn(self, slots: np.ndarray, label: int) -> None:
-        at = np.append(slots, DIMENSIONS)
+    def learn(self, at: np.ndarray, label: int) -> None:
         w, n = self.weights(at), self.n[at]
-        error = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
+        error = 1 / (1 + np.exp(-np.clip(self.intercept + w.sum(), -35, 35))) - label
         grown = n + error * error
         self.z[at] += error - (np.sqrt(grown) - np.sqrt(n)) / self.alpha * w
         self.n[at] = grown
@@ -88,7 +86,8 @@ class FtrlProximal:
 
 def fit_weights(labelled: DataFrame, epochs: int = 3, max_rows: int = MAX_LABELLED) -> dict[int, float]:
     """Fit on rows of (``order``, ``text``, ``label``), taken by ``order``;
-    returns the non-zero weights by feature slot. The caller bounds the rows;
+    returns the non-zero weights by feature slot, with
+    the intercept in slot ``DIMENSIONS``. The caller bounds the rows;
     rows past ``max_rows`` are not used. Without rows all scores are 0.5."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,10 +98,11 @@ def fit_weights(labelled: DataFrame, epochs: int = 3, max_rows: int = MAX_LABELL
             rows += zip((x.astype(np.int32) for x in np.split(slot, cuts)), batch["label"].to_pylist())
             if len(rows) >= max_rows:
                 break
-        model = FtrlProximal()
+        share = (sum(label for _, label in rows[:max_rows]) + 1) / (len(rows[:max_rows]) + 2)
+        model = FtrlProximal(float(np.log(share / (1 - share))))
         for slots, label in itertools.chain.from_iterable(itertools.repeat(rows[:max_rows], epochs)):
             model.learn(slots, label)
-        w = model.weights()
+        w = np.append(model.weights(), model.intercept)
         used = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used])], ["slot", "weight"])
 
