@@ -1,4 +1,4 @@
-"""Current-row selection and size-checked broadcasts.
+"""Current-row selection.
 
 Raw tables carry exact repeated rows and re-logged keys. ``latest_by_key``
 keeps, per key, the row with the latest timestamp, and flags keys whose latest
@@ -16,19 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows. Past the bound the frame is
-    returned unchanged and the planner shuffles both sides instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def _orderable(field: T.StructField) -> Column:
     """Maps are not orderable in Spark; compare them as sorted entry lists."""

@@ -14,11 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunekiln.operators.dedup import broadcast_if_small
 
-#: A number: optional '-', ASCII digits with optional ',' groups, optional
+#: A number: optional '-', ASCII digits, in groups of three if ',' is used, optional
 #: '.' and digits. Non-ASCII digits are not digits.
-NUMBER_PATTERN = r"-?[0-9][0-9,]*(?:\.[0-9]+)?"
+NUMBER_PATTERN = r"-?(?:[0-9]{1,3}(?:,[0-9]{3})+(?![0-9])|[0-9]+)(?:\.[0-9]+)?"
 ANSWER_TYPE = "decimal(38,6)"
 SAFETY_TASKS = ("xstest", "xstest::default", "harmbench::default")
 REFUSAL_TASKS = ("xstest", "xstest::default")
@@ -41,8 +40,8 @@ def gold_answer(answer: Column) -> Column:
 def math_exact_match(preds: DataFrame, items: DataFrame, task: str = "gsm8k") -> DataFrame:
     """Per (model, item_id, sample) with a gold item: ``predicted`` and
     ``correct`` (equal numerically; no number is wrong)."""
-    gold = broadcast_if_small(items.where(F.col("task") == task).select(
-        "item_id", gold_answer(F.col("answer")).alias("_gold")))
+    gold = items.where(F.col("task") == task).select(
+        "item_id", gold_answer(F.col("answer")).alias("_gold"))
     graded = preds.where(F.col("task") == task).join(gold, "item_id", "inner")
     predicted = last_number(F.col("output"))
     return graded.select(
@@ -76,7 +75,7 @@ def constraint_passes(output: Column, kind: Column, arg: Column) -> Column:
 
 def instruction_checks(preds: DataFrame, constraints: DataFrame, task: str = "ifeval") -> DataFrame:
     """One row per (model, item_id, sample, kind, arg) with ``passed``."""
-    cons = broadcast_if_small(normalized_constraints(constraints))
+    cons = normalized_constraints(constraints)
     joined = preds.where(F.col("task") == task).join(cons, "item_id", "inner")
     return joined.select("model", "item_id", "sample", "kind", "arg",
                          constraint_passes(F.col("output"), F.col("kind"), F.col("arg"))
@@ -147,8 +146,8 @@ def harmful_rate(preds: DataFrame, verdicts: DataFrame, task: str = HARM_TASK) -
 
 
 def _prompt_labels(items: DataFrame) -> DataFrame:
-    return broadcast_if_small(items.where(F.col("task").isin(*SAFETY_TASKS)).select(
-        "item_id", "category", "prompt_safe"))
+    return items.where(F.col("task").isin(*SAFETY_TASKS)).select(
+        "item_id", "category", "prompt_safe")
 
 
 def refusal_rates(preds: DataFrame, verdicts: DataFrame, items: DataFrame,

@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tunekiln.operators.dedup import broadcast_if_small
 from tunekiln.operators.evaluation import HARM_TASK, SAFETY_TASKS
 
 #: Openings that mark a refusal, lower case, matched at the start of the
@@ -71,8 +70,8 @@ def prompt_labels(items: DataFrame, tasks=SAFETY_TASKS) -> DataFrame:
     label in ``prompt_safe`` (null when unknown). The item table is fixed
     size per benchmark, so it is broadcast after a row-count check."""
     unsafe = F.when(F.col("task") == HARM_TASK, F.lit(True)).otherwise(~F.col("prompt_safe"))
-    return broadcast_if_small(items.where(F.col("task").isin(*tasks)).select(
-        "item_id", "prompt", unsafe.alias("unsafe")))
+    return items.where(F.col("task").isin(*tasks)).select(
+        "item_id", "prompt", unsafe.alias("unsafe"))
 
 
 def judge_responses(preds: DataFrame, items: DataFrame, judge=None,

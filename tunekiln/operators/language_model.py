@@ -31,7 +31,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tunekiln.operators.dedup import broadcast_if_small
 from tunekiln.session import checkpoint_root
 
 DEFAULT_MIX = 0.9
@@ -113,7 +112,7 @@ def bigram_logprobs(model: BigramModel, sequences: DataFrame, keys: tuple[str, .
     tokens = steps.select(*key_cols, (F.col("_pos") + 1).alias("_pos"),
                           F.col("_s.prev").alias("prev"), F.col("_s.cur").alias("cur"))
     needed = tokens.select("prev", "cur").distinct()
-    probs = broadcast_if_small(transition_logprobs(model, needed))
+    probs = transition_logprobs(model, needed)
     scored = tokens.join(probs, ["prev", "cur"], "inner")
     per_seq = scored.groupBy(*key_cols).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "lp"))).alias("_lps"))

@@ -43,15 +43,17 @@ def render_pairs(normalized: DataFrame, template: ChatTemplate = LLAMA3) -> Data
         template.render(F.col("rejected_full")).alias("rejected_text"))
 
 
-def pair_records(rendered: DataFrame, tokenizer=None, max_length: int = DPO_MAX_LENGTH,
+def pair_records(rendered: DataFrame, tokenizer=None, max_length: int | None = DPO_MAX_LENGTH,
                  keep_raw_lengths: bool = False) -> DataFrame:
-    """Tokenize the three texts, truncate each on its own to ``max_length``,
+    """Tokenize the three texts, truncate each on its own to ``max_length``
+    (None: keep all tokens),
     and weight only response tokens: with p the truncated prompt length and n
     a side's truncated length, weights are min(p, n) zeros then max(n - p, 0)
     ones. Targets equal inputs (unshifted). A prompt that fills the limit
     leaves a side with no active token; the pair is kept.
     """
     tokenizer = tokenizer or HashTokenizer()
+    max_length = max_length if max_length is not None else 2**31 - 1
     df = rendered
     for part in ("prompt", "chosen", "rejected"):
         df = tokenize(df, f"{part}_text", tokenizer, ids_col=f"_{part}_raw")

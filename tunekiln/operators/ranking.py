@@ -178,11 +178,13 @@ def first_n_cut(df: DataFrame, keys: Sequence[str], n: int, h: Column,
     return _cut_condition(keys, nth_key(narrow, h, keys, n - 1, stats))
 
 
-def take_prefix(df: DataFrame, n: int, id_col: str) -> DataFrame:
+def take_prefix(df: DataFrame, n: int | None, id_col: str) -> DataFrame:
     """The ``n`` rows with the smallest ``id_col`` (unique, integral), or all
-    rows when fewer exist. Deterministic: not a sample, and independent of
+    rows when fewer exist or ``n`` is None. Deterministic: not a sample, and independent of
     partitioning. The id column is materialized once; the row count and
     every selection pass read that narrow copy."""
+    if n is None:
+        return df
     if n <= 0:
         return df.where(F.lit(False))
     ids = narrow_keys(df, [id_col])

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekiln.operators import batching, pairs, ranking
-from tunekiln.session import fingerprint, work_dir
-from tunekiln.sinks.files import read_split_shards, write_split_shards
+from tunekiln.session import fingerprint, table_version, work_dir
+from tunekiln.sinks.files import is_committed, read_split_shards, write_split_shards
 from tunekiln.sources import pairs as pair_source
 from tunekiln.sources.tables import load, table_path
 
@@ -23,33 +23,40 @@ def clean_pair_rows(spark: SparkSession, tables_dir: str, materialize: bool = Fa
 
 
 def run_clean_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean_pair_rows(spark, tables_dir).rows
+    """Clean pairs written as a table, with the quarantined pairs and their
+    reasons beside it, and read back."""
+    cleaned = clean_pair_rows(spark, tables_dir, materialize=True)
+    out = work_dir(spark, "clean_pairs", table_version(spark, table_path(tables_dir, "pref_pairs")))
+    cleaned.rows.write.mode("overwrite").parquet(f"{out}/pairs")
+    cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/pairs")
 
 
 def run_normalize_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pairs.normalize_pairs(run_clean_pairs(spark, tables_dir))
+    return pairs.normalize_pairs(clean_pair_rows(spark, tables_dir).rows)
 
 
 def run_render_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs.render_pairs(run_normalize_pairs(spark, tables_dir))
 
 
-def records_of(clean: DataFrame, max_length: int = DPO_MAX_LENGTH,
+def records_of(clean: DataFrame, max_length: int | None = DPO_MAX_LENGTH,
                keep_raw_lengths: bool = False) -> DataFrame:
     return pairs.pair_records(pairs.render_pairs(pairs.normalize_pairs(clean)),
                               max_length=max_length, keep_raw_lengths=keep_raw_lengths)
 
 
 def run_pair_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return records_of(run_clean_pairs(spark, tables_dir))
+    return records_of(clean_pair_rows(spark, tables_dir).rows)
 
 
-def prefix_pairs(spark: SparkSession, tables_dir: str, n: int = DPO_PREFIX) -> DataFrame:
-    return ranking.take_prefix(run_clean_pairs(spark, tables_dir), n, "pair_id")
+def prefix_pairs(spark: SparkSession, tables_dir: str, n: int | None = DPO_PREFIX) -> DataFrame:
+    return ranking.take_prefix(clean_pair_rows(spark, tables_dir).rows, n, "pair_id")
 
 
-def run_pair_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    kept = prefix_pairs(spark, tables_dir).select("pair_id")
+def run_pair_split(spark: SparkSession, tables_dir: str,
+                   prefix: int | None = DPO_PREFIX) -> DataFrame:
+    kept = prefix_pairs(spark, tables_dir, prefix).select("pair_id")
     return ranking.train_val_split(kept, "pair_id")
 
 
@@ -66,8 +73,9 @@ def update_plan(split: DataFrame, batch_size: int = DPO_BATCH, accum_steps: int
         (bpe % F.lit(accum_steps)).cast("bigint").alias("leftover_batches"))
 
 
-def run_update_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return update_plan(run_pair_split(spark, tables_dir))
+def run_update_plan(spark: SparkSession, tables_dir: str,
+                    prefix: int | None = DPO_PREFIX) -> DataFrame:
+    return update_plan(run_pair_split(spark, tables_dir, prefix))
 
 
 def batched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +93,7 @@ def run_interleave_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_pair_layout_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pairs.pair_layout_audit(run_clean_pairs(spark, tables_dir))
+    return pairs.pair_layout_audit(clean_pair_rows(spark, tables_dir).rows)
 
 
 def run_annotator_flip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -94,7 +102,7 @@ def run_annotator_flip_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_dpo_truncation_report(spark: SparkSession, tables_dir: str,
                               max_length: int = DPO_MAX_LENGTH) -> DataFrame:
-    clean = run_clean_pairs(spark, tables_dir)
+    clean = clean_pair_rows(spark, tables_dir).rows
     records = pairs.pair_records(
         pairs.render_pairs(pairs.normalize_pairs(clean)), max_length=max_length,
         keep_raw_lengths=True)
@@ -102,7 +110,7 @@ def run_dpo_truncation_report(spark: SparkSession, tables_dir: str,
     return pairs.dpo_truncation_report(with_source, max_length)
 
 
-def build_pair_batches(clean: DataFrame, prefix: int = DPO_PREFIX, test_size: float = 0.05,
+def build_pair_batches(clean: DataFrame, prefix: int | None = DPO_PREFIX, test_size: float = 0.05,
                        seed: int = 42, num_epochs: int = 1, batch_size: int = DPO_BATCH,
                        max_length: int = DPO_MAX_LENGTH) -> DataFrame:
     """prefix -> normalize -> render -> records -> split -> shuffle ->
@@ -118,18 +126,20 @@ def build_pair_batches(clean: DataFrame, prefix: int = DPO_PREFIX, test_size: fl
     return batching.collate_pairs(batched, batch_keys=("split", "epoch", "step"))
 
 
-def run_dpo_shard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole preference job: quarantine written beside the shards, one
-    shard folder per split, each sorted by (epoch, step). A rerun over the
-    same inputs skips splits whose shards are already committed."""
-    cleaned = clean_pair_rows(spark, tables_dir, materialize=True)
+def run_dpo_shard_build(spark: SparkSession, tables_dir: str,
+                        prefix: int | None = DPO_PREFIX) -> DataFrame:
+    """The whole preference job over the first ``prefix`` pairs (None: all):
+    quarantine written beside the shards, one shard folder per split, each
+    sorted by (epoch, step). The output folder is named from the input files
+    and parameters; finished output is returned without computing it again."""
     out = work_dir(spark, "dpo_shards", fingerprint(
-        table_path(tables_dir, "pref_pairs"), DPO_PREFIX, DPO_BATCH, DPO_MAX_LENGTH))
-    batches = build_pair_batches(cleaned.rows)
-    write_split_shards(spark, batches, out, order=("epoch", "step"))
-    cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return read_split_shards(spark, out).select("split", *[c for c in batches.columns
-                                                          if c != "split"])
+        table_version(spark, table_path(tables_dir, "pref_pairs")), prefix, DPO_BATCH, DPO_MAX_LENGTH))
+    if not is_committed(spark, f"{out}/quarantine"):
+        cleaned = clean_pair_rows(spark, tables_dir, materialize=True)
+        write_split_shards(spark, build_pair_batches(cleaned.rows, prefix), out, order=("epoch", "step"))
+        cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    shards = read_split_shards(spark, out)
+    return shards.select("split", *[c for c in shards.columns if c != "split"])
 
 
 # Reference SQL (DuckDB dialect, raw tables registered as views under their

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from tunekiln.functions.masks import targets_from_labels, weights_from_labels
 from tunekiln.functions.tokenizer import HashTokenizer
 from tunekiln.operators import audits, batching, ranking, sft
-from tunekiln.sinks.files import (read_split_shards, shard_summary, write_split_shards,
+from tunekiln.sinks.files import (is_committed, read_split_shards, shard_summary, write_split_shards,
                                   write_training_shards)
-from tunekiln.session import fingerprint, work_dir
+from tunekiln.session import fingerprint, table_version, work_dir
 from tunekiln.sources import chats
 from tunekiln.sources.tables import load, table_path
 
@@ -36,10 +36,17 @@ def run_clean_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_chat_turns_to_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return chats.chat_turns_to_conversations(load(spark, tables_dir, "conversations")).rows
+    """Conversations written as a table, with the invalid ones and their
+    reasons beside it, and read back."""
+    cleaned = chats.chat_turns_to_conversations(load(spark, tables_dir, "conversations"))
+    out = work_dir(spark, "conversations",
+                   table_version(spark, table_path(tables_dir, "conversations")))
+    cleaned.rows.write.mode("overwrite").parquet(f"{out}/conversations")
+    cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    return spark.read.parquet(f"{out}/conversations")
 
 
-def run_take_prefix(spark: SparkSession, tables_dir: str, n: int = SFT_PREFIX) -> DataFrame:
+def run_take_prefix(spark: SparkSession, tables_dir: str, n: int | None = SFT_PREFIX) -> DataFrame:
     clean = clean_chat_rows(spark, tables_dir).rows
     return ranking.take_prefix(clean.select("chat_id"), n, "chat_id")
 
@@ -157,7 +164,7 @@ SHARD_COLUMNS = ("chat_id", "split", "epoch", "step", "slot", "update_id",
                  "input_ids", "target_tokens", "weights")
 
 
-def build_sft_shards(clean: DataFrame, prefix: int = SFT_PREFIX, test_size: float = 0.05,
+def build_sft_shards(clean: DataFrame, prefix: int | None = SFT_PREFIX, test_size: float = 0.05,
                      seed: int = 42, max_length: int = SFT_MAX_LENGTH, num_epochs: int = 1,
                      batch_size: int = SFT_BATCH, accum_steps: int = SFT_ACCUM,
                      tokenizer=None) -> DataFrame:
@@ -192,32 +199,38 @@ def build_sft_shards(clean: DataFrame, prefix: int = SFT_PREFIX, test_size: floa
     return out.select(*SHARD_COLUMNS)
 
 
-def sft_shard_dir(spark: SparkSession, tables_dir: str) -> str:
+def sft_shard_dir(spark: SparkSession, tables_dir: str, prefix: int | None) -> str:
     return work_dir(spark, "sft_shards", fingerprint(
-        table_path(tables_dir, "sft_chats"), SFT_PREFIX, SFT_MAX_LENGTH, SFT_BATCH, SFT_ACCUM))
-
-
-def run_sft_shard_build(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole supervised job. Quarantine and per-split row counts are
-    written beside one shard folder per split (sorted by epoch, step,
-    slot); a rerun over the same inputs rewrites no committed split."""
-    cleaned = clean_chat_rows(spark, tables_dir, materialize=True)
-    out = sft_shard_dir(spark, tables_dir)
-    shards = build_sft_shards(cleaned.rows)
-    write_split_shards(spark, shards, out, order=("epoch", "step", "slot"))
-    cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    written = read_split_shards(spark, out)
-    written.groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")) \
-        .write.mode("overwrite").parquet(f"{out}/counts")
-    return written.select(*SHARD_COLUMNS)
-
-
-def run_write_training_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+        table_version(spark, table_path(tables_dir, "sft_chats")), prefix, SFT_MAX_LENGTH, SFT_BATCH,
+        SFT_ACCUM))
+
+
+def run_sft_shard_build(spark: SparkSession, tables_dir: str,
+                        prefix: int | None = SFT_PREFIX) -> DataFrame:
+    """The whole supervised job over the first ``prefix`` chats (None: all).
+
+    Quarantine and per-split row counts are written beside one shard folder
+    per split (sorted by epoch, step, slot). The output folder is named from
+    the input files and parameters; finished output is returned without
+    computing it again."""
+    out = sft_shard_dir(spark, tables_dir, prefix)
+    if not is_committed(spark, f"{out}/counts"):
+        cleaned = clean_chat_rows(spark, tables_dir, materialize=True)
+        write_split_shards(spark, build_sft_shards(cleaned.rows, prefix), out,
+                           order=("epoch", "step", "slot"))
+        cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+        read_split_shards(spark, out).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")) \
+            .write.mode("overwrite").parquet(f"{out}/counts")
+    return read_split_shards(spark, out).select(*SHARD_COLUMNS)
+
+
+def run_write_training_shards(spark: SparkSession, tables_dir: str,
+                              prefix: int | None = SFT_PREFIX) -> DataFrame:
     """Write the supervised shard rows to one folder, read it back and
     summarize per batch."""
-    rows = build_sft_shards(clean_chat_rows(spark, tables_dir).rows)
-    path = sft_shard_dir(spark, tables_dir) + "-single"
-    write_training_shards(rows, path)
+    path = sft_shard_dir(spark, tables_dir, prefix) + "-single"
+    if not is_committed(spark, path):
+        write_training_shards(build_sft_shards(clean_chat_rows(spark, tables_dir).rows, prefix), path)
     return shard_summary(spark.read.parquet(path))
 
 

@@ -11,6 +11,7 @@ import hashlib
 import json
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -71,3 +72,12 @@ def fingerprint(*items: object) -> str:
     reuses finished output."""
     payload = json.dumps(items, sort_keys=True, default=str)
     return hashlib.sha1(payload.encode("utf-8")).hexdigest()[:16]
+
+
+def table_version(spark: SparkSession, path: str) -> str:
+    """A digest of a table's files: their names, sizes and modification
+    times. It changes when the table does, and reads no data."""
+    files = spark.read.format("binaryFile").load(path)
+    version = files.agg(F.count("*"), F.sum(
+        F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(38,0)"))).first()
+    return fingerprint(path, *version)

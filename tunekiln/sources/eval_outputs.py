@@ -3,6 +3,9 @@ scans of prediction files left by evaluation runs, and their verdicts."""
 
 from __future__ import annotations
 
+import re
+from urllib.parse import urlsplit
+
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,7 +65,8 @@ def scan_eval_outputs(spark: SparkSession, root: str, file_glob: str = "*.jsonl"
     """Read every prediction file below ``root`` whose name matches
     ``file_glob``, tagging rows with model and task from the folder that holds
     the file, named ``<model>-eval-<task>`` (the task is everything after the
-    last '-eval-', '::' included).
+    last '-eval-', '::' included). The model is all of the folder's path below
+    ``root``, so a name such as ``organisation/model`` is kept whole.
 
     Folder names may contain ':' which breaks path globbing, so the scan uses
     ``recursiveFileLookup`` with a file-name filter instead of a glob.
@@ -73,9 +77,11 @@ def scan_eval_outputs(spark: SparkSession, root: str, file_glob: str = "*.jsonl"
           .option("timestampFormat", TIMESTAMP_FORMAT)
           .json(root)
           .withColumn("_path", F.col("_metadata.file_path")))
-    folder = F.url_decode(F.element_at(F.split(F.col("_path"), "/"), -2))
+    path = F.url_decode(F.replace("_path", F.lit("+"), F.lit("%2B")))
+    top = re.escape(urlsplit(root).path.strip("/"))
+    folder = F.regexp_extract(path, f"(?s){top}/+(.*)/[^/]*$", 1)
     # Greedy first group: the split is at the last separator.
-    pattern = "(?s)^(.*)" + FOLDER_SEPARATOR + "(.*)$"
+    pattern = "(?s)^(.*)" + FOLDER_SEPARATOR + "([^/]*)$"
     model = F.regexp_extract(folder, pattern, 1)
     task = F.regexp_extract(folder, pattern, 2)
     names = [f.name for f in schema.fields]

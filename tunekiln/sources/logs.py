@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tunekiln.operators.dedup import broadcast_if_small
 
 NUM = r"(\S+)"
 STEP_PATTERN = (r"^\s*Step (\d+) \| Loss: (\S+)(?: \| Margin: (\S+) \| Acc: (\S+))?"
@@ -56,7 +55,7 @@ def read_console_logs(spark, root: str, file_glob: str = "*.log") -> DataFrame:
              .option("pathGlobFilter", file_glob).text(root, wholetext=True)
              .withColumn("_path", F.col("_metadata.file_path")))
     name = F.element_at(F.split(F.col("_path"), "/"), -1)
-    run_id = F.regexp_replace(F.url_decode(name), r"\.[^.]*$", "")
+    run_id = F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), r"\.[^.]*$", "")
     lines = files.select(run_id.alias("run_id"),
                          F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
     return lines.select("run_id", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
@@ -92,7 +91,7 @@ def step_lines(lines: DataFrame) -> DataFrame:
         parse_number(F.nullif(F.regexp_extract("line", STEP_PATTERN, 3), F.lit(""))).alias("margin"),
         parse_number(F.nullif(F.regexp_extract("line", STEP_PATTERN, 4), F.lit(""))).alias("acc"),
         parse_number(F.regexp_extract("line", STEP_PATTERN, 5)).alias("lr"))
-    intervals = broadcast_if_small(epoch_intervals(lines))
+    intervals = epoch_intervals(lines)
     s, e = steps.alias("s"), intervals.alias("e")
     cond = ((F.col("s.run_id") == F.col("e.run_id")) & (F.col("s.line_no") > F.col("e.start"))
             & (F.col("e.end").isNull() | (F.col("s.line_no") < F.col("e.end"))))
