@@ -308,22 +308,12 @@ def tree_pairs(rows: DataFrame) -> DataFrame:
     return cells.groupBy("gram", "i", "j").applyInArrow(search, "a long, b long").distinct()
 
 
-def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   carry: Sequence[str] | None = None) -> DataFrame:
-    """Group documents that are linked, directly or through others.
-
-    Words are split at ASCII white space, A-Z lower-cased. Two documents link
-    when their sets of 5-word runs have a Jaccard similarity of 0.8 or more. A
-    text of fewer words is one run; null and empty texts link with nothing.
-
-    Returns the ``carry`` columns (all by default) with ``n_shingles``,
-    ``component_id`` (the smallest id in the group; null ids come last) and
-    ``first`` (true for exactly one row of each group, one with that id);
-    input columns of these names are replaced.
-    """
-    results = ("n_shingles", "component_id", "first")
-    names = [c for c in (carry if carry is not None else docs.columns) if c not in results]
-    sets = save(gram_sets(docs, id_col, text_col, names).withColumn(
+def _grouped(docs: DataFrame, id_col: str, text_col: str,
+             carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The numbered rows (``row``, ``nth``), and what was found out about each
+    by number: ``n_shingles``, ``component_id``, ``first``. The rows themselves
+    are not shuffled."""
+    sets = save(gram_sets(docs, id_col, text_col, carry).withColumn(
         "nth", F.monotonically_increasing_id()), "gram-sets")
     nodes = save(sets.where("node is not null").groupBy("node").agg(
         F.first("n_grams").alias("n_grams"), F.first("point").alias("point")), "nodes")
@@ -347,22 +337,44 @@ def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = links.union(verified_links(rest, sets))
     merged = save(components(links), "components")
 
-    labelled = sets.select("row", "id", "nth", "n_grams", "node").join(merged, "node", "left").select(
-        "row", "id", "nth", "n_grams", F.coalesce("component", "node").alias("component"))
+    labelled = sets.select("id", "nth", "n_grams", "node").join(merged, "node", "left").select(
+        "id", "nth", "n_grams", F.coalesce("component", "node").alias("component"))
     least = F.struct(F.col("id").isNull(), "id", "nth")
     groups = save(labelled.where("component is not null").groupBy("component").agg(
         F.min(least).alias("least")), "groups")
-    return labelled.join(groups, "component", "left").select(
-        "row.*", F.col("n_grams").alias("n_shingles"),
+    found = save(labelled.join(groups, "component", "left").select(
+        "nth", F.col("n_grams").alias("n_shingles"),
         F.when(F.col("least").isNull(), F.col("id")).otherwise(F.col("least.id")).alias("component_id"),
-        F.coalesce(F.col("least.nth") == F.col("nth"), F.lit(True)).alias("first"))
+        F.coalesce(F.col("least.nth") == F.col("nth"), F.lit(True)).alias("first")), "document-groups")
+    return sets.select("row", "nth"), found
+
+
+def link_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                   carry: Sequence[str] | None = None) -> DataFrame:
+    """Group documents that are linked, directly or through others.
+
+    Words are split at ASCII white space, A-Z lower-cased. Two documents link
+    when their sets of 5-word runs have a Jaccard similarity of 0.8 or more. A
+    text of fewer words is one run; null and empty texts link with nothing.
+
+    Returns the ``carry`` columns (all by default) with ``n_shingles``,
+    ``component_id`` (the smallest id in the group; null ids come last) and
+    ``first`` (true for exactly one row of each group, one with that id);
+    input columns of these names are replaced.
+    """
+    results = ("n_shingles", "component_id", "first")
+    names = [c for c in (carry if carry is not None else docs.columns) if c not in results]
+    rows, found = _grouped(docs, id_col, text_col, names)
+    return rows.join(found, "nth").select("row.*", *results)
 
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One document of each linked group, with the columns of ``docs``."""
     packed = docs.select(whole_row(docs).alias("doc"), F.col(id_col).alias("id"),
                          F.col(text_col).alias("text"))
-    return link_documents(packed, "id", "text", ["doc"]).where("first").select("doc.*")
+    rows, found = _grouped(packed, "id", "text", ["doc"])
+    dropped = save(found.where("not first").select("nth"), "near-copies")
+    return rows.join(dropped, "nth", "left_anti").select("row.doc.*")
 
 
 def run_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tunekiln.session import work_dir
 from tunekiln.sources.tables import table_path
 
+SAVED: list[str] = []
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -25,10 +26,22 @@ def save(df: DataFrame, name: str) -> DataFrame:
     non-deterministic expressions are fixed from here on.
     """
     path = work_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
+    SAVED.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_saved(spark: SparkSession, since: int, until: int) -> None:
+    """Delete work tables that ``save`` made in this process, by their place
+    in ``SAVED``. Results that still read them must have been written."""
+    jvm = spark.sparkContext._jvm
+    for k in range(since, until):
+        if SAVED[k]:
+            path = jvm.org.apache.hadoop.fs.Path(SAVED[k])
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            SAVED[k] = ""
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns as one struct, so that helper columns of an operator
     never clash with the caller's."""
