@@ -2,9 +2,9 @@
 
 One-permutation MinHash: every run of five words is hashed once; the hash's
 top bits pick one of ``BINS`` bins, and each bin keeps its smallest hash. An
-empty bin copies the occupied bin that comes first in a random order of bins
-that is its own (optimal densification), so two texts with the same occupied
-bins copy alike. The lowest byte of every bin is stored. Two unequal bins agree
+empty bin draws other bins in a random order that is its own until it finds an
+occupied one, which it copies (optimal densification), so two texts with the
+same occupied bins copy alike. The lowest byte of every bin is stored. Two unequal bins agree
 on that byte once in 256 cases, which the likeness corrects for.
 
 All steps are DataFrame expressions over one row, so nothing is shuffled.
@@ -24,6 +24,7 @@ BINS = 128
 WORDS = 5
 SHIFT = 62 - (BINS.bit_length() - 1)
 NEIGHBOUR_BLOCK = 200
+DRAWS = 16
 
 
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -36,14 +37,14 @@ def _bin(value: Column) -> Column:
 
 
 def minhash_bins(text: Column) -> Column:
-    """The lowest byte of each of the ``BINS`` bins, as an array of long.
+    """The lowest byte of each of the ``BINS`` bins, as an array of short.
 
     Words are split at ASCII white space; a text of fewer than five words is
     one run. A text without words gives an empty array."""
     def runs(words: Column) -> Column:
-        last = F.greatest(F.size(words) - WORDS, F.lit(0))
-        return F.transform(F.sequence(F.lit(0), last), lambda i: F.shiftrightunsigned(
-            F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)]), 2))
+        hashes = F.transform(words, lambda w, i: F.shiftrightunsigned(
+            F.xxhash64(w, *[F.get(words, i + k) for k in range(1, WORDS)]), 2))
+        return F.slice(hashes, 1, F.greatest(F.size(words) - WORDS + 1, F.lit(1)))
 
     # One more value per bin, its largest: it is the smallest only in an empty bin.
     tops = F.transform(F.sequence(F.lit(0), F.lit(BINS - 1)),
@@ -52,20 +53,28 @@ def minhash_bins(text: Column) -> Column:
     def smallest(hashes: Column) -> Column:
         return F.filter(hashes, lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(hashes, i - 1))))
 
-    def is_top(h: Column) -> Column:
-        return F.shiftright(h + 1, SHIFT) != _bin(h)
+    def occupied(bins: Column) -> Column:
+        return F.transform(bins, lambda h: F.when(F.shiftright(h + 1, SHIFT) == _bin(h), h))
 
-    def fill(bins: Column) -> Column:
-        def copy(occupied: Column) -> Column:
-            return F.transform(bins, lambda h: F.when(~is_top(h), h).otherwise(F.array_min(F.transform(
-                occupied, lambda o: F.struct(F.xxhash64(_bin(h), _bin(o)).alias("turn"),
-                                             o.alias("hash"))))["hash"]))
-        return _with(F.filter(bins, lambda h: ~is_top(h)), copy)
+    words = F.array_remove(F.split(text, "[\\x20\\x09-\\x0D]+"), "")
+    return _with(words, lambda w: F.when(F.size(w) == 0, F.array()).otherwise(
+        F.transform(_with(occupied(_with(F.sort_array(F.concat(runs(w), tops)), smallest)), _filled),
+                    lambda h: h.bitwiseAND(F.lit(255)))).cast("array<smallint>"))
 
-    words = F.filter(F.split(text, "[\\x20\\x09-\\x0D]+"), lambda w: w != "")
-    return _with(words, lambda w: F.when(F.size(w) == 0, F.array().cast("array<bigint>")).otherwise(
-        F.transform(_with(_with(F.sort_array(F.concat(runs(w), tops)), smallest), fill),
-                    lambda h: h.bitwiseAND(F.lit(255)))))
+
+def _filled(bins: Column) -> Column:
+    """Null bins replaced by the occupied bin they draw. Where few bins are
+    occupied, ``DRAWS`` draws can all miss; the occupied bins then take turns
+    in an order of the empty bin's own."""
+    def draw(b: Column, k: int) -> Column:
+        return F.get(bins, F.pmod(F.xxhash64(b, F.lit(k)), F.lit(BINS)).cast("int"))
+
+    def first(found: Column, b: Column) -> Column:
+        return F.array_min(F.transform(found, lambda h: F.struct(
+            F.xxhash64(b, _bin(h)).alias("turn"), h.alias("hash"))))["hash"]
+
+    return _with(F.array_compact(bins), lambda found: F.transform(bins, lambda h, b: F.coalesce(
+        h, *[draw(b, k) for k in range(DRAWS)], first(found, b))))
 
 
 def packed(bins: Column) -> Column:
@@ -90,7 +99,7 @@ def fingerprint_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows of ``doc_id`` and ``text``, with the named columns of the next
+    """Rows with ``doc_id`` and ``text``, with the named columns of the next
     document by ascending id as ``next_<column>``; the last one's next is the
     first. Rows with equal ids follow each other by the hash of their text.
 
@@ -120,13 +129,13 @@ def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's fingerprint, and its likeness to the next document
     and to itself with its second half replaced by the start of the next."""
     docs = read(spark, tables_dir, "documents").select("doc_id", text_or_empty("text").alias("text"))
-    rows = with_next_document(docs, ["text"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    docs = docs.withColumn("bins", minhash_bins(F.col("text")))
+    rows = with_next_document(docs, ["text", "bins"]).withColumn("n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
                       F.substring("next_text", F.lit(1), half))
     rows = rows.select("doc_id", "n_chars", F.sha2(edited, 256).alias("edited_sha256"),
-                       minhash_bins(F.col("text")).alias("bins"), minhash_bins(edited).alias("edited_bins"),
-                       minhash_bins(F.col("next_text")).alias("next_bins"))
+                       "bins", minhash_bins(edited).alias("edited_bins"), "next_bins")
     return rows.select("doc_id", "n_chars", "edited_sha256", packed(F.col("bins")).alias("fingerprint"),
                        packed(F.col("edited_bins")).alias("edited_fingerprint"),
                        likeness(F.col("bins"), F.col("edited_bins")).alias("near_edited"),
