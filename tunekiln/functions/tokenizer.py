@@ -54,15 +54,17 @@ class FileTokenizer:
     """A ``tokenizers`` vocabulary file, loaded once per Python worker.
 
     ``special_tokens`` are registered before encoding so that template markers
-    always encode to one id each, whatever text surrounds them.
+    always encode to one id each, whatever text surrounds them. Vocabularies
+    without a pad token are padded with the end-of-sequence id.
     """
 
     def __init__(self, path: str, special_tokens: Sequence[str] = (),
-                 bos_id: int | None = None, pad_id: int | None = None):
+                 bos_id: int | None = None, pad_id: int | None = None,
+                 eos_id: int | None = None):
         self.path = path
         self.special_tokens = tuple(special_tokens)
         self.bos_id = bos_id
-        self.pad_id = pad_id
+        self.pad_id = eos_id if pad_id is None else pad_id
 
     def _load(self):
         key = (self.path, self.special_tokens)

@@ -53,6 +53,9 @@ def response_marker_ids(tokenizer=None, template: ChatTemplate = LLAMA3) -> list
     return tokenizer.token_ids(list(template.response_marker))
 
 
+NO_PAD = -1  # not a token id, so every token keeps its label
+
+
 def completion_labels(tokens: DataFrame, marker_ids: list[int] | None = None,
                       pad_id: int | None = None, ids_col: str = "ids") -> DataFrame:
     """Add ``labels`` (only tokens after the last response marker are
@@ -97,4 +100,4 @@ def supervised_tokens(chats: DataFrame, tokenizer=None, template: ChatTemplate =
     rendered = render_chat(chats, template, id_col=id_col, keep=keep)
     tokens = tokenize_chats(rendered, tokenizer, id_col=id_col, keep=keep)
     return completion_labels(tokens, response_marker_ids(tokenizer, template),
-                             tokenizer.pad_id if tokenizer.pad_id is not None else 0)
+                             NO_PAD if tokenizer.pad_id is None else tokenizer.pad_id)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tunekiln.operators import evaluation as ev
 from tunekiln.operators import judging
-from tunekiln.session import checkpoint_root, fingerprint, work_dir
+from tunekiln.session import checkpoint_root, fingerprint, table_version, work_dir
 from tunekiln.sinks.files import export_predictions, read_predictions_export
 from tunekiln.sources.eval_outputs import latest_predictions
 from tunekiln.sources.tables import load, table_path
@@ -19,7 +19,14 @@ def current_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_latest_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_predictions(spark, tables_dir)
+    """Current predictions written as a table, with the keys whose latest
+    outputs conflict beside it, and read back."""
+    latest = latest_predictions(load(spark, tables_dir, "eval_predictions"), materialize=True)
+    out = work_dir(spark, "latest_predictions",
+                   table_version(spark, table_path(tables_dir, "eval_predictions")))
+    latest.rows.write.mode("overwrite").parquet(f"{out}/predictions")
+    latest.conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
+    return spark.read.parquet(f"{out}/predictions")
 
 
 def run_math_exact_match(spark: SparkSession, tables_dir: str) -> DataFrame:

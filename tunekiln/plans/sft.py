@@ -66,8 +66,17 @@ def run_tokenize_chats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_filter_max_tokens(spark: SparkSession, tables_dir: str,
                           max_length: int = SFT_MAX_LENGTH) -> DataFrame:
+    """Token counts of the chats within the limit. The counts of all chats are
+    written once, with the numbers of kept and removed chats beside them."""
     tokens = sft.tokenize_chats(sft.render_chat(clean_chat_rows(spark, tables_dir).rows))
-    return sft.filter_max_tokens(tokens, max_length).select("chat_id", "n_tokens")
+    out = work_dir(spark, "token_counts", fingerprint(
+        table_version(spark, table_path(tables_dir, "sft_chats")), max_length))
+    tokens.select("chat_id", "n_tokens").write.mode("overwrite").parquet(f"{out}/chats")
+    counts = spark.read.parquet(f"{out}/chats")
+    fits = F.col("n_tokens") <= max_length
+    counts.agg(F.count_if(fits).alias("kept"), F.count_if(~fits).alias("removed")) \
+        .write.mode("overwrite").parquet(f"{out}/report")
+    return sft.filter_max_tokens(counts, max_length)
 
 
 def labelled_chats(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -176,6 +185,8 @@ def build_sft_shards(clean: DataFrame, prefix: int | None = SFT_PREFIX, test_siz
     shard writer then share one range partitioning on the batch key.
     """
     tokenizer = tokenizer or HashTokenizer()
+    if tokenizer.pad_id is None:
+        raise ValueError("the tokenizer needs a pad id or an end-of-sequence id to pad batches")
     kept = ranking.take_prefix(clean, prefix, "chat_id")
     split = ranking.train_val_split(kept, "chat_id", test_size, seed)
     # Tokenized rows are read by the shuffle rank and by every shard write:

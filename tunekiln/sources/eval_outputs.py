@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from tunekiln.operators.dedup import latest_by_key
 from tunekiln.schemas import EVAL_PREDICTIONS
+from tunekiln.session import checkpoint_root
 
 PREDICTION_KEY = ("model", "task", "item_id", "sample")
 FOLDER_SEPARATOR = "-eval-"
@@ -25,13 +26,19 @@ class Latest(NamedTuple):
     conflicts: DataFrame
 
 
-def latest_predictions(predictions: DataFrame) -> Latest:
+def latest_predictions(predictions: DataFrame, materialize: bool = False) -> Latest:
     """One row per (model, task, item_id, sample): the latest ``created_at``
     wins; exact repeats count once; a key whose latest time is shared by
     different outputs is dropped and reported. Output text is unchanged and
-    task names are kept whole, '::' suffix included."""
+    task names are kept whole, '::' suffix included.
+
+    With ``materialize`` the current rows are checkpointed once, for jobs that
+    read both results."""
     cur = latest_by_key(predictions.select(*EVAL_PREDICTIONS.fieldNames()),
                         list(PREDICTION_KEY), "created_at", ["output"])
+    if materialize:
+        checkpoint_root(predictions.sparkSession)
+        cur = cur.checkpoint(eager=True)
     rows = cur.where(~F.col("conflict")).select(*EVAL_PREDICTIONS.fieldNames())
     conflicts = cur.where(F.col("conflict")).select(*PREDICTION_KEY, "created_at")
     return Latest(rows, conflicts)
