@@ -3,7 +3,7 @@
 Raw tables carry exact repeated rows and re-logged keys. ``latest_by_key``
 keeps, per key, the row with the latest timestamp, and flags keys whose latest
 timestamp is shared by different rows. It is one aggregation per key whose
-buffers are two rows (a min and a max), so map-side partial aggregation
+buffers are one row and two digests, so map-side partial aggregation
 collapses repeats before the one shuffle and a key that holds a large share of
 all rows never lands whole in one task.
 """
@@ -24,6 +24,14 @@ def _orderable(field: T.StructField) -> Column:
     return F.col(field.name)
 
 
+def row_digest(row: Column) -> Column:
+    """A short text that differs for different rows. Nulls count, wherever
+    they stand, which plain hash functions skip."""
+    text = F.to_json(row, {"ignoreNullFields": "false",
+                           "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return F.concat(F.hex(F.xxhash64(text)), F.lit("-"), F.hex(F.xxhash64(F.lit(1), text)))
+
+
 def revision_summary(df: DataFrame, keys: Sequence[str], ts: str,
                      payload: Sequence[str] | None = None) -> DataFrame:
     """Per key: the latest ``ts`` and the smallest and largest payload rows
@@ -70,28 +78,30 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], ts: str,
     ``ts`` and ``conflict`` (different rows share the latest ``ts``).
     Conflicting keys keep one of their rows so callers can report them.
 
-    One aggregation per key, with two buffers: the largest (ts, row) and the
-    smallest (-ts, row). Both hold the latest ``ts``, with the largest and
-    the smallest row at that time; they differ exactly when rows conflict.
-    Both are partial aggregates, so repeats of a hot key are combined before
-    the single shuffle.
+    One aggregation per key. Only one buffer holds a whole row: the smallest
+    (-ts, row). Two more hold the smallest and the largest digest at the latest
+    ``ts``; they differ exactly when rows conflict. All are partial
+    aggregates, so repeats of a hot key are combined before the single shuffle.
     """
     payload = list(payload) if payload is not None else [
         c for c in df.columns if c not in set(keys) | {ts}]
     fields = {f.name: f for f in df.schema.fields}
     maps = [c for c in payload if isinstance(fields[c].dataType, T.MapType)]
-    rec = F.struct(*[_orderable(fields[c]) for c in payload])
+    rows = df.select(
+        *keys, ts, F.struct(*[_orderable(fields[c]) for c in payload]).alias("_row"))
+    rows = rows.withColumn("_digest", row_digest(F.col("_row")))
     stamp = F.col(ts)
     present = stamp.isNotNull()
-    per_key = df.groupBy(*keys).agg(
-        F.max(F.when(present, F.struct(stamp.alias("t"), rec.alias("r")))).alias("_hi"),
-        F.min(F.when(present, F.struct((-F.unix_micros(stamp)).alias("t"), rec.alias("r"))))
-        .alias("_lo"))
+    before = (-F.unix_micros(stamp)).alias("t")
+    per_key = rows.groupBy(*keys).agg(
+        F.min(F.when(present, F.struct(before, F.col("_row").alias("r")))).alias("_cur"),
+        F.min(F.when(present, F.struct(before, F.col("_digest").alias("d")))).alias("_lo"),
+        F.max(F.when(present, F.struct(stamp.alias("t"), F.col("_digest").alias("d")))).alias("_hi"))
     out = per_key.select(
         *keys,
-        *[F.col(f"_lo.r.{c}").alias(c) for c in payload],
+        *[F.col(f"_cur.r.{c}").alias(c) for c in payload],
         F.col("_hi.t").alias(ts),
-        (~F.col("_lo.r").eqNullSafe(F.col("_hi.r"))).alias("conflict"))
+        (~F.col("_lo.d").eqNullSafe(F.col("_hi.d"))).alias("conflict"))
     for c in maps:
         out = out.withColumn(c, F.map_from_entries(F.col(c)))
     return out

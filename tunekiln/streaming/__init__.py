@@ -1,8 +1,7 @@
 """Streaming jobs: the batch jobs kept current as input files arrive.
 
-Each job reads its raw table with ``readStream`` and merges every micro-batch
-into a state table partitioned by a hash bucket of its key. Only the buckets a
-micro-batch touches are read and rewritten (dynamic partition overwrite), and
-the merge is idempotent, so a micro-batch replayed after a restart from the
-stream checkpoint neither loses nor doubles rows.
+Each job reads its raw table with ``readStream`` and writes a small summary of
+every micro-batch as a part of its own. Reading merges the parts, so a result
+always reflects all committed input, and a micro-batch replayed after a restart
+neither loses nor doubles rows.
 """

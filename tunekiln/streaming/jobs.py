@@ -5,181 +5,142 @@ returns the job's current result from what has been committed."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekiln.operators import evaluation, metrics, sft
-from tunekiln.operators.dedup import merge_summaries, revision_summary, unpack_summary
+from tunekiln.operators.dedup import (latest_by_key, merge_summaries, revision_summary,
+                                      row_digest, unpack_summary)
 from tunekiln.schemas import EVAL_PREDICTIONS, RUN_LOG_LINES, SFT_CHATS, STEP_METRICS
 from tunekiln.sources.chats import validate_current
 from tunekiln.sources.logs import EPOCH_START_PATTERN, STEP_PATTERN, training_log_steps
-from tunekiln.streaming.buckets import merge_micro_batch, read_buckets, run_stream
-
-N_BUCKETS = 64
+from tunekiln.streaming.parts import add_part, read_parts, run_stream
 
 
-def _source(spark: SparkSession, source_dir: str, schema, max_files: int | None) -> DataFrame:
+def _start(spark: SparkSession, schema, source_dir: str, out_dir: str, max_files: int | None,
+           available_now: bool, summarize: Callable[[DataFrame], DataFrame],
+           merge: Callable[[DataFrame], DataFrame]):
+    """Summarize every micro-batch into a part of the job's state."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(source_dir)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        add_part(summarize(batch), f"{out_dir}/state", batch_id, merge)
+
+    return run_stream(reader.parquet(source_dir), on_batch, f"{out_dir}/_checkpoint", available_now)
 
 
-def _merge_summaries(old: DataFrame | None, batch: DataFrame, keys, ts, payload) -> DataFrame:
-    new = revision_summary(batch, keys, ts, payload)
-    if old is None:
-        return new
-    return merge_summaries(old.select(*keys, ts, "_lo", "_hi").unionByName(new), keys, ts)
+def _state(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_parts(spark, f"{out_dir}/state")
 
 
 # Chats -> supervised records, upserted by chat_id.
 
-CHAT_PAYLOAD = ["messages", "source", "user_id", "lang"]
 RECORD_COLUMNS = ["input_ids", "target_tokens", "weights", "n_tokens"]
 
 
-def _chat_records(summary: DataFrame) -> DataFrame:
-    """Records (or nulls, for an invalid current revision) per summary row."""
-    cur = unpack_summary(summary, ["chat_id"], "ingested_at", SFT_CHATS)
-    valid = validate_current(cur).rows
-    labelled = sft.supervised_tokens(valid)
-    records = sft.sft_records(labelled).join(labelled.select("chat_id", "n_tokens"), "chat_id")
-    return summary.join(records, "chat_id", "left").withColumn(
-        "valid", F.col("input_ids").isNotNull())
+def _chat_versions(batch: DataFrame) -> DataFrame:
+    """Per chat, its latest revision in the batch as a digest and its record
+    (null when the revision is invalid). Only the batch's chats are tokenized.
+    The empty digest, below all others, marks a conflict for good."""
+    current = latest_by_key(batch.select(*SFT_CHATS.fieldNames()), ["chat_id"], "ingested_at")
+    labelled = sft.supervised_tokens(validate_current(current).rows)
+    records = sft.sft_records(labelled).join(labelled.select("chat_id", "n_tokens"), "chat_id").select(
+        "chat_id", F.struct(*RECORD_COLUMNS).alias("record"))
+    payload = [c for c in SFT_CHATS.fieldNames() if c not in ("chat_id", "ingested_at")]
+    rows = current.withColumn("version", row_digest(F.struct(*payload))).join(records, "chat_id", "left")
+    version = F.struct("version", "record")
+    clash = F.struct(F.lit("").alias("version"), F.col("record"))
+    return rows.select("chat_id", "ingested_at", F.when(F.col("conflict"), clash).otherwise(version)
+                       .alias("_lo"), version.alias("_hi"))
 
 
-def _merge_chats(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    summary = _merge_summaries(old, batch, ["chat_id"], "ingested_at", CHAT_PAYLOAD)
-    if old is None:
-        return _chat_records(summary)
-    # Chats whose current revision did not change keep their records; only
-    # changed chats are tokenized again.
-    same = ((F.col("s.ingested_at") == F.col("o.ingested_at"))
-            & F.col("s._lo").eqNullSafe(F.col("o._lo")) & F.col("s._hi").eqNullSafe(F.col("o._hi")))
-    joined = summary.alias("s").join(old.alias("o"), F.col("s.chat_id") == F.col("o.chat_id"), "left")
-    kept = joined.where(same).select("o.*")
-    changed = joined.where(~F.coalesce(same, F.lit(False))).select("s.*")
-    return kept.unionByName(_chat_records(changed))
+def _merge_chats(parts: DataFrame) -> DataFrame:
+    return merge_summaries(parts, ["chat_id"], "ingested_at")
 
 
 def start_chat_records(spark: SparkSession, source_dir: str, out_dir: str,
-                       max_files_per_trigger: int | None = None, n_buckets: int = N_BUCKETS,
-                       available_now: bool = True):
-    state = f"{out_dir}/chats"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(batch.select(*SFT_CHATS.fieldNames()), state, ["chat_id"], n_buckets,
-                          _merge_chats)
-
-    stream = _source(spark, source_dir, SFT_CHATS, max_files_per_trigger)
-    return run_stream(stream, on_batch, f"{out_dir}/_checkpoint", available_now)
+                       max_files_per_trigger: int | None = None, available_now: bool = True):
+    return _start(spark, SFT_CHATS, source_dir, out_dir, max_files_per_trigger, available_now,
+                  _chat_versions, _merge_chats)
 
 
 def read_chat_records(spark: SparkSession, out_dir: str) -> DataFrame:
-    state = read_buckets(spark, f"{out_dir}/chats")
-    return state.where("valid").select("chat_id", *RECORD_COLUMNS)
+    chats = _merge_chats(_state(spark, out_dir))
+    return chats.where("_lo.version = _hi.version and _lo.record is not null").select(
+        "chat_id", "_lo.record.*")
 
 
 # Step metrics -> per-epoch loss totals of supervised runs.
 
 STEP_KEYS = ["run_id", "epoch", "step"]
-STEP_PAYLOAD = ["n_rows", "n_tokens", "metrics"]
-
 
-def _merge_steps(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return _merge_summaries(old, batch.where(F.col("run_id").startswith("sft-")),
-                            STEP_KEYS, "logged_at", STEP_PAYLOAD)
 
-
-def _epoch_report(state: DataFrame) -> DataFrame:
-    cur = unpack_summary(state, STEP_KEYS, "logged_at", STEP_METRICS)
-    return metrics.epoch_loss_summary(metrics.loss_from_current(cur))
+def _merge_steps(parts: DataFrame) -> DataFrame:
+    return merge_summaries(parts, STEP_KEYS, "logged_at")
 
 
 def start_step_loss(spark: SparkSession, source_dir: str, out_dir: str,
-                    max_files_per_trigger: int | None = None, n_buckets: int = N_BUCKETS,
-                    available_now: bool = True):
-    state, report = f"{out_dir}/steps", f"{out_dir}/report"
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
+    def summarize(batch: DataFrame) -> DataFrame:
+        return revision_summary(batch.where(F.col("run_id").startswith("sft-")), STEP_KEYS,
+                                "logged_at", ["n_rows", "n_tokens", "metrics"])
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(batch.select(*STEP_METRICS.fieldNames()), state, ["run_id", "epoch"],
-                          n_buckets, _merge_steps, {report: _epoch_report})
-
-    stream = _source(spark, source_dir, STEP_METRICS, max_files_per_trigger)
-    return run_stream(stream, on_batch, f"{out_dir}/_checkpoint", available_now)
+    return _start(spark, STEP_METRICS, source_dir, out_dir, max_files_per_trigger, available_now,
+                  summarize, _merge_steps)
 
 
 def read_step_loss(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_buckets(spark, f"{out_dir}/report").drop("bucket")
+    current = unpack_summary(_merge_steps(_state(spark, out_dir)), STEP_KEYS, "logged_at", STEP_METRICS)
+    return metrics.epoch_loss_summary(metrics.loss_from_current(current))
 
 
 # Math predictions -> per-model accuracy.
 
-PRED_KEYS = ["model", "task", "item_id", "sample"]
-
+PREDICTION_KEYS = ["model", "task", "item_id", "sample"]
 
-def _merge_predictions(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    return _merge_summaries(old, batch.where(F.col("task") == "gsm8k"), PRED_KEYS, "created_at",
-                            ["output"])
 
+def _merge_predictions(parts: DataFrame) -> DataFrame:
+    return merge_summaries(parts, PREDICTION_KEYS, "created_at")
 
-def start_math_grades(spark: SparkSession, source_dir: str, items: DataFrame, out_dir: str,
-                      max_files_per_trigger: int | None = None, n_buckets: int = N_BUCKETS,
-                      available_now: bool = True):
-    """Per bucket and model, the count and correct count of current graded
-    outputs; the per-model result sums the buckets."""
-    state, partials = f"{out_dir}/predictions", f"{out_dir}/partials"
 
-    def grade(state_rows: DataFrame) -> DataFrame:
-        cur = unpack_summary(state_rows, PRED_KEYS, "created_at", EVAL_PREDICTIONS)
-        graded = evaluation.math_exact_match(cur.where(~F.col("conflict")), items)
-        return graded.withColumn("task", F.lit("gsm8k")).groupBy(*PRED_KEYS).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if("correct").alias("n_correct"))
+def start_math_grades(spark: SparkSession, source_dir: str, out_dir: str,
+                      max_files_per_trigger: int | None = None, available_now: bool = True):
+    def summarize(batch: DataFrame) -> DataFrame:
+        return revision_summary(batch.where(F.col("task") == "gsm8k"), PREDICTION_KEYS,
+                                "created_at", ["output"])
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(batch.select(*EVAL_PREDICTIONS.fieldNames()), state, PRED_KEYS,
-                          n_buckets, _merge_predictions, {partials: grade})
+    return _start(spark, EVAL_PREDICTIONS, source_dir, out_dir, max_files_per_trigger, available_now,
+                  summarize, _merge_predictions)
 
-    stream = _source(spark, source_dir, EVAL_PREDICTIONS, max_files_per_trigger)
-    return run_stream(stream, on_batch, f"{out_dir}/_checkpoint", available_now)
 
-
-def read_math_grades(spark: SparkSession, out_dir: str) -> DataFrame:
-    parts = read_buckets(spark, f"{out_dir}/partials")
-    return parts.groupBy("model").agg(F.sum("n").alias("n_graded"),
-                                      F.sum("n_correct").alias("_c")).select(
-        "model", "n_graded", (F.col("_c") / F.col("n_graded")).alias("accuracy"))
+def read_math_grades(spark: SparkSession, out_dir: str, items: DataFrame) -> DataFrame:
+    """Per model, the graded outputs and the share that is correct. Outputs
+    are graded here, so one that later conflicts is no longer counted."""
+    current = unpack_summary(_merge_predictions(_state(spark, out_dir)), PREDICTION_KEYS,
+                             "created_at", EVAL_PREDICTIONS)
+    graded = evaluation.math_exact_match(current.where(~F.col("conflict")), items)
+    return graded.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_graded"),
+        (F.count_if("correct") / F.count(F.lit(1))).alias("accuracy"))
 
 
 # Console lines -> per-step rows.
 
-def _merge_lines(old: DataFrame | None, batch: DataFrame) -> DataFrame:
-    wanted = batch.where(F.col("line").rlike(STEP_PATTERN) | F.col("line").rlike(EPOCH_START_PATTERN))
-    rows = wanted.select("run_id", "line_no", "line")
-    if old is not None:
-        rows = old.select("run_id", "line_no", "line").unionByName(rows)
-    return rows.distinct()
-
-
-def _steps_of(lines: DataFrame) -> DataFrame:
-    return training_log_steps(lines)
-
-
 def start_log_steps(spark: SparkSession, source_dir: str, out_dir: str,
-                    max_files_per_trigger: int | None = None, n_buckets: int = N_BUCKETS,
-                    available_now: bool = True):
-    """Lines are kept per run (epoch-start and step lines only); each
-    micro-batch re-parses the runs it touched, so a late epoch line still
-    re-assigns the steps after it."""
-    state, steps = f"{out_dir}/lines", f"{out_dir}/steps"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        merge_micro_batch(batch.select(*RUN_LOG_LINES.fieldNames()), state, ["run_id"],
-                          n_buckets, _merge_lines, {steps: _steps_of})
+                    max_files_per_trigger: int | None = None, available_now: bool = True):
+    """Only epoch-start and step lines are kept. They are parsed on reading,
+    so a late epoch line still re-assigns the steps after it."""
+    def summarize(batch: DataFrame) -> DataFrame:
+        wanted = F.col("line").rlike(STEP_PATTERN) | F.col("line").rlike(EPOCH_START_PATTERN)
+        return batch.where(wanted).select("run_id", "line_no", "line").distinct()
 
-    stream = _source(spark, source_dir, RUN_LOG_LINES, max_files_per_trigger)
-    return run_stream(stream, on_batch, f"{out_dir}/_checkpoint", available_now)
+    return _start(spark, RUN_LOG_LINES, source_dir, out_dir, max_files_per_trigger, available_now,
+                  summarize, DataFrame.distinct)
 
 
 def read_log_steps(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_buckets(spark, f"{out_dir}/steps").drop("bucket")
+    return training_log_steps(_state(spark, out_dir))
