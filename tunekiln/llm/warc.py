@@ -10,13 +10,15 @@ are grouped, ordered by segment number and checked against the total length
 that the last one states; the HTTP body is then decoded.
 
 Archives are written with Spark's text writer (every record ends with a line
-break, which the format asks for) and read as binary files, so they can lie in
-any store that Spark reaches. ``RECORDS_PER_FILE`` bounds an archive's size.
+break, which the format asks for), compressed with gzip, and read as binary
+files, so they can lie in any store that Spark reaches. Plain archives can be
+read as well. ``RECORDS_PER_FILE`` bounds an archive's size.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 from collections.abc import Iterator
@@ -137,11 +139,15 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0,
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.string())], ["value"])
 
     (linked.select("record_id", "uri", "text", "refers_to").mapInArrow(build, "value string")
-     .write.option("lineSep", "\r\n").option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
+     .write.option("lineSep", "\r\n").option("compression", "gzip")
+     .option("maxRecordsPerFile", RECORDS_PER_FILE).text(path))
 
 
 def parse_archive(data: bytes) -> Iterator[dict[str, object]]:
-    """All records of an uncompressed archive, payloads still framed."""
+    """All records of an archive, plain or gzip, payloads still framed."""
+    if data.startswith(b"\x1f\x8b"):
+        data = gzip.decompress(data)
+
     def bare(value: str | None) -> str | None:
         return value.strip("<>") if value else None
 
