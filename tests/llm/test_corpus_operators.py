@@ -185,6 +185,22 @@ def test_toxicity_learns_a_word_and_skips_clean_documents(spark):
     assert toxicity.drop_toxic(docs, weights).count() == 1201
 
 
+def test_documents_without_known_patterns_are_not_toxic(spark):
+    """Made-up labels, half of them toxic, and none at all."""
+    rows = [(i, f"plain words {'vile' if i % 2 else 'nice'} end", i % 2) for i in range(600)]
+    unknown = [(1000, ""), (1001, None), (1002, "ganz andere Sprache"), (None, " ")]
+    docs = spark.createDataFrame([*[r[:2] for r in rows], *unknown], "doc_id long, text string")
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    weights = toxicity.fit_weights(toxicity.labelled_sample(docs, labels))
+    left = toxicity.drop_toxic(docs, weights)
+    assert sorted(r.text or "" for r in left.collect()) == sorted(
+        [r[1] for r in rows if not r[2]] + [t or "" for _, t in unknown])
+    for useless in (labels.limit(0), labels.withColumn("toxic", F.lit(None).cast("int")),
+                    labels.withColumn("doc_id", F.col("doc_id") + 5000)):
+        weights = toxicity.fit_weights(toxicity.labelled_sample(docs, useless))
+        assert toxicity.drop_toxic(docs, weights).count() == docs.count()
+
+
 def test_quality_tells_symbols_from_prose(spark):
     rows = [(i, "!!! ### $$$ " * 9 if i % 4 == 0 else f"some plain sentence about topic {i} " * 3, "s", "en")
             for i in range(400)]

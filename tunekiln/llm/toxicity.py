@@ -112,12 +112,9 @@ def fit_weights(labelled: DataFrame, epochs: int = 3, max_rows: int = MAX_LABELL
     return {r["slot"]: r["weight"] for r in fitted.collect()}
 
 
-def score_texts(docs: DataFrame, weights: dict[int, float], text_col: str = "text",
-                threshold: float = THRESHOLD) -> DataFrame:
-    """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to
-    every row; input columns of these names are replaced. Null and empty
-    texts get the score of a text without features."""
-    docs = docs.drop(*RESULTS)
+def _scored(docs: DataFrame, weights: dict[int, float], text_col: str) -> DataFrame:
+    """``row`` (all columns), ``score``, and ``raised``: whether the score is
+    above that of a text without features."""
     dense = np.zeros(DIMENSIONS + 1, np.float32)
     dense[list(weights)] = list(weights.values())
     shared = docs.sparkSession.sparkContext.broadcast(
@@ -130,18 +127,33 @@ def score_texts(docs: DataFrame, weights: dict[int, float], text_col: str = "tex
             row, slot = features(batch["text"], table != 0)
             total = table[DIMENSIONS] + np.bincount(row, table[slot], batch.num_rows)
             p = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(p)], ["row", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["row"], pa.array(p), pa.array(total > table[DIMENSIONS])], ["row", "score", "raised"])
 
     rows = docs.select(whole_row(docs).alias("row"), F.col(text_col).cast("string").alias("text"))
-    scored = rows.mapInArrow(score, T.StructType([rows.schema["row"],
-                                                  T.StructField("score", T.DoubleType())]))
-    return scored.select("row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
+    return rows.mapInArrow(score, T.StructType([
+        rows.schema["row"], T.StructField("score", T.DoubleType()), T.StructField("raised", T.BooleanType())]))
+
+
+def score_texts(docs: DataFrame, weights: dict[int, float], text_col: str = "text",
+                threshold: float = THRESHOLD) -> DataFrame:
+    """Add ``score`` (0 to 1) and ``predicted`` (1 from ``threshold`` on) to
+    every row; input columns of these names are replaced. Null and empty
+    texts get the score of a text without features."""
+    return _scored(docs.drop(*RESULTS), weights, text_col).select(
+        "row.*", "score", (F.col("score") >= threshold).cast("int").alias("predicted"))
 
 
 def drop_toxic(docs: DataFrame, weights: dict[int, float], text_col: str = "text") -> DataFrame:
-    """The documents that are not predicted to be toxic, columns unchanged."""
-    packed = docs.select(whole_row(docs).alias("doc"), F.col(text_col).alias("text"))
-    return score_texts(packed, weights).where("predicted = 0").select("doc.*")
+    """The documents without those whose text makes them toxic, columns
+    unchanged.
+
+    Where many labels are toxic, even a text without any known pattern scores
+    above the threshold. That says nothing about the text, so a document goes
+    only if its own patterns raise the score. Without usable labels there are
+    no patterns, and all documents stay."""
+    return _scored(docs, weights, text_col).where(
+        ~((F.col("score") >= THRESHOLD) & F.col("raised"))).select("row.*")
 
 
 def held_out(doc_id: Column) -> Column:
