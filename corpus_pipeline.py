@@ -58,7 +58,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 @stage
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents so that sources reach their target weights."""
-    return mixing.mix_sources(docs, epochs=1.0).select(*docs.columns)
+    return mixing.mix_sources(docs).select(*docs.columns)
 
 
 @stage

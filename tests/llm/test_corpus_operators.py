@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tunekiln.llm import (exact_dedup, fingerprints, jaccard_join, mixing, packing, quality,
                           substring_dedup, token_files, toxicity, warc)
 from tunekiln.llm.graph import components
@@ -165,6 +166,13 @@ def test_mixing_reaches_the_weights(spark):
     assert sorted(mix.collect()) == sorted(mixing.mix_sources(docs, {"a": 3.0, "b": 1.0}, epochs=1.0).collect())
 
 
+def test_pipeline_mixes_as_many_epochs_as_the_operator(spark):
+    docs = spark.range(5000).select(F.col("id").alias("doc_id"), F.lit("abc").alias("text"),
+                                    F.lit("a").alias("source"))
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "")
+    assert mixed.count() == pytest.approx(5000 * mixing.EPOCHS, rel=0.05)
+
+
 def test_fingerprints_estimate_similarity(spark):
     words = [f"w{i}" for i in range(400)]
     pairs = spark.createDataFrame([(" ".join(words), " ".join(words[:300] + ["x"] * 100)),
