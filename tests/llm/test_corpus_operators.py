@@ -9,6 +9,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -123,6 +124,12 @@ def test_similar_documents(docs, rows, nothing):
     assert jaccard_join.link_documents(nothing).count() == 0
 
 
+def test_group_counts_of_very_long_documents_are_whole():
+    grams = np.arange(100_000, dtype=np.uint64) * np.uint64(jaccard_join.GROUPS)
+    point = jaccard_join._points(pa.array([jaccard_join.group_counts(grams)]))
+    assert point[0, 0] == 100_000 and point.sum() == 100_000
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, 100 + i) for i in range(1, 30)]
     got = components(spark.createDataFrame(links, "a long, b long")).collect()

@@ -66,8 +66,14 @@ def _unpack(raw: bytes) -> np.ndarray:
     return out.view("<i8").ravel()
 
 
+def group_counts(grams: np.ndarray) -> bytes:
+    """The point of a set: how many of its grams fall into each group."""
+    return np.bincount((grams % np.uint64(GROUPS)).astype(np.int64),
+                       minlength=GROUPS).astype(np.uint32).tobytes()
+
+
 def _points(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(-1, GROUPS)
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, GROUPS)
 
 
 def gram_sets(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str] | None) -> DataFrame:
@@ -80,9 +86,7 @@ def gram_sets(docs: DataFrame, id_col: str, text_col: str, carry: Sequence[str]
             sets = [gram_set(codes[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
             nodes = [int(mix(mix(s).sum(keepdims=True) + np.uint64(len(s)))[0].view(np.int64))
                      if len(s) else None for s in sets]
-            points = [np.minimum(np.bincount((s % np.uint64(GROUPS)).astype(np.int64),
-                                             minlength=GROUPS), 65535).astype(np.uint16).tobytes()
-                      for s in sets]
+            points = [group_counts(s) for s in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], batch["id"], pa.array(nodes, pa.int64()),
                  pa.array([len(s) for s in sets], pa.int64()), pa.array(points, pa.binary()),
