@@ -153,6 +153,18 @@ def test_repeated_passages(docs, rows, nothing):
     assert substring_dedup.drop_repeated_passages(nothing).count() == 0
 
 
+def test_a_copied_passage_is_one_factor(spark):
+    """Made-up words; the second text copies the first, the third its middle."""
+    words = [f"w{i}" for i in range(400)]
+    other = [f"x{i}" for i in range(100)]
+    texts = [words, words, other + words[100:300] + other[::-1]]
+    rows = spark.createDataFrame([(i, i, " ".join(t)) for i, t in enumerate(texts)],
+                                 "id long, text_code long, text string")
+    spans = {r.id: sorted(map(tuple, r.spans)) for r in substring_dedup.repeated_spans(rows).collect()}
+    assert spans[1] == [(0, 400)]
+    assert len(spans[2]) <= 3 and spans[2][0][0] == 100 and spans[2][-1][1] == 300
+
+
 def test_token_files_round_trip(spark, docs, rows, scratch_dir):
     path = os.path.join(scratch_dir, "token-files")
     token_files.write_token_files(docs, path, tokenizer_file())

@@ -3,10 +3,12 @@
 A relative Lempel-Ziv parse writes a text as a chain of factors, each copied
 from a reference. Here the reference is all documents with smaller ids, indexed
 in blocks. Block borders depend only on the words around them, so a shared
-passage is cut into the same blocks wherever it occurs. Every document is parsed
-against the block index: consecutive blocks that an earlier document has form
-one factor. At a factor's borders, where only part of a block may be shared, the
-single windows of ``WINDOW`` words are looked up, so the result is exact.
+passage is cut into the same blocks wherever it occurs. The index keeps the
+first place of each distinct block. The parse is greedy: a factor starts at the
+first block that an earlier document has, and grows as long as the next block
+follows in that document too. Between factors, where only part of a block may be
+shared, the single windows of ``WINDOW`` words are looked up, so the result is
+exact, also for passages too short to hold a whole block.
 
 Only blocks whose anchor occurs in several documents leave the first scan, and
 their windows are compared once per distinct block, however many copies it has.
@@ -19,6 +21,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +110,44 @@ def shared_blocks(rows: DataFrame, anchors: Broadcast) -> DataFrame:
                                  "content long, windows array<long>")
 
 
+def greedy_factors(text: np.ndarray, start: np.ndarray, n: np.ndarray,
+                   along: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join copied pieces into factors, each as long as possible.
+
+    A piece is ``n`` windows from ``start`` on. ``along`` names the document it
+    is copied from and the distance between both places, so neighbours with the
+    same value are copied in one go. As the index has one place per block, no
+    other choice gives a longer factor. Pieces of repeated rows count once.
+    Returns per factor: text, first window, end of its windows."""
+    order = np.lexsort((start, text))
+    again = (np.diff(text[order]) == 0) & (np.diff(start[order]) == 0)
+    order = np.delete(order, np.flatnonzero(again) + 1)
+    text, start, end, along = text[order], start[order], (start + n)[order], along[order]
+    new = np.ones(len(text), bool)
+    new[1:] = (text[1:] != text[:-1]) | (start[1:] != end[:-1]) | (along[1:] != along[:-1])
+    first = np.flatnonzero(new)
+    return text[first], start[first], end[np.append(first[1:], len(text))[:len(first)] - 1]
+
+
+def parsed(pieces: DataFrame) -> DataFrame:
+    """(``id``, ``text_code``, ``spans``): the word ranges of each document's
+    factors. ``pieces``: id, text_code and an array of ``start``, ``n``, ``along``."""
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            lists = batch["pieces"]
+            text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+            text, a, b = greedy_factors(text, *(
+                pc.struct_field(lists.flatten(), c).to_numpy(zero_copy_only=False)
+                for c in ("start", "n", "along")))
+            ranges = pa.StructArray.from_arrays([pa.array(a), pa.array(b + WINDOW - 1)], ["a", "b"])
+            cuts = pa.array(np.searchsorted(text, np.arange(len(lists) + 1)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"], batch["text_code"], pa.ListArray.from_arrays(cuts, ranges)],
+                ["id", "text_code", "spans"])
+
+    return pieces.mapInArrow(parse, "id long, text_code long, spans array<struct<a: long, b: long>>")
+
+
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """(``id``, ``text_code``, ``spans``): word ranges covered by windows
     that a smaller id has too. ``rows``: id, text_code, text."""
@@ -121,15 +162,15 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     first = save(edges.groupBy("window").agg(F.min("id").alias("first_id")), "first-windows")
     partly = save(edges.join(first, "window").where("first_id < id").groupBy("anchor", "content")
                   .agg(F.collect_list("nth").alias("repeated")), "partly-repeated")
-    whole = F.array(F.struct(F.col("start").alias("a"), (F.col("start") + F.col("n") + WINDOW - 1).alias("b")))
-    part = F.transform("repeated", lambda k: F.struct((F.col("start") + k).alias("a"),
-                                                      (F.col("start") + k + WINDOW).alias("b")))
-    references = reference.select("anchor", "content", F.col("origin.id").alias("first_id"))
-    found = (blocks.drop("windows").join(references, ["anchor", "content"])
+    along = F.xxhash64("origin.id", "origin.text_code", F.col("start") - F.col("origin.start"))
+    whole = F.array(F.struct("start", "n", along.alias("along")))
+    part = F.transform("repeated", lambda k: F.struct(
+        (F.col("start") + k).alias("start"), F.lit(1).cast("long").alias("n"), F.lit(0).cast("long").alias("along")))
+    found = (blocks.drop("windows").join(reference, ["anchor", "content"])
              .join(partly, ["anchor", "content"], "left")
-             .select("id", "text_code", F.when(F.col("first_id") < F.col("id"), whole).otherwise(part)
-                     .alias("spans")).where("spans is not null"))
-    return found.groupBy("id", "text_code").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+             .select("id", "text_code", F.when(F.col("origin.id") < F.col("id"), whole).otherwise(part)
+                     .alias("pieces")).where("pieces is not null"))
+    return parsed(found.groupBy("id", "text_code").agg(F.flatten(F.collect_list("pieces")).alias("pieces")))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
