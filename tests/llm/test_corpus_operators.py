@@ -18,6 +18,7 @@ import corpus_pipeline
 from tunekiln.llm import (exact_dedup, fingerprints, jaccard_join, mixing, packing, quality,
                           substring_dedup, token_files, toxicity, warc)
 from tunekiln.llm.graph import components
+from tunekiln.llm.tables import save
 from tunekiln.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, lang string, row string, kept string, node long"
@@ -238,6 +239,23 @@ def test_quality_tells_symbols_from_prose(spark):
     assert all(r.predicted == int(r.doc_id % 4 != 0) for r in got)
 
 
+def test_quality_learns_from_all_unlabelled_documents(spark, monkeypatch):
+    rows = [(i, "!!! ### $$$ " * 9 if i % 4 == 0 else "some plain sentence " * 3, "s", "en") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 4 != 0)) for i in range(100)], "doc_id long, quality int")
+    sizes = {}
+
+    def counted(df, name):
+        saved = save(df, name)
+        sizes[name] = saved.count()
+        return saved
+
+    monkeypatch.setattr(quality, "save", counted)
+    monkeypatch.setattr(quality, "MAX_ROWS", 80)
+    quality.score_quality(docs, labels)
+    assert (sizes["labelled"], sizes["unlabelled"]) == (80, 200)
+
+
 def test_archives_rejoin_segments_and_name_what_is_broken(spark, scratch_dir):
     texts = ["é" * 5000, "a", "a", None, "x" * 3000, "WARC/1.1\r\n\r\n"]
     pages = spark.createDataFrame([(i, "http://e/" + "\r\n", t) for i, t in enumerate(texts)],

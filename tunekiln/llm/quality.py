@@ -7,8 +7,9 @@ sure of, and the other learns from them too (co-training, Blum and Mitchell,
 1998). At the end a third regression, fitted on labelled documents that neither
 has seen, calibrates both views and combines them into one score.
 
-Fitting uses at most ``MAX_ROWS`` labelled and ``MAX_ROWS`` unlabelled documents,
-chosen by hash; every document is scored.
+Fitting uses at most ``MAX_ROWS`` labelled documents, chosen by hash, and all
+unlabelled ones, so that rare sources and languages are learned too. Every
+document is scored.
 """
 
 from __future__ import annotations
@@ -86,8 +87,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return rows.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("score"),
                            F.lit(None).cast("int").alias("predicted"))
     seen, kept = taught.where(turn % 4 != 0), taught.where(turn % 4 == 0)
-    pool = save(rows.join(known, "id", "left_anti").where(F.col("id").isNotNull())
-                .orderBy(turn, "id").limit(MAX_ROWS), "unlabelled")
+    pool = save(rows.join(known, "id", "left_anti").where(F.col("id").isNotNull()), "unlabelled")
     for_content, for_page = [seen], [seen]
     for _ in range(ROUNDS):
         content = _fit(reduce(DataFrame.unionByName, for_content), CONTENT, "content")
