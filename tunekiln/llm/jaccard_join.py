@@ -12,8 +12,9 @@ it are verified with the full sets.
 Near copies come in groups of thousands, where all pairs would be too many. So
 every document is first compared with one hub per shared gram, which is linear,
 and the links found are merged into components. The second step searches the
-R-trees for pairs that may still join two different components. No link between
-components is lost, and pairs inside one are not listed again.
+R-trees for pairs that may still join two different components, and verifies
+them on the spot. No link between components is lost, and pairs inside one are
+not listed again.
 
 Documents with equal sets are one node throughout.
 """
@@ -41,6 +42,7 @@ GROUPS = 64
 COMMON_GRAMS = 1 << 18
 COUNTED_PERCENT = 30
 CELL_ROWS = 2_000
+CELL_GRAMS = 4_000_000
 HUBS = 4
 LEAF = 16
 CODE_BITS = 48
@@ -246,42 +248,72 @@ def bounded_pairs(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     return _with_points(pairs, nodes).mapInArrow(check, "a long, b long")
 
 
-def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sets are similar, by their full sets."""
-    wanted = save(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "wanted-sets")
+def full_sets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """(``node``, ``grams``) of the given nodes, from one row of each."""
+    wanted = save(nodes.distinct().toDF("node"), "wanted-sets")
     sieve = build_sieve(wanted)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(may_hold(sieve.value, batch["node"].to_numpy())))
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["grams_a"].to_pylist(), batch["grams_b"].to_pylist()):
-                both = len(np.intersect1d(_unpack(x), _unpack(y), assume_unique=True))
-                keep.append(100 * both >= PERCENT * ((len(x) + len(y)) * 8 // CODE_BITS - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     first = sets.where("node is not null").groupBy("node").agg(F.min("nth").alias("nth"))
     chosen = save(first.join(wanted, "node"), "wanted-rows").select("nth")
-    full = save(sets.where("node is not null").select("node", "nth", "grams")
+    return save(sets.where("node is not null").select("node", "nth", "grams")
                 .mapInArrow(pick, "node long, nth long, grams binary")
                 .join(chosen, "nth").select("node", "grams"), "full-sets")
+
+
+def _similar(a: np.ndarray, b: np.ndarray) -> bool:
+    both = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+
+
+def verified_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose sets are similar, by their full sets."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_similar(_unpack(x), _unpack(y)) for x, y in
+                    zip(batch["grams_a"].to_pylist(), batch["grams_b"].to_pylist())]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    full = full_sets(pairs.select("a").union(pairs.select("b")), sets)
     for side in "ab":
         pairs = pairs.join(full.select(F.col("node").alias(side), F.col("grams").alias(f"grams_{side}")),
                            side)
     return pairs.mapInArrow(check, "a long, b long")
 
 
-def tree_pairs(rows: DataFrame) -> DataFrame:
-    """Pairs of nodes of different components that meet in a gram's group and
-    may be similar. ``rows``: gram, node, reach, component, n_grams, point.
+def _partners(cell: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a cell with the later rows that may be similar to it and
+    belong to another component."""
+    node, component, block, size, reach = (cell[c].to_numpy() for c in (
+        "node", "component", "block", "n_grams", "reach"))
+    points = _points(cell["point"])
+    tree = PointTree(points, size)
+    across = cell["i"][0].as_py() != cell["j"][0].as_py()
+    for k in range(len(node)):
+        open_to = ((node > node[k]) & (component != component[k])
+                   & _may_link(np.minimum(reach, reach[k]), size, size[k]))
+        if across:
+            open_to &= block != block[k]
+        if open_to.any():
+            near = tree.search(points[k], size[k])
+            yield k, near[open_to[near]]
+
 
-    Groups above ``CELL_ROWS`` are cut into blocks, and every two blocks meet
-    in a cell of their own, so no task holds a whole large group."""
+def tree_links(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links that join components which meet in a gram's group. ``rows``:
+    gram, node, reach, component, n_grams, point.
+
+    Large groups are cut into blocks, and every two blocks meet in a cell of
+    their own, so no task holds a whole large group. A first search only marks
+    the rows that have candidates. Full sets are fetched for these, and the
+    second search verifies pairs where it finds them. A cell returns a link
+    only if it joins two components that its earlier links had not joined, so
+    there are fewer links than rows."""
     sizes = save(rows.groupBy("gram").agg(
-        F.ceil(F.count("*") / CELL_ROWS).cast("int").alias("blocks"),
+        F.ceil(F.greatest(F.count("*") / CELL_ROWS, F.sum("n_grams") / CELL_GRAMS)).cast("int").alias("blocks"),
         (F.min("component") != F.max("component")).alias("open")).where("open").drop("open"), "open-grams")
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     cells = rows.join(sizes, "gram").withColumn("block", block).withColumn(
@@ -289,27 +321,29 @@ def tree_pairs(rows: DataFrame) -> DataFrame:
         "gram", F.least("block", "with").alias("i"), F.greatest("block", "with").alias("j"),
         "block", "node", "component", "n_grams", "reach", "point")
 
-    def search(table: pa.Table) -> pa.Table:
-        node, component, block, size, reach = (table[c].to_numpy() for c in (
-            "node", "component", "block", "n_grams", "reach"))
-        points = _points(table["point"])
-        tree = PointTree(points, size)
-        across = table["i"][0].as_py() != table["j"][0].as_py()
-        found = [np.zeros((0, 2), np.int64)]
-        for k in range(len(node)):
-            open_to = ((node > node[k]) & (component != component[k])
-                       & _may_link(np.minimum(reach, reach[k]), size, size[k]))
-            if across:
-                open_to &= block != block[k]
-            if not open_to.any():
-                continue
-            near = tree.search(points[k], size[k])
-            near = near[open_to[near]]
-            found.append(np.stack([np.full(len(near), node[k]), node[near]], 1))
-        a, b = np.concatenate(found).T
+    def mark(cell: pa.Table) -> pa.Table:
+        meets = np.zeros(len(cell), bool)
+        for k, near in _partners(cell):
+            meets[near] = True
+            meets[k] |= len(near) > 0
+        return cell.filter(pa.array(meets))
+
+    def link(cell: pa.Table) -> pa.Table:
+        node = cell["node"].to_numpy()
+        merged = np.unique(cell["component"].to_numpy(), return_inverse=True)[1]
+        grams = [_unpack(g) for g in cell["grams"].to_pylist()]
+        found = []
+        for k, near in _partners(cell):
+            for other in near:
+                if merged[other] != merged[k] and _similar(grams[k], grams[other]):
+                    merged[merged == merged[other]] = merged[k]
+                    found.append((node[k], node[other]))
+        a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table({"a": a, "b": b})
 
-    return cells.groupBy("gram", "i", "j").applyInArrow(search, "a long, b long").distinct()
+    met = save(cells.groupBy("gram", "i", "j").applyInArrow(mark, cells.schema), "met")
+    return (met.join(full_sets(met.select("node"), sets), "node").groupBy("gram", "i", "j")
+            .applyInArrow(link, "a long, b long").distinct())
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str,
@@ -337,8 +371,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str,
 
     rows = (meetings.select("gram", "node", "reach").join(merged, "node", "left")
             .withColumn("component", F.coalesce("component", "node")).join(nodes, "node"))
-    rest = save(tree_pairs(rows), "tree-pairs")
-    links = links.union(verified_links(rest, sets))
+    links = links.union(save(tree_links(rows, sets), "tree-links"))
     merged = save(components(links), "components")
 
     labelled = sets.select("id", "nth", "n_grams", "node").join(merged, "node", "left").select(
