@@ -98,30 +98,36 @@ def fingerprint_documents(docs: DataFrame, text_col: str = "text") -> DataFrame:
     return docs.withColumn("fingerprint", packed(minhash_bins(text_or_empty(text_col))))
 
 
-def with_next_document(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """Rows with ``doc_id`` and ``text``, with the named columns of the next
-    document by ascending id as ``next_<column>``; the last one's next is the
-    first. Rows with equal ids follow each other by the hash of their text.
-
-    Documents are ranked on narrow keys, then meet in blocks of
-    ``NEIGHBOUR_BLOCK`` ranks, to which the first row of the next block is
-    added, so the texts need no global sort."""
+def ranked_documents(docs: DataFrame) -> tuple[DataFrame, int]:
+    """Rows with ``doc_id`` and ``text``, with their ``rank`` by ascending id,
+    and the number of ranks. Rows with equal ids follow each other by the hash
+    of their text; equal rows share a rank. Only narrow keys are sorted."""
     digest = F.xxhash64("text")
     ranks, total = ranked_with_total(
         save(docs.select("doc_id", digest.alias("digest")).distinct(), "document-ids"),
         ["doc_id", "digest"])
     ranks = save(ranks.select(F.col("doc_id").alias("id"), "digest", "rank"), "document-ranks")
     ranked = docs.join(ranks, F.col("doc_id").eqNullSafe(F.col("id")) & (digest == F.col("digest")))
+    return ranked.select(*docs.columns, "rank"), total
+
+
+def with_next_document(ranked: DataFrame, total: int, columns: list[str]) -> DataFrame:
+    """Ranked documents with the named columns of the next one as
+    ``next_<column>``; the last one's next is the first.
+
+    Documents meet in blocks of ``NEIGHBOUR_BLOCK`` ranks, to which the first
+    row of the next block is added, so the texts need no global sort."""
+    kept = [c for c in ranked.columns if c != "rank"]
     at = F.when(F.col("rank") == 0, F.lit(total)).otherwise(F.col("rank"))
     home = F.struct(F.floor(F.col("rank") / NEIGHBOUR_BLOCK).alias("block"),
                     F.col("rank").cast("long").alias("at"), F.lit(False).alias("guest"))
     guest = F.struct(F.floor((at - 1) / NEIGHBOUR_BLOCK).alias("block"), at.cast("long").alias("at"),
                      F.lit(True).alias("guest"))
-    placed = ranked.select(*docs.columns, F.explode(
+    placed = ranked.select(*kept, F.explode(
         F.when(F.col("rank") % NEIGHBOUR_BLOCK == 0, F.array(home, guest)).otherwise(F.array(home)))
-        .alias("place")).select(*docs.columns, "place.*")
+        .alias("place")).select(*kept, "place.*")
     following = Window.partitionBy("block").orderBy("at").rangeBetween(1, 1)
-    return placed.select(*docs.columns, "guest", *[
+    return placed.select(*kept, "guest", *[
         F.first(c).over(following).alias(f"next_{c}") for c in columns]).where("not guest").drop("guest")
 
 
@@ -129,8 +135,10 @@ def run_document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document's fingerprint, and its likeness to the next document
     and to itself with its second half replaced by the start of the next."""
     docs = read(spark, tables_dir, "documents").select("doc_id", text_or_empty("text").alias("text"))
-    docs = docs.withColumn("bins", minhash_bins(F.col("text")))
-    rows = with_next_document(docs, ["text", "bins"]).withColumn("n_chars", F.char_length("text").cast("long"))
+    ranked, total = ranked_documents(docs)
+    ranked = ranked.withColumn("bins", minhash_bins(F.col("text")))
+    rows = with_next_document(ranked, total, ["text", "bins"]).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
     half = F.floor(F.col("n_chars") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.col("n_chars").cast("int") - half),
                       F.substring("next_text", F.lit(1), half))
