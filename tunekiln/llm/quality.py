@@ -87,6 +87,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
         return rows.select(F.col("id").alias(id_col), F.lit(None).cast("double").alias("score"),
                            F.lit(None).cast("int").alias("predicted"))
     seen, kept = taught.where(turn % 4 != 0), taught.where(turn % 4 == 0)
+    if seen.select("label").distinct().count() < 2:  # few labels: learn from all of them
+        seen = taught
     pool = save(rows.join(known, "id", "left_anti").where(F.col("id").isNotNull()), "unlabelled")
     for_content, for_page = [seen], [seen]
     for _ in range(ROUNDS):
