@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tunekiln.llm import (exact_dedup, fingerprints, jaccard_join, mixing, packing, quality,
-                          substring_dedup, token_files, toxicity, warc)
+                          substring_dedup, token_files, tokens, toxicity, warc)
 from tunekiln.llm.graph import components
 from tunekiln.llm.tables import save
 from tunekiln.llm.tokens import tokenizer_file
@@ -269,3 +269,51 @@ def test_archives_rejoin_segments_and_name_what_is_broken(spark, scratch_dir):
         i: t or "" for i, t in enumerate(texts) if i != 2}
     parts = [{"segment": 1, "total": None, "block": b"x"}, {"segment": 3, "total": 2, "block": b"y"}]
     assert warc.response_payload(parts, None) == (None, "missing segments")
+
+
+def test_encoder_gives_the_tokenizers_ids():
+    """Made-up words with punctuation, capitals, special tokens and odd
+    characters, with a cache that is too small for them."""
+    draw = random.Random(2)
+    parts = ["Word", "word", "İ", "ß", "Ⅻ", "e\u0301", "a<\u0338", "'s", "'", ".", ",", "...", "。", "_", "<|endoftext|>",
+             "<|ENDOFTEXT|>", "|>", "9", "x9", "É", "漢字", "\u200b", "²", "\x00", "<", ">", "(", "don't", "'LL"]
+    texts = ["".join(draw.choice(parts) + draw.choice(["", "", " ", "\n"]) for _ in range(30)) for _ in range(300)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    want = [[*tokenizer.encode(t, add_special_tokens=False).ids, 7] for t in texts]
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        words = tokens.WordEncoder(f.read(), cache_bytes=20_000)
+    for start in range(0, 300, 50):
+        ids, bounds = words.encode(pa.array(texts[start:start + 50]), 7)
+        assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:])] == want[start:start + 50]
+        assert words.held < 2_000_000
+
+
+def test_group_of_near_copies_gives_few_links(spark):
+    """Made-up texts that differ from one another in more than a fifth of
+    their runs, but all resemble a few in between."""
+    draw = random.Random(4)
+    base = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(300)]
+    texts = []
+    for k in range(120):
+        words = list(base)
+        for at in draw.sample(range(300), k % 12):
+            words[at] = f"new{k}x{at}"
+        texts.append(" ".join(words))
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard_join.link_documents(table).collect()}
+    sets = [{tuple(t.split()[i:i + 5]) for i in range(296)} for t in texts]
+    group = list(range(120))
+    for a in range(120):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                x, y = sorted((group[a], group[b]))
+                group = [x if g == y else g for g in group]
+    assert got == dict(enumerate(group))
+
+
+@pytest.mark.parametrize("labelled", [[], [(0, 1)], [(k, int(k == 1)) for k in range(6)]])
+def test_quality_with_few_labels(spark, docs, labelled):
+    labels = spark.createDataFrame(labelled, "doc_id long, quality int")
+    scored = quality.score_quality(docs, labels).collect()
+    assert len(scored) == docs.count()
+    assert all((r.score is None) == (len(labelled) < 2) for r in scored)

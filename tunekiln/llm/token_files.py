@@ -42,16 +42,17 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     definition = ship_tokenizer(docs.sparkSession, tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard, total = encoder(definition), TaskContext.get().partitionId(), 0
-        for batch in slices(batches):
-            ids, bounds = words.encode(batch["text"], end_id)
-            n = batch.num_rows
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(np.diff(bounds), pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
-                 pa.array(np.full(n, shard), pa.int32()), pa.array(total + bounds[:-1], pa.int64())],
-                ["doc_id", "n_tokens", "token_ids", "shard", "shard_start"])
-            total += int(bounds[-1])
+        shard, total = TaskContext.get().partitionId(), 0
+        with encoder(definition) as words:
+            for batch in slices(batches):
+                ids, bounds = words.encode(batch["text"], end_id)
+                n = batch.num_rows
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(np.diff(bounds), pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(ids)),
+                     pa.array(np.full(n, shard), pa.int32()), pa.array(total + bounds[:-1], pa.int64())],
+                    ["doc_id", "n_tokens", "token_ids", "shard", "shard_start"])
+                total += int(bounds[-1])
 
     rows = (docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
             .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
@@ -72,12 +73,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``
-    and ``token_ids``; unused columns are not read."""
+    and ``token_ids``; unused columns are not read. Shard offsets, one row per
+    file, are broadcast, so token lists are never shuffled."""
     rows = spark.read.parquet(path)
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     shards = (rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
               .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base")))
-    return rows.join(shards, "shard").select(
+    return rows.join(F.broadcast(shards), "shard").select(
         "doc_id", (F.col("base") + F.col("shard_start")).alias("start"), "n_tokens", "token_ids")
 
 

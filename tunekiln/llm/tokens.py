@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 import zlib
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +18,8 @@ from pyspark.sql import SparkSession
 
 WORD_BPE = "word_bpe_49k.json"
 ROWS_AT_ONCE = 500
+BYTES_AT_ONCE = 1 << 20
+ENTRY_BYTES = 180  # what an entry of the word cache takes besides its strings
 _ENCODERS: dict[int, WordEncoder] = {}
 
 
@@ -33,28 +39,86 @@ class WordEncoder:
     """Encodes texts with a tokenizer that drops white space.
 
     Such a tokenizer never merges across white space, so the ids of a text
-    are those of its words in a row. Each distinct word is encoded once and
-    remembered; the cache holds at most ``cache_words`` words between calls.
+    are those of its words in a row. If it also keeps punctuation apart and
+    ignores case, which a few test words show, "Word," is encoded as "word"
+    and ",". Plain lower-case words then go straight to the merge rules,
+    without normalizing and splitting them first. Results are remembered in two generations of ``cache_bytes``
+    each: when the newer one is full, it takes the place of the older one, so
+    that words in use stay and the others go.
     """
 
-    def __init__(self, definition: str, cache_words: int = 600_000):
+    def __init__(self, definition: str, cache_bytes: int = 64 << 20):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.cache_words = cache_words
-        self.cache: dict[str, bytes] = {}
+        self.cache_bytes = cache_bytes
+        self.newer: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = {t[0] for t in special}
+        marks = "".join(c for c in string.punctuation if c not in "".join(special))
+        tests = ["a", "word", "9"]
+        apart = all(self._ids(t + m) == self._ids(t) + self._ids(m) for t in tests for m in marks)
+        self.marks = marks if apart else ""
+        self.any_case = all(self._ids(t) == self._ids(t.lower()) for t in ("A", "Word", "QZX"))
+        self.model = self.tokenizer.model
+        self.direct = all(self._ids(t) == self._model_ids(t) for t in ("a", "word", "qzxdont"))
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _model_ids(self, text: str) -> list[int]:
+        return [t.id for t in self.model.tokenize(text)]
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """Strings whose ids in a row are the word's."""
+        if not self.special.isdisjoint(word):
+            return word,
+        stem = word.rstrip(self.marks) if self.marks else word
+        if self.any_case and stem.isascii():
+            lower = stem.lower()
+        else:
+            lower = stem
+        if len(stem) == len(word):
+            return lower,
+        if not stem[-1:].lower().isalnum():  # "İ" becomes "i" and a mark
+            return word,
+        return lower, word[len(stem):]
+
+    def _new(self, words: Iterable[str]) -> list[str]:
+        """The words without known ids. The known ones move to the newer
+        generation."""
+        newer, older, new = self.newer, self.older, []
+        for word in words:
+            if word not in newer:
+                ids = older.get(word)
+                if ids is None:
+                    new.append(word)
+                else:
+                    newer[word] = ids
+                    self.held += ENTRY_BYTES + len(ids)
+        return new
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in self.cache]
-        if new and len(self.cache) + len(new) > self.cache_words:
-            self.cache.clear()
-            new = words
-        for start in range(0, len(new), 5_000):
-            part = new[start:start + 5_000]
-            for word, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                self.cache[word] = np.array(e.ids, np.int32).tobytes()
-        return [self.cache[w] for w in words]
+        if self.held > self.cache_bytes:
+            self.newer, self.older, self.held = {}, self.newer, 0
+        newer = self.newer
+        new = self._new(words)
+        split = [self._parts(w) for w in new]
+        parts = self._new({p for ps in split for p in ps})
+        if self.direct:
+            plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
+            newer.update((p, array("i", self._model_ids(p)).tobytes()) for p in plain)
+            parts = set(parts).difference(plain)
+        for some in batched(parts, 5_000):
+            coded = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
+            newer.update((p, array("i", e.ids).tobytes()) for p, e in zip(some, coded))
+        for word, ps in zip(new, split):
+            newer[word] = newer[ps[0]] if len(ps) == 1 else newer[ps[0]] + newer[ps[1]]
+            self.held += 2 * (ENTRY_BYTES + len(word) + len(newer[word]))
+        return [newer[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the
@@ -78,20 +142,32 @@ class WordEncoder:
         return out, bounds
 
 
-def encoder(definition: Broadcast) -> WordEncoder:
-    """The worker's encoder for a shipped tokenizer, kept between tasks."""
+@contextmanager
+def encoder(definition: Broadcast) -> Iterator[WordEncoder]:
+    """The worker's encoder for a shipped tokenizer. It stays for the next
+    task, but without the older half of its cache and other spare memory."""
     text = definition.value
     key = hash(text)
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = WordEncoder(text)
-    return _ENCODERS[key]
+    yield _ENCODERS[key]
+    _ENCODERS[key].older = {}
+    pa.default_memory_pool().release_unused()
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE,
+           size: int = BYTES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """The batches in slices of at most ``rows`` rows and about ``size``
+    bytes; a longer row has a slice of its own."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < batch.num_rows:
+            part = batch.slice(start, rows)
+            while part.num_rows > 1 and part.nbytes > size:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            start += part.num_rows
 
 
 def ids_crc32(lists: pa.ListArray) -> pa.Array:
