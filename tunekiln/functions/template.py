@@ -49,10 +49,12 @@ LLAMA3 = ChatTemplate(
 )
 
 #: ChatML template: '<|im_start|>' role newline, content, '<|im_end|>' newline.
+#: The response marker ends with the newline, so a tokenizer that takes several
+#: newlines as one token does not find it before a reply that starts with one.
 CHATML = ChatTemplate(
     role_prefix="<|im_start|>",
     role_suffix="\n",
     terminator="<|im_end|>\n",
     generation_prompt="<|im_start|>assistant\n",
-    response_marker=("<|im_start|>", "assistant"),
+    response_marker=("<|im_start|>", "assistant", "\n"),
 )

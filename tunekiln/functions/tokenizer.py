@@ -30,11 +30,17 @@ IGNORE = -100
 
 
 class HashTokenizer:
-    """Regex split plus md5-derived ids; id 1 begins every sequence."""
+    """Regex split plus md5-derived ids; id 1 begins every sequence.
+    ``pad_token`` names an ordinary token to pad with, for model families
+    without a pad id."""
 
     bos_id = BOS_ID
     pad_id = PAD_ID
 
+    def __init__(self, pad_token: str | None = None):
+        if pad_token is not None:
+            self.pad_id = self.token_ids([pad_token])[0]
+
     def ids_column(self, text: Column) -> Column:
         tokens = F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0)
         ids = F.transform(tokens, lambda t: F.conv(F.substring(F.md5(t), 1, 7), 16, 10)

@@ -3,13 +3,17 @@ metric table, the leaderboard and the prediction exports."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekiln.operators import evaluation as ev
+from tunekiln.operators import graded_outputs as graded
 from tunekiln.operators import judging
 from tunekiln.session import checkpoint_root, fingerprint, table_version, work_dir
 from tunekiln.sinks.files import export_predictions, read_predictions_export
+from tunekiln.sinks.submissions import write_submission_bundle
 from tunekiln.sources.eval_outputs import latest_predictions
 from tunekiln.sources.tables import load, table_path
 
@@ -97,6 +101,52 @@ def run_model_task_leaderboard(spark: SparkSession, tables_dir: str) -> DataFram
     return ev.model_task_leaderboard(suite_from_tables(spark, tables_dir))
 
 
+def run_paired_model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every two models on the benchmark items that both answered, with an
+    exact sign test."""
+    checkpoint_root(spark)
+    preds = current_predictions(spark, tables_dir).checkpoint(eager=True)
+    items = load(spark, tables_dir, "eval_items")
+    parts = [graded.graded_math(preds, items),
+             graded.graded_instructions(preds, load(spark, tables_dir, "eval_constraints")),
+             graded.graded_code(load(spark, tables_dir, "code_verdicts")),
+             graded.graded_safety(preds, load(spark, tables_dir, "safety_verdicts"), items)]
+    return graded.compare_models(reduce(DataFrame.unionByName, parts))
+
+
+def run_verified_pairs_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Preference pairs of failed and passed outputs, written as a table in
+    the explicit pair layout and read back."""
+    checkpoint_root(spark)
+    preds = current_predictions(spark, tables_dir).checkpoint(eager=True)
+    items = load(spark, tables_dir, "eval_items")
+    checked = graded.graded_math(preds, items).unionByName(
+        graded.graded_code(load(spark, tables_dir, "code_verdicts")))
+    out = _export_dir(spark, tables_dir, "verified_pairs")
+    graded.verified_pairs(graded.answered(checked, preds, items)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def run_verified_rollouts_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reinforcement-learning records of all outputs that can be verified."""
+    checkpoint_root(spark)
+    preds = current_predictions(spark, tables_dir).checkpoint(eager=True)
+    items = load(spark, tables_dir, "eval_items")
+    parts = [graded.graded_math(preds, items),
+             graded.graded_instructions(preds, load(spark, tables_dir, "eval_constraints")),
+             graded.graded_code(load(spark, tables_dir, "code_verdicts"))]
+    return graded.verified_rollouts(graded.answered(reduce(DataFrame.unionByName, parts), preds, items))
+
+
+def run_submission_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every model's submission files and report which are incomplete."""
+    checkpoint_root(spark)
+    preds = current_predictions(spark, tables_dir).checkpoint(eager=True)
+    report = write_submission_bundle(preds, load(spark, tables_dir, "eval_items"),
+                                     _export_dir(spark, tables_dir, "submissions"))
+    return report.drop("folder")
+
+
 def _export_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     return work_dir(spark, name, fingerprint(table_path(tables_dir, "eval_predictions")))
 

@@ -3,14 +3,17 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tunekiln.functions.masks import targets_from_labels, weights_from_labels
+from tunekiln.functions.template import CHATML, LLAMA3, ChatTemplate
 from tunekiln.functions.tokenizer import HashTokenizer
 from tunekiln.operators import audits, batching, ranking, sft
-from tunekiln.sinks.files import (is_committed, read_split_shards, shard_summary, write_split_shards,
-                                  write_training_shards)
+from tunekiln.sinks.files import (is_committed, read_split_shards, read_training_shards, shard_summary,
+                                  write_split_shards, write_training_shards)
 from tunekiln.session import fingerprint, table_version, work_dir
 from tunekiln.sources import chats
 from tunekiln.sources.tables import load, table_path
@@ -173,41 +176,60 @@ SHARD_COLUMNS = ("chat_id", "split", "epoch", "step", "slot", "update_id",
                  "input_ids", "target_tokens", "weights")
 
 
-def build_sft_shards(clean: DataFrame, prefix: int | None = SFT_PREFIX, test_size: float = 0.05,
-                     seed: int = 42, max_length: int = SFT_MAX_LENGTH, num_epochs: int = 1,
-                     batch_size: int = SFT_BATCH, accum_steps: int = SFT_ACCUM,
-                     tokenizer=None) -> DataFrame:
+class ShardSettings(NamedTuple):
+    """What a model family wants of its supervised shards. ``prefix`` None
+    takes all chats; ``tokenizer`` None is the corpus tokenizer."""
+
+    prefix: int | None = SFT_PREFIX
+    test_size: float = 0.05
+    seed: int = 42
+    max_length: int = SFT_MAX_LENGTH
+    num_epochs: int = 1
+    batch_size: int = SFT_BATCH
+    accum_steps: int = SFT_ACCUM
+    template: ChatTemplate = LLAMA3
+    tokenizer: object = None
+
+
+def build_shards(clean: DataFrame, settings: ShardSettings) -> DataFrame:
     """prefix -> split -> render -> tokenize -> length filter -> labels ->
-    shuffle -> batches -> padding -> records -> update groups.
+    shuffle -> batches -> padding -> records -> update groups. Returns
+    ``SHARD_COLUMNS``, ``n_tokens`` (without padding) and ``n_active``.
 
     The split happens before the filter. Positions are ranked on narrow id
     columns and joined back to the token rows once; the batch window and the
     shard writer then share one range partitioning on the batch key.
     """
-    tokenizer = tokenizer or HashTokenizer()
+    tokenizer = settings.tokenizer or HashTokenizer()
     if tokenizer.pad_id is None:
         raise ValueError("the tokenizer needs a pad id or an end-of-sequence id to pad batches")
-    kept = ranking.take_prefix(clean, prefix, "chat_id")
-    split = ranking.train_val_split(kept, "chat_id", test_size, seed)
+    kept = ranking.take_prefix(clean, settings.prefix, "chat_id")
+    split = ranking.train_val_split(kept, "chat_id", settings.test_size, settings.seed)
     # Tokenized rows are read by the shuffle rank and by every shard write:
     # materialize them once instead of re-tokenizing per action.
-    labelled = sft.filter_max_tokens(sft.supervised_tokens(split, tokenizer, keep=("split",)),
-                                     max_length).checkpoint(eager=True)
+    labelled = sft.filter_max_tokens(
+        sft.supervised_tokens(split, tokenizer, settings.template, keep=("split",)),
+        settings.max_length).checkpoint(eager=True)
     order = ranking.shuffle_epochs(labelled.select("chat_id", "split"), "chat_id",
-                                   num_epochs, seed)
+                                   settings.num_epochs, settings.seed)
     placed = labelled.drop("split").join(order, "chat_id")
-    batched = batching.assign_batches(placed, batch_size, position_col="position")
+    batched = batching.assign_batches(placed, settings.batch_size, position_col="position")
     padded = batching.pad_batches(batched, tokenizer.pad_id, batch_keys=("split", "epoch", "step"))
     records = padded.select(
-        "chat_id", "split", "epoch", "step", "slot",
+        "chat_id", "split", "epoch", "step", "slot", "n_tokens", "n_active",
         F.col("ids").alias("input_ids"),
         targets_from_labels(F.col("labels")).alias("target_tokens"),
         weights_from_labels(F.col("labels")).alias("weights"))
     # Update ids need only the batch count per (split, epoch); validation
     # batches are never part of an update.
-    grouped = batching.accumulation_groups(records, accum_steps, epoch_keys=("split", "epoch"))
+    grouped = batching.accumulation_groups(records, settings.accum_steps, epoch_keys=("split", "epoch"))
     out = grouped.withColumn("update_id", F.when(F.col("split") == "train", F.col("update_id")))
-    return out.select(*SHARD_COLUMNS)
+    return out.select(*SHARD_COLUMNS, "n_tokens", "n_active")
+
+
+def build_sft_shards(clean: DataFrame, prefix: int | None = SFT_PREFIX, **settings) -> DataFrame:
+    """``build_shards`` with single settings by name; ``SHARD_COLUMNS`` only."""
+    return build_shards(clean, ShardSettings(prefix=prefix, **settings)).select(*SHARD_COLUMNS)
 
 
 def sft_shard_dir(spark: SparkSession, tables_dir: str, prefix: int | None) -> str:
@@ -216,33 +238,52 @@ def sft_shard_dir(spark: SparkSession, tables_dir: str, prefix: int | None) -> s
         SFT_ACCUM))
 
 
-def run_sft_shard_build(spark: SparkSession, tables_dir: str,
-                        prefix: int | None = SFT_PREFIX) -> DataFrame:
-    """The whole supervised job over the first ``prefix`` chats (None: all).
+def written_shards(spark: SparkSession, tables_dir: str, settings: ShardSettings) -> DataFrame:
+    """Build the shards and read them back.
 
     Quarantine and per-split row counts are written beside one shard folder
     per split (sorted by epoch, step, slot). The output folder is named from
-    the input files and parameters; finished output is returned without
+    the input files and settings; finished output is returned without
     computing it again."""
-    out = sft_shard_dir(spark, tables_dir, prefix)
+    tokenizer = settings.tokenizer or HashTokenizer()
+    out = work_dir(spark, "sft_shards", fingerprint(
+        table_version(spark, table_path(tables_dir, "sft_chats")), settings._replace(tokenizer=None),
+        type(tokenizer).__name__, vars(tokenizer)))
     if not is_committed(spark, f"{out}/counts"):
         cleaned = clean_chat_rows(spark, tables_dir, materialize=True)
-        write_split_shards(spark, build_sft_shards(cleaned.rows, prefix), out,
-                           order=("epoch", "step", "slot"))
+        write_split_shards(spark, build_shards(cleaned.rows, settings), out, order=("epoch", "step", "slot"))
         cleaned.quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
         read_split_shards(spark, out).groupBy("split").agg(F.count(F.lit(1)).alias("n_rows")) \
             .write.mode("overwrite").parquet(f"{out}/counts")
-    return read_split_shards(spark, out).select(*SHARD_COLUMNS)
+    return read_split_shards(spark, out)
+
+
+def run_sft_shard_build(spark: SparkSession, tables_dir: str,
+                        prefix: int | None = SFT_PREFIX) -> DataFrame:
+    """The whole supervised job over the first ``prefix`` chats (None: all)."""
+    return written_shards(spark, tables_dir, ShardSettings(prefix=prefix)).select(*SHARD_COLUMNS)
 
 
 def run_write_training_shards(spark: SparkSession, tables_dir: str,
                               prefix: int | None = SFT_PREFIX) -> DataFrame:
-    """Write the supervised shard rows to one folder, read it back and
-    summarize per batch."""
+    """Write the supervised shard rows to one folder, replacing what it held,
+    read it back and summarize per batch."""
     path = sft_shard_dir(spark, tables_dir, prefix) + "-single"
-    if not is_committed(spark, path):
-        write_training_shards(build_sft_shards(clean_chat_rows(spark, tables_dir).rows, prefix), path)
-    return shard_summary(spark.read.parquet(path))
+    write_training_shards(build_sft_shards(clean_chat_rows(spark, tables_dir).rows, prefix), path)
+    return shard_summary(read_training_shards(spark, path))
+
+
+SECOND_FAMILY = ShardSettings(
+    prefix=None, max_length=1024, num_epochs=3, batch_size=4, accum_steps=16, template=CHATML,
+    tokenizer=HashTokenizer(pad_token="<|im_end|>"))
+
+
+def run_second_family_shard_build(spark: SparkSession, tables_dir: str,
+                                  settings: ShardSettings = SECOND_FAMILY) -> DataFrame:
+    """The supervised job for models with the ChatML template, over all clean
+    chats. Their tokenizer has no pad token, so the end of a message pads."""
+    return written_shards(spark, tables_dir, settings).select(*SHARD_COLUMNS[:6], "n_tokens", "n_active",
+                                                              *SHARD_COLUMNS[6:])
 
 
 def tokens_with_chat_columns(spark: SparkSession, tables_dir: str) -> DataFrame:

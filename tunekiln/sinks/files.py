@@ -1,9 +1,5 @@
-"""Writers of training shards and prediction exports.
-
-Both replace existing output (``mode('overwrite')``) and rely on Spark's
-commit protocol: task files stay in a hidden staging folder until the job
-commits, so a stopped write never leaves a visible partial shard set.
-"""
+"""Writers of training shards and prediction exports. Both replace existing
+output."""
 
 from __future__ import annotations
 
@@ -15,14 +11,14 @@ from pyspark.sql import types as T
 
 from tunekiln.schemas import EVAL_PREDICTIONS
 from tunekiln.session import checkpoint_root
+from tunekiln.sinks.versions import current_output, replace_output
 from tunekiln.sources.eval_outputs import TIMESTAMP_FORMAT
 
 SHARD_ORDER = ("split", "epoch", "step", "slot")
 
 
-def write_training_shards(records: DataFrame, path: str, fmt: str = "parquet",
-                          order: Sequence[str] = SHARD_ORDER,
-                          num_shards: int | None = None) -> None:
+def write_sorted(records: DataFrame, path: str, fmt: str = "parquet",
+                 order: Sequence[str] = SHARD_ORDER, num_shards: int | None = None) -> None:
     """Write records as shard files ordered by ``order``: range-partitioned
     on the batch key (all rows of a batch land in one file, and files cover
     consecutive batches), sorted within each file. Reading the files in name
@@ -34,6 +30,19 @@ def write_training_shards(records: DataFrame, path: str, fmt: str = "parquet",
             .write.mode("overwrite").format(fmt).save(path))
 
 
+def write_training_shards(records: DataFrame, path: str, fmt: str = "parquet",
+                          order: Sequence[str] = SHARD_ORDER, num_shards: int | None = None) -> None:
+    """Replace the shards in ``path`` in one step (see ``sinks.versions``).
+    Until then, and if the write stops, readers get the earlier shards."""
+    replace_output(records.sparkSession, path,
+                   lambda folder: write_sorted(records, folder, fmt, order, num_shards))
+
+
+def read_training_shards(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """The shards last written to ``path``."""
+    return spark.read.format(fmt).load(current_output(spark, path))
+
+
 def shard_summary(shards: DataFrame) -> DataFrame:
     """Per (split, epoch, step): rows, tokens (sum of input lengths) and
     active tokens (sum of weights)."""
@@ -87,8 +96,7 @@ def write_split_shards(spark: SparkSession, batches: DataFrame, out: str,
         checkpoint_root(spark)
         batches = batches.checkpoint(eager=True)
     for split in pending:
-        write_training_shards(batches.where(F.col("split") == split).drop("split"),
-                              f"{out}/split={split}", order=order)
+        write_sorted(batches.where(F.col("split") == split).drop("split"), f"{out}/split={split}", order=order)
 
 
 def read_split_shards(spark: SparkSession, out: str) -> DataFrame:

@@ -10,13 +10,14 @@ from tunekiln.operators.dedup import latest_by_key
 from tunekiln.schemas import PREF_PAIRS, check_schema
 from tunekiln.sources.chats import Cleaned, message_problem, normalize_messages
 from tunekiln.session import checkpoint_root
-from tunekiln.sources.tables import read_table
+from tunekiln.sources.tables import read_json_strictly, read_table
 
 
 def scan_pairs(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Raw pairs in either layout. ``prompt`` must be a message list (or
-    null, the implicit layout): a string prompt is a schema error, not a
-    layout."""
+    null, the implicit layout): a string prompt is an error, not a layout."""
+    if fmt == "json":
+        return read_json_strictly(spark, path, PREF_PAIRS)
     return read_table(spark, path, PREF_PAIRS, fmt, what="pref_pairs")
 
 
