@@ -19,9 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tunekiln.functions.masks import neg_log_sigmoid
+from tunekiln.session import checkpoint_root
 
-BUCKETS = 1 << 18
-PENALTY = 0.01
+BUCKETS = 1 << 14
+PENALTY = 0.02
+STEPS = 25
 #: Letters and digits in a row; Han characters count one by one.
 WORD = r"\p{IsHan}|[\p{L}\p{M}\p{N}&&[^\p{IsHan}]]+"
 
@@ -59,8 +61,8 @@ def fit_reward_model(pairs: DataFrame, penalty: float = PENALTY) -> PipelineMode
         HashingTF(inputCol="first", outputCol="first_counts", numFeatures=BUCKETS, binary=True),
         HashingTF(inputCol="second", outputCol="second_counts", numFeatures=BUCKETS, binary=True),
         VectorAssembler(inputCols=["first_counts", "second_counts"], outputCol="features"),
-        LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty, maxIter=50,
-                           rawPredictionCol="raw")]).fit(shown)
+        LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty, maxIter=STEPS,
+                           tol=1e-4, rawPredictionCol="raw")]).fit(shown)
 
 
 def score_conversations(model: PipelineModel | None, rows: DataFrame, conversation_col: str,
@@ -77,9 +79,12 @@ def score_conversations(model: PipelineModel | None, rows: DataFrame, conversati
 
 def reward_pairs(model: PipelineModel | None, pairs: DataFrame) -> DataFrame:
     """Add both rewards, the pair's ``loss`` and whether the chosen side has
-    the higher reward (``correct``; a tie is not)."""
-    scored = score_conversations(model, pairs, "chosen_full", "chosen_reward")
-    scored = score_conversations(model, scored, "rejected_full", "rejected_reward")
+    the higher reward (``correct``; a tie is not), and drop the conversations.
+    Rewards are computed once and checkpointed."""
+    scored = score_conversations(model, pairs, "chosen_full", "chosen_reward").drop("chosen_full")
+    scored = score_conversations(model, scored, "rejected_full", "rejected_reward").drop("rejected_full")
+    checkpoint_root(pairs.sparkSession)
+    scored = scored.checkpoint(eager=True)
     gap = F.col("chosen_reward") - F.col("rejected_reward")
     return scored.withColumns({"loss": neg_log_sigmoid(gap), "correct": gap > 0})
 
