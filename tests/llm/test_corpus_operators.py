@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import defaultdict
+from threading import Thread
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import corpus_pipeline
 from tunekiln.llm import (exact_dedup, fingerprints, jaccard_join, mixing, packing, quality,
                           substring_dedup, token_files, tokens, toxicity, warc)
 from tunekiln.llm.graph import components
-from tunekiln.llm.tables import save
+from tunekiln.llm.tables import collect_saved, remove_saved, save
 from tunekiln.llm.tokens import tokenizer_file
 
 SCHEMA = "doc_id long, text string, source string, lang string, row string, kept string, node long"
@@ -271,6 +272,18 @@ def test_archives_rejoin_segments_and_name_what_is_broken(spark, scratch_dir):
     assert warc.response_payload(parts, None) == (None, "missing segments")
 
 
+def test_work_tables_belong_to_their_thread(spark):
+    with collect_saved() as mine:
+        save(spark.range(2), "mine")
+        other = Thread(target=lambda: kept.append(save(spark.range(3), "other")))
+        kept = []
+        other.start()
+        other.join()
+    assert len(mine) == 1
+    remove_saved(spark, mine)
+    assert mine == [] and kept[0].count() == 3
+
+
 def test_encoder_gives_the_tokenizers_ids():
     """Made-up words with punctuation, capitals, special tokens and odd
     characters, with a cache that is too small for them."""

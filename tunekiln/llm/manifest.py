@@ -148,7 +148,7 @@ def check_received(docs: DataFrame, received_text: str = "received_text",
     received = row_digest(*[F.col(received_text if c == "text" else c) for c in RECORDED])
     digests = docs.select("doc_id", "source", row_digest(*map(F.col, RECORDED)).alias("leaf"),
                           F.when(~F.col("text").eqNullSafe(F.col(received_text)), received).alias("changed"))
-    proved = merkle_manifest(digests, fanout=fanout).withColumn(
+    proved = merkle_manifest(save(digests, "row-digests"), fanout=fanout).withColumn(
         "folded_root", fold_path(F.coalesce("changed", "leaf"), F.col("path")))
     return proved.select("doc_id", "leaf", "subroot", "root", path_digest(F.col("path")).alias("proof_sha256"),
                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 from tunekiln.session import work_dir
 from tunekiln.sources.tables import table_path
 
-SAVED: list[str] = []
+_collected: ContextVar[list[str] | None] = ContextVar("collected", default=None)
 WHITE_SPACE = " \t\n\x0b\f\r"
 
 
@@ -26,20 +29,31 @@ def save(df: DataFrame, name: str) -> DataFrame:
     non-deterministic expressions are fixed from here on.
     """
     path = work_dir(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
-    SAVED.append(path)
+    if _collected.get() is not None:
+        _collected.get().append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def remove_saved(spark: SparkSession, since: int, until: int) -> None:
-    """Delete work tables that ``save`` made in this process, by their place
-    in ``SAVED``. Results that still read them must have been written."""
+@contextmanager
+def collect_saved() -> Iterator[list[str]]:
+    """A list that gets the path of every table that ``save`` writes inside
+    the block. Other threads' tables are not in it."""
+    paths: list[str] = []
+    token = _collected.set(paths)
+    try:
+        yield paths
+    finally:
+        _collected.reset(token)
+
+
+def remove_saved(spark: SparkSession, paths: list[str]) -> None:
+    """Delete work tables listed by ``collect_saved``. Results that still read
+    them must have been written."""
     jvm = spark.sparkContext._jvm
-    for k in range(since, until):
-        if SAVED[k]:
-            path = jvm.org.apache.hadoop.fs.Path(SAVED[k])
-            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
-            SAVED[k] = ""
+    while paths:
+        path = jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def whole_row(df: DataFrame) -> Column:
