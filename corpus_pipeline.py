@@ -11,27 +11,26 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from functools import wraps
+from threading import local
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tunekiln.llm import exact_dedup, jaccard_join, mixing, packing, toxicity
-from tunekiln.llm.tables import SAVED, read, remove_saved
+from tunekiln.llm.tables import collect_saved, read, remove_saved
 from tunekiln.llm.tokens import tokenizer_file
 from tunekiln.session import work_dir
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
-_last_stage = [0, 0]  # its work tables, as a range of SAVED
+_run = local()  # work tables of this thread's last stage
 
 
 def stage(work: Stage) -> Stage:
     @wraps(work)
     def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-        remove_saved(spark, *_last_stage)
-        begin = len(SAVED)
-        result = work(spark, docs, sf_dir)
-        _last_stage[:] = begin, len(SAVED)
-        return result
+        remove_saved(spark, getattr(_run, "tables", []))
+        with collect_saved() as _run.tables:
+            return work(spark, docs, sf_dir)
 
     return run_stage
 
