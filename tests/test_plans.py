@@ -9,7 +9,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tunekiln.operators import scoring
+from tunekiln.operators import batching, scoring
 from tunekiln.operators.dedup import latest_by_key
 from tunekiln.plans import sft
 
@@ -43,3 +43,20 @@ def test_sql_scorers_share_one_read(spark):
     plan = _plan(scoring.score_tokens(seqs))
     assert _nodes(plan, "Union") == 0
     assert _nodes(plan, "Scan ExistingRDD") + _nodes(plan, "LocalTableScan") == 1
+
+
+def test_batches_of_wide_rows_shuffle_them_once(spark):
+    """Made-up rows; positions equal ranks, also with more stretches than one."""
+    rows = [(k * 7 % 1009, [k] * (k % 13)) for k in range(1009)]
+    wide = spark.createDataFrame(rows, "chat_id long, ids array<int>").withColumn("labels", F.col("ids"))
+    padded = batching.pad_batches(batching.batch_by_id(wide, 5, "chat_id"), 2, batch_keys=("stretch", "step"))
+    assert _nodes(_plan(padded), "Exchange") == 1
+    collated = batching.batch_by_id(wide, 5, "chat_id").groupBy("stretch", "step").agg(F.collect_list("ids"))
+    assert _nodes(_plan(collated), "Exchange") == 1
+    found = padded.collect()
+    assert {r.chat_id: 5 * r.step + r.slot for r in found} == {k: k for k in range(1009)}
+    longest = {}
+    for chat, ids in rows:
+        longest[chat // 5] = max(longest.get(chat // 5, 0), len(ids))
+    assert all(len(r.ids) == len(r.labels) == longest[r.step] for r in found)
+    assert batching.batch_by_id(wide.limit(0), 5, "chat_id").count() == 0

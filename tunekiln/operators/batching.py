@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tunekiln.functions.tokenizer import IGNORE
-from tunekiln.operators.ranking import global_rank
+from tunekiln.operators.ranking import global_rank, ranked_with_total
 
 RECORD_ARRAYS = ("input_ids", "target_tokens", "weights")
 PAIR_ARRAYS = tuple(f"{side}_{a}" for side in ("chosen", "rejected") for a in RECORD_ARRAYS)
@@ -43,6 +43,26 @@ def assign_batches(df: DataFrame, batch_size: int, position_col: str | None = No
     return out.drop("_batch_pos")
 
 
+def batch_by_id(df: DataFrame, batch_size: int, id_col: str) -> DataFrame:
+    """As ``assign_batches`` in ascending ``id_col`` order, for wide rows.
+
+    Only the ids are ranked. The id at the start of every so many batches then
+    cuts the rows into stretches, about one per shuffle partition, and rows are
+    numbered within their stretch. Also adds ``stretch``: work per batch that
+    groups by (``stretch``, ``step``) needs no further shuffle, so the wide
+    columns are moved once."""
+    ranked, total = ranked_with_total(df.select(id_col), [id_col], rank_col="_rank")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = batch_size * max(1, -(-total // (batch_size * partitions)))
+    starts = sorted(r[0] for r in ranked.where((F.col("_rank") % size == 0) & (F.col("_rank") > 0))
+                    .select(id_col).collect())
+    earlier = F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col(id_col)) if starts else F.array()
+    numbered = df.withColumn("stretch", F.size(earlier)).withColumn(
+        "_place", F.row_number().over(Window.partitionBy("stretch").orderBy(id_col)) - 1)
+    position = F.col("stretch").cast("bigint") * size + F.col("_place")
+    return assign_batches(numbered.withColumn("_place", position), batch_size, "_place").drop("_place")
+
+
 def pad_batches(df: DataFrame, pad_id: int, batch_keys: Sequence[str] = ("step",),
                 ids_col: str = "ids", labels_col: str = "labels",
                 extra: Sequence[tuple[str, object]] = ()) -> DataFrame:

@@ -81,11 +81,11 @@ def run_update_plan(spark: SparkSession, tables_dir: str,
 def batched_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pair records of all clean pairs, batched by pair_id ascending."""
     records = run_pair_records(spark, tables_dir)
-    return batching.assign_batches(records, DPO_BATCH, order_by=["pair_id"])
+    return batching.batch_by_id(records, DPO_BATCH, "pair_id")
 
 
 def run_collate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return batching.collate_pairs(batched_records(spark, tables_dir))
+    return batching.collate_pairs(batched_records(spark, tables_dir), ("stretch", "step")).drop("stretch")
 
 
 def run_interleave_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

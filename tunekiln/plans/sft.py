@@ -158,8 +158,8 @@ def run_assign_batches(spark: SparkSession, tables_dir: str,
 def run_pad_batches(spark: SparkSession, tables_dir: str,
                     batch_size: int = SFT_BATCH) -> DataFrame:
     labelled = labelled_chats(spark, tables_dir)
-    batched = batching.assign_batches(labelled, batch_size, order_by=["chat_id"])
-    padded = batching.pad_batches(batched, HashTokenizer.pad_id, batch_keys=("step",))
+    batched = batching.batch_by_id(labelled, batch_size, "chat_id")
+    padded = batching.pad_batches(batched, HashTokenizer.pad_id, batch_keys=("stretch", "step"))
     return padded.select("chat_id", "step", "slot", F.col("ids").alias("input_ids"),
                          "labels", "n_active")
 
