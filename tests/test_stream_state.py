@@ -66,3 +66,11 @@ def test_a_late_conflict_removes_a_grade(spark, tmp_path):
 
     assert arrive((1, "it is 4"), (2, "it is 6")) == [("m", 2, 0.5)]
     assert arrive((2, "it is 5")) == [("m", 1, 1.0)]
+
+
+def test_reading_before_the_first_batch(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    jobs.start_step_loss(spark, f"{tmp_path}/in", f"{tmp_path}/loss").awaitTermination()
+    assert jobs.read_step_loss(spark, f"{tmp_path}/loss").count() == 0
+    jobs.start_log_steps(spark, f"{tmp_path}/in", f"{tmp_path}/log").awaitTermination()
+    assert jobs.read_log_steps(spark, f"{tmp_path}/log").count() == 0

@@ -3,8 +3,8 @@ instruction checks, pass@k from sandbox verdicts, harmful and refusal rates
 from judge verdicts, and the combined metric table.
 
 Item tables (gold answers, constraints, prompt labels) are fixed-size per
-benchmark; they are joined by broadcast after a row-count check, so the
-prediction side is never shuffled for them.
+benchmark and small, so the planner usually broadcasts them and the prediction
+side is not shuffled for them.
 """
 
 from __future__ import annotations

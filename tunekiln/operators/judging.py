@@ -68,7 +68,7 @@ def prompt_labels(items: DataFrame, tasks=SAFETY_TASKS) -> DataFrame:
     """Per safety item: its prompt and whether the prompt is unsafe. Every
     prompt of the harmful-behaviour task is unsafe; other tasks carry the
     label in ``prompt_safe`` (null when unknown). The item table is fixed
-    size per benchmark, so it is broadcast after a row-count check."""
+    size per benchmark; the planner decides whether to broadcast it."""
     unsafe = F.when(F.col("task") == HARM_TASK, F.lit(True)).otherwise(~F.col("prompt_safe"))
     return items.where(F.col("task").isin(*tasks)).select(
         "item_id", "prompt", unsafe.alias("unsafe"))

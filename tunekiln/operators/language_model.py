@@ -20,8 +20,8 @@ Both are proper distributions over the seen ids plus the unseen class.
 Everything is counting and joining: transitions are counted with partial
 aggregation (a hot transition is combined before the shuffle), the scored
 side first reduces to its distinct transitions, and only the final lookup
-joins token rows to probabilities, by broadcast after a row-count check or
-else by a shuffle join whose skewed partitions AQE splits.
+joins token rows to probabilities, in the way the
+planner chooses; AQE splits skewed partitions.
 """
 
 from __future__ import annotations

@@ -16,13 +16,17 @@ from tunekiln.operators.dedup import (latest_by_key, merge_summaries, revision_s
 from tunekiln.schemas import EVAL_PREDICTIONS, RUN_LOG_LINES, SFT_CHATS, STEP_METRICS
 from tunekiln.sources.chats import validate_current
 from tunekiln.sources.logs import EPOCH_START_PATTERN, STEP_PATTERN, training_log_steps
-from tunekiln.streaming.parts import add_part, read_parts, run_stream
+from tunekiln.sinks.files import is_committed
+from tunekiln.streaming.parts import add_part, committed_parts, read_parts, run_stream
 
 
 def _start(spark: SparkSession, schema, source_dir: str, out_dir: str, max_files: int | None,
            available_now: bool, summarize: Callable[[DataFrame], DataFrame],
            merge: Callable[[DataFrame], DataFrame]):
-    """Summarize every micro-batch into a part of the job's state."""
+    """Summarize every micro-batch into a part of the job's state. A table
+    without rows is written first, for readers that come before any batch."""
+    if not is_committed(spark, f"{out_dir}/empty"):
+        summarize(spark.createDataFrame([], schema)).write.mode("overwrite").parquet(f"{out_dir}/empty")
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -34,7 +38,9 @@ def _start(spark: SparkSession, schema, source_dir: str, out_dir: str, max_files
 
 
 def _state(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_parts(spark, f"{out_dir}/state")
+    if committed_parts(spark, f"{out_dir}/state"):
+        return read_parts(spark, f"{out_dir}/state")
+    return spark.read.parquet(f"{out_dir}/empty")
 
 
 # Chats -> supervised records, upserted by chat_id.
