@@ -3,7 +3,7 @@
 Step lines do not carry their epoch; it comes from the latest
 '--- Starting Epoch E/N ---' line before them in the same run. Epoch lines
 are a tiny fraction of all lines, so they become a small table of line-number
-intervals [start, next start) that is broadcast after a size check; each step
+intervals [start, next start), one row per epoch, that is broadcast; each step
 line finds its interval with a hash join on run_id plus a range condition.
 No window runs over a run's lines, so a run holding a large share of all
 lines never lands in one task.
