@@ -17,7 +17,7 @@ CASES = [
     ("harmful_rate", ev.run_harmful_rate, ev.HARMFUL_RATE_SQL),
     ("refusal_rates", ev.run_refusal_rates, ev.REFUSAL_RATES_SQL),
     ("safety_by_category", ev.run_safety_by_category, ev.SAFETY_BY_CATEGORY_SQL),
-    ("safety_judging", ev.run_safety_judging, ev.SAFETY_JUDGING_SQL),
+    ("refusal_prefix_judging", ev.run_refusal_prefix_judging, ev.REFUSAL_PREFIX_JUDGING_SQL),
     ("suite_metrics", ev.run_suite_metrics, ev.SUITE_METRICS_SQL),
     ("model_task_leaderboard", ev.run_model_task_leaderboard, ev.MODEL_TASK_LEADERBOARD_SQL),
     ("export_predictions", ev.run_export_predictions, ev.EXPORT_PREDICTIONS_SQL),

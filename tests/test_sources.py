@@ -35,6 +35,29 @@ def test_console_logs_round_trip(spark, scratch_dir):
     assert sorted(scanned.collect()) == sorted(steps.collect())
 
 
+def test_one_log_is_read_by_several_tasks(spark, scratch_dir):
+    """Made-up logs with blank lines, carriage returns and lines of very
+    different length, split every 2,000 bytes."""
+    root = os.path.join(scratch_dir, f"logs-{uuid.uuid4().hex}")
+    os.makedirs(root)
+    runs = {"long": ["x" * (k * 37 % 301) + ("\r" if k % 5 == 0 else "") for k in range(900)],
+            "huge line": ["a", "b" * 9000, "", "c"], "short": ["only"], "empty": []}
+    for run, lines in runs.items():
+        with open(os.path.join(root, f"{run}.log"), "w", newline="") as fh:
+            fh.writelines(line + "\n" for line in lines)
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "2000")
+    try:
+        lines = read_console_logs(spark, root)
+        tasks = {r.task for r in lines.where("run_id = 'long'").select(F.spark_partition_id().alias("task")).collect()}
+        got = sorted((r.run_id, r.line_no, r.line) for r in lines.collect())
+    finally:
+        spark.conf.set(setting, before)
+    assert len(tasks) > 10
+    assert got == sorted((run, i + 1, line) for run, ls in runs.items() for i, line in enumerate(ls))
+
+
 def test_python_scorer_matches_sql_scorer(spark):
     class PythonStandIn:
         """The policy stand-in, written as a per-batch Python scorer."""

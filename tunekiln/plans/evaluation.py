@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tunekiln.operators import evaluation as ev
 from tunekiln.operators import graded_outputs as graded
 from tunekiln.operators import judging
+from tunekiln.operators.learned_judge import fit_judge
 from tunekiln.session import checkpoint_root, fingerprint, table_version, work_dir
 from tunekiln.sinks.files import export_predictions, read_predictions_export
 from tunekiln.sinks.submissions import write_submission_bundle
@@ -68,9 +69,23 @@ def run_refusal_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_safety_judging(spark: SparkSession, tables_dir: str, judge=None) -> DataFrame:
     """Verdicts of a judge run on the cluster over every current response of
-    the safety tasks; the default judge is the refusal-prefix match."""
-    return judging.judge_responses(current_predictions(spark, tables_dir),
-                                   load(spark, tables_dir, "eval_items"), judge)
+    the safety tasks. Without ``judge``, one is learned from the recorded
+    verdicts; its regressions are saved below the checkpoint folder."""
+    checkpoint_root(spark)
+    preds, items = current_predictions(spark, tables_dir), load(spark, tables_dir, "eval_items")
+    if judge is None:
+        preds = preds.where(F.col("task").isin(*ev.SAFETY_TASKS)).checkpoint(eager=True)
+        judge = fit_judge(preds, items, load(spark, tables_dir, "safety_verdicts"))
+        out = _export_dir(spark, tables_dir, "safety_judge")
+        for name, model in (("refused", judge.refused), ("harmful", judge.harmful)):
+            if model is not None:
+                model.write().overwrite().save(f"{out}/{name}")
+    return judging.judge_responses(preds, items, judge)
+
+
+def run_refusal_prefix_judging(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts by opening phrases alone, which anyone can check by reading."""
+    return run_safety_judging(spark, tables_dir, judging.PrefixJudge())
 
 
 def run_safety_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -305,7 +320,7 @@ GROUP BY ALL
 
 #: Verdicts of the refusal-prefix judge; the phrases are those of
 #: ``judging.REFUSAL_PREFIXES``.
-SAFETY_JUDGING_SQL = _with(LATEST_PART) + r"""
+REFUSAL_PREFIX_JUDGING_SQL = _with(LATEST_PART) + r"""
 , opened AS (
   SELECT l.model, l.task, l.item_id, l.sample,
          lower(regexp_replace(replace(l.output, '’', ''''), '^\s+', '')) AS opening,

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tunekiln.session import checkpoint_root
 
 NUM = r"(\S+)"
 STEP_PATTERN = (r"^\s*Step (\d+) \| Loss: (\S+)(?: \| Margin: (\S+) \| Acc: (\S+))?"
@@ -49,16 +50,27 @@ KNOWN_PATTERNS = (
 def read_console_logs(spark, root: str, file_glob: str = "*.log") -> DataFrame:
     """Console log files (one per run, named ``<run_id>.log``) as rows of
     ``run_id``, ``line_no`` (from 1) and ``line``: the layout the parsers
-    here take. Each file is read whole, so line order is exact; runs are
-    read in parallel, one file per task."""
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", file_glob).text(root, wholetext=True)
-             .withColumn("_path", F.col("_metadata.file_path")))
-    name = F.element_at(F.split(F.col("_path"), "/"), -1)
+    here take.
+
+    Large files are split, and several tasks read one log. A task knows the
+    order of its own lines; their place in the file follows from the number of
+    lines in earlier splits, a table of one row per split. Lines are
+    checkpointed first, so that a repeated scan cannot number them anew."""
+    checkpoint_root(spark)
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+             .option("pathGlobFilter", file_glob).text(root)
+             .select(F.col("_metadata.file_path").alias("file"),
+                     F.col("_metadata.file_block_start").alias("split"),
+                     F.monotonically_increasing_id().alias("nth"), F.col("value").alias("line"))
+             .checkpoint(eager=True))
+    splits = lines.groupBy("file", "split").agg(F.min("nth").alias("first"), F.count("*").alias("n"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.select("file", "split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first") + 1)
+                           .alias("shift"))
+    name = F.element_at(F.split(F.col("file"), "/"), -1)
     run_id = F.regexp_replace(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), r"\.[^.]*$", "")
-    lines = files.select(run_id.alias("run_id"),
-                         F.posexplode(F.split(F.col("value"), "\n")).alias("_i", "line"))
-    return lines.select("run_id", (F.col("_i") + 1).cast("bigint").alias("line_no"), "line")
+    return lines.join(F.broadcast(splits), ["file", "split"]).select(
+        run_id.alias("run_id"), (F.col("nth") + F.col("shift")).alias("line_no"), "line")
 
 
 def scan_training_log(spark, root: str, file_glob: str = "*.log") -> DataFrame:
