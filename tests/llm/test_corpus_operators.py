@@ -330,3 +330,17 @@ def test_quality_with_few_labels(spark, docs, labelled):
     scored = quality.score_quality(docs, labels).collect()
     assert len(scored) == docs.count()
     assert all((r.score is None) == (len(labelled) < 2) for r in scored)
+
+
+def test_simplified_words_keep_their_ids():
+    """Made-up texts in which lower-casing or splitting off punctuation could
+    change the ids: special tokens, combining marks, letters that lower-case to
+    several, contractions, white space that is not ASCII."""
+    with open(tokens.tokenizer_file(), encoding="utf-8") as f:
+        words = tokens.WordEncoder(f.read())
+    texts = ["A<|EndOfText|>, b", "x<|endoftext|>. Y.", "İ, i̇. É, é.", "DON'T. it's, dogs' 9. a9.",
+             "ʹ, Σας. ΣΑΣ, ς.", "יִ. ª. ŉ. ǅ. ǆ, ﬁ.", "é. é́, a\x0b.b.\x0b c.",
+             "a. b,  c. K. Å, ſ.", "", "...", 'a... b!?"', "'S. 'LL, x'll.", "Мир, мир. déjà-vu;"]
+    ids, bounds = words.encode(pa.array(texts), 1)
+    for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
+        assert ids[a:b].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 1], ascii(text)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunekiln.llm.tables import read, save, whole_row
-from tunekiln.llm.tokens import encoder, ids_crc32, ship_tokenizer, slices, tokenizer_file
+from tunekiln.llm.tokens import ENCODED_AT_ONCE, encoder, ids_crc32, ship_tokenizer, slices, tokenizer_file
 
 CAPACITY = 2048
 
@@ -182,7 +182,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with encoder(definition) as words:
-            for batch in slices(batches):
+            for batch in slices(batches, *ENCODED_AT_ONCE):
                 ids, bounds = words.encode(batch["text"], end_id)
                 length = np.diff(bounds)
                 pieces = -(-length // capacity)

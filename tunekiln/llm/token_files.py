@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from tunekiln.llm.packing import with_crc32
 from tunekiln.llm.tables import read
-from tunekiln.llm.tokens import encoder, ship_tokenizer, slices, tokenizer_file
+from tunekiln.llm.tokens import ENCODED_AT_ONCE, encoder, ship_tokenizer, slices, tokenizer_file
 from tunekiln.session import work_dir
 
 ROW_GROUP_BYTES = 32 << 20
@@ -44,7 +44,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, total = TaskContext.get().partitionId(), 0
         with encoder(definition) as words:
-            for batch in slices(batches):
+            for batch in slices(batches, *ENCODED_AT_ONCE):
                 ids, bounds = words.encode(batch["text"], end_id)
                 n = batch.num_rows
                 yield pa.RecordBatch.from_arrays(

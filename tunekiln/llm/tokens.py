@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import re
 import string
+import unicodedata
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import batched
 
@@ -19,8 +21,13 @@ from pyspark.sql import SparkSession
 WORD_BPE = "word_bpe_49k.json"
 ROWS_AT_ONCE = 500
 BYTES_AT_ONCE = 1 << 20
+ENCODED_AT_ONCE = 4_000, 4 << 20  # rows and bytes; larger slices repeat fewer words
 ENTRY_BYTES = 180  # what an entry of the word cache takes besides its strings
 _ENCODERS: dict[int, WordEncoder] = {}
+#: Byte-level vocabularies write bytes as letters: printable Latin-1 characters
+#: stand for themselves, the other bytes for the letters from 256 on.
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(
+    b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or b >= 174))}
 
 
 def tokenizer_file(folder: str | None = None, name: str = WORD_BPE) -> str:
@@ -28,6 +35,13 @@ def tokenizer_file(folder: str | None = None, name: str = WORD_BPE) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def is_plain(word: str) -> bool:
+    """Whether a word holds only lower-case Latin, Greek or Cyrillic letters in
+    composed form, which no tokenizer's normalization changes."""
+    return word.isalpha() and word.islower() and (word.isascii() or (
+        max(word) < "\u0530" and word == word.lower() and unicodedata.is_normalized("NFC", word)))
+
+
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send the vocabulary file's content to the workers, which need not
     have the file. Its size does not depend on the data."""
@@ -40,11 +54,12 @@ class WordEncoder:
 
     Such a tokenizer never merges across white space, so the ids of a text
     are those of its words in a row. If it also keeps punctuation apart and
-    ignores case, which a few test words show, "Word," is encoded as "word"
-    and ",". Plain lower-case words then go straight to the merge rules,
-    without normalizing and splitting them first. Results are remembered in two generations of ``cache_bytes``
-    each: when the newer one is full, it takes the place of the older one, so
-    that words in use stay and the others go.
+    ignores case, which a few test words show, texts are lower-cased and
+    punctuation after a word becomes a word of its own, which leaves far fewer
+    different words. Plain lower-case words go straight to the merge rules,
+    without normalizing and splitting them first. Results are remembered in two
+    generations of ``cache_bytes`` each: when the newer one is full, it takes
+    the place of the older one, so that words in use stay and the others go.
     """
 
     def __init__(self, definition: str, cache_bytes: int = 64 << 20):
@@ -52,78 +67,60 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.cache_bytes = cache_bytes
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.held = 0
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = {t[0] for t in special}
-        marks = "".join(c for c in string.punctuation if c not in "".join(special))
-        tests = ["a", "word", "9"]
-        apart = all(self._ids(t + m) == self._ids(t) + self._ids(m) for t in tests for m in marks)
-        self.marks = marks if apart else ""
-        self.any_case = all(self._ids(t) == self._ids(t.lower()) for t in ("A", "Word", "QZX"))
-        self.model = self.tokenizer.model
-        self.direct = all(self._ids(t) == self._model_ids(t) for t in ("a", "word", "qzxdont"))
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        marks = "".join(c for c in string.punctuation if c not in "".join(self.special))
+        self.after_word = rf"([\p{{Ll}}0-9])([{re.escape(marks)}]+)([\x09-\x0D ]|$)"
+        self.simple = (all(self._ids(t + m) == self._ids(t) + self._ids(m) for t in ("a", "word", "9") for m in marks)
+                       and all(self._ids(t) == self._ids(t.lower()) for t in ("A", "Word", "QZX")))
+        self.direct = all(self._ids(t) == self._model_ids(t) for t in ("a", "word", "qzxdont", "straße", "déjà", "мир"))
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _model_ids(self, text: str) -> list[int]:
-        return [t.id for t in self.model.tokenize(text)]
-
-    def _parts(self, word: str) -> tuple[str, ...]:
-        """Strings whose ids in a row are the word's."""
-        if not self.special.isdisjoint(word):
-            return word,
-        stem = word.rstrip(self.marks) if self.marks else word
-        if self.any_case and stem.isascii():
-            lower = stem.lower()
-        else:
-            lower = stem
-        if len(stem) == len(word):
-            return lower,
-        if not stem[-1:].lower().isalnum():  # "İ" becomes "i" and a mark
-            return word,
-        return lower, word[len(stem):]
-
-    def _new(self, words: Iterable[str]) -> list[str]:
-        """The words without known ids. The known ones move to the newer
-        generation."""
-        newer, older, new = self.newer, self.older, []
-        for word in words:
-            if word not in newer:
-                ids = older.get(word)
-                if ids is None:
-                    new.append(word)
-                else:
-                    newer[word] = ids
-                    self.held += ENTRY_BYTES + len(ids)
-        return new
+    def _model_ids(self, word: str) -> list[int]:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(BYTE_LETTERS)
+        return [t.id for t in self.model.tokenize(word)]
+
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids and fewer different words. Texts with a
+        special token, in any case, stay as they are."""
+        if not self.simple:
+            return texts
+        lower = pc.ascii_lower(texts)
+        simple = pc.replace_substring_regex(lower, self.after_word, r"\1 \2\3")
+        for token in self.special:
+            simple = pc.if_else(pc.match_substring(lower, token.lower()), texts, simple)
+        return simple
 
     def _word_ids(self, words: list[str]) -> list[bytes]:
         if self.held > self.cache_bytes:
             self.newer, self.older, self.held = {}, self.newer, 0
-        newer = self.newer
-        new = self._new(words)
-        split = [self._parts(w) for w in new]
-        parts = self._new({p for ps in split for p in ps})
-        if self.direct:
-            plain = [p for p in parts if p.isascii() and p.isalpha() and p.islower()]
-            newer.update((p, array("i", self._model_ids(p)).tobytes()) for p in plain)
-            parts = set(parts).difference(plain)
-        for some in batched(parts, 5_000):
+        newer, older = self.newer, self.older
+        missing = [w for w in words if w not in newer]
+        other = []
+        for word in missing:
+            if word in older:
+                newer[word] = older[word]
+            elif self.direct and is_plain(word):
+                newer[word] = array("i", self._model_ids(word)).tobytes()
+            else:
+                other.append(word)
+        for some in batched(other, 5_000):
             coded = self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
-            newer.update((p, array("i", e.ids).tobytes()) for p, e in zip(some, coded))
-        for word, ps in zip(new, split):
-            newer[word] = newer[ps[0]] if len(ps) == 1 else newer[ps[0]] + newer[ps[1]]
-            self.held += 2 * (ENTRY_BYTES + len(word) + len(newer[word]))
+            newer.update((w, array("i", e.ids).tobytes()) for w, e in zip(some, coded))
+        self.held += sum(ENTRY_BYTES + len(w) + len(newer[w]) for w in missing)
         return [newer[w] for w in words]
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by ``end_id``, and the
         n + 1 bounds between texts. Null texts count as empty."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        words = pc.ascii_split_whitespace(self._simplified(pc.fill_null(texts, "")))
         coded = words.flatten().dictionary_encode()
         ids = self._word_ids(coded.dictionary.to_pylist())
         size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
