@@ -84,3 +84,10 @@ def test_each_context_is_a_distribution():
     for v in (1, 5, 6, 42):
         unseen = p(v, -1)
         assert sum(p(v, w) for w in uni) + unseen == pytest.approx(1.0, abs=1e-12)
+
+
+def test_no_table_goes_through_the_driver(frames):
+    """The transitions grow with the corpus, so none of the joins may broadcast."""
+    fit, score = frames
+    scored = bigram_logprobs(fit_bigram_model(fit, mix=MIX), score, ("key",))
+    assert "Broadcast" not in scored._jdf.queryExecution().executedPlan().toString()

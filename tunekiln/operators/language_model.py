@@ -20,8 +20,9 @@ Both are proper distributions over the seen ids plus the unseen class.
 Everything is counting and joining: transitions are counted with partial
 aggregation (a hot transition is combined before the shuffle), the scored
 side first reduces to its distinct transitions, and only the final lookup
-joins token rows to probabilities, in the way the
-planner chooses; AQE splits skewed partitions.
+joins token rows to probabilities. There may be as many transitions as tokens,
+so all joins are merge joins: none sends a table through the driver, and AQE
+splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -89,9 +90,9 @@ def transition_logprobs(model: BigramModel, needed: DataFrame) -> DataFrame:
     pair_counts = model.transitions.select("prev", "cur", F.col("n").alias("_n_vw"))
     ctx = model.transitions.groupBy("prev").agg(F.sum("n").alias("_n_v"))
     uni = model.transitions.groupBy("cur").agg(F.sum("n").alias("_n_w"))
-    keyed = (needed.join(pair_counts, ["prev", "cur"], "left")
-                   .join(ctx, "prev", "left")
-                   .join(uni, "cur", "left"))
+    keyed = (needed.join(pair_counts.hint("merge"), ["prev", "cur"], "left")
+                   .join(ctx.hint("merge"), "prev", "left")
+                   .join(uni.hint("merge"), "cur", "left"))
     p_w = (F.coalesce(F.col("_n_w"), F.lit(0)) + 1) / F.lit(denom)
     p = F.when(F.col("_n_v").isNull(), p_w).otherwise(
         F.lit(model.mix) * F.coalesce(F.col("_n_vw"), F.lit(0)) / F.col("_n_v")
@@ -113,11 +114,11 @@ def bigram_logprobs(model: BigramModel, sequences: DataFrame, keys: tuple[str, .
                           F.col("_s.prev").alias("prev"), F.col("_s.cur").alias("cur"))
     needed = tokens.select("prev", "cur").distinct()
     probs = transition_logprobs(model, needed)
-    scored = tokens.join(probs, ["prev", "cur"], "inner")
+    scored = tokens.join(probs.hint("merge"), ["prev", "cur"], "inner")
     per_seq = scored.groupBy(*key_cols).agg(
         F.array_sort(F.collect_list(F.struct("_pos", "lp"))).alias("_lps"))
     base = sequences.select(*key_cols, F.size(ids_col).alias("_len"), *keep)
-    joined = base.join(per_seq, key_cols, "left")
+    joined = base.join(per_seq.hint("merge"), key_cols, "left")
     tail = F.coalesce(F.transform(F.col("_lps"), lambda s: s["lp"]),
                       F.array().cast("array<double>"))
     logprobs = F.when(F.col("_len") == 0, F.array().cast("array<double>")).otherwise(
