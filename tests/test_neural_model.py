@@ -58,3 +58,18 @@ def test_beats_the_bigram_counts_on_new_responses(spark, sf001, scratch_dir):
 def test_no_sequences(spark):
     model = neural_model.fit_language_model(spark.createDataFrame([], "input_ids array<int>"))
     assert model.score([[1, 2]]) == [[None, 0.0]]
+
+
+def test_sequences_are_scored_together(monkeypatch):
+    draw = np.random.default_rng(3)
+    model = neural_model.LanguageModel.untrained(np.arange(30), np.arange(30, 0, -1), 2, size=4)
+    for name in ("class_out", "id_out"):
+        model.weights[name] += draw.normal(0, 1, model.weights[name].shape)
+    ids = [draw.integers(0, 40, n).tolist() for n in (9, 1, 30, 0, 2, 17, 1)]
+    alone = [model.score([s])[0] for s in ids]
+    calls, evaluate = [], model.evaluate
+    monkeypatch.setattr(model, "evaluate", lambda *a: calls.append(a) or evaluate(*a))
+    together = model.score(ids)
+    assert len(calls) == 1 and [len(s) for s in together] == [len(s) for s in ids]
+    for a, b in zip(alone, together):
+        assert a[:1] == b[:1] and np.allclose(a[1:], b[1:], atol=1e-5)

@@ -30,9 +30,11 @@ DECAYS = np.array([[0.8], [0.97]], np.float32)
 ROUNDS = 4
 HELD_OUT = 20  # one sequence in this many
 STEP_TOKENS = 2_048
+SCORED_TOKENS = 8_192
 REPLICA_TOKENS = 1_000_000
 MAX_REPLICAS = 64
 CHUNK = 1 << 16
+CACHED = 1 << 14
 
 
 class LanguageModel:
@@ -71,33 +73,38 @@ class LanguageModel:
         at = self.order[np.minimum(np.searchsorted(self.ids, ids, sorter=self.order), len(self.ids) - 1)]
         return np.where(self.ids[at] == ids, at, len(self.ids))
 
-    def _contexts(self, places: np.ndarray) -> np.ndarray:
-        """What the model sees before each id but the first."""
-        seen = self.weights["embedding"][places[:-1]]
-        means = np.empty((len(seen), len(DECAYS), seen.shape[1]), np.float32)
-        total, n = np.zeros(means.shape[1:], np.float32), np.zeros_like(DECAYS)
-        for t, x in enumerate(seen):
-            total = DECAYS * total + x
+    def _contexts(self, sequences: list[np.ndarray], order: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+        """What the model sees before each id but every sequence's first."""
+        seen = self.weights["embedding"][np.concatenate([s[:-1] for s in sequences])]
+        rows = seen[order][:, None]
+        found = np.empty((len(seen), len(DECAYS), seen.shape[1]), np.float32)
+        total, n = np.zeros((len(sequences), *found.shape[1:]), np.float32), np.zeros_like(DECAYS)
+        for start, end in zip(cuts[:-1], cuts[1:]):
+            total = DECAYS * total[:end - start] + rows[start:end]
             n = DECAYS * n + 1
-            means[t] = total / n
+            np.divide(total, n, out=found[start:end], casting="same_kind")
+        means = np.empty_like(found)
+        means[order] = found
         return np.concatenate([seen, means.reshape(len(seen), -1)], 1)
 
-    def _embedding_gradient(self, gradient: np.ndarray, places: np.ndarray, out: np.ndarray) -> None:
+    def _embedding_gradient(self, gradient: np.ndarray, sequences: list[np.ndarray], order: np.ndarray,
+                            cuts: np.ndarray, out: np.ndarray) -> None:
         size = out.shape[1]
-        steps = np.arange(1, len(gradient) + 1)[:, None, None]
-        later = gradient[:, size:].reshape(len(gradient), len(DECAYS), size) * (1 - DECAYS) / (1 - DECAYS ** steps)
-        own, total = gradient[:, :size].copy(), np.zeros(later.shape[1:], np.float32)
-        for t in range(len(gradient) - 1, -1, -1):
-            total = DECAYS * total + later[t]
-            own[t] += total.sum(0)
-        np.add.at(out, places[:-1], own)
+        steps = np.repeat(np.arange(1, len(cuts)), np.diff(cuts))[:, None, None]
+        later = gradient[order, size:].reshape(len(gradient), len(DECAYS), size) * (1 - DECAYS) / (1 - DECAYS ** steps)
+        for start, end, last in zip(cuts[-3::-1], cuts[-2:0:-1], cuts[:1:-1]):
+            later[start:start + last - end] += DECAYS * later[end:last]
+        own = gradient[:, :size].copy()
+        own[order] += later.sum(1)
+        np.add.at(out, np.concatenate([s[:-1] for s in sequences]), own)
 
     def evaluate(self, sequences: list[np.ndarray], learn: bool = False
                  ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
         """Log-probabilities of all ids but each sequence's first, in a row,
         and if ``learn`` the gradient of their mean loss."""
         w = self.weights
-        seen = np.concatenate([self._contexts(s) for s in sequences])
+        order, cuts = _side_by_side(sequences)
+        seen = self._contexts(sequences, order, cuts)
         group, place = np.divmod(np.concatenate([s[1:] for s in sequences]), self.width)
         hidden = np.tanh(seen @ w["mixing"])
         gradient = {name: np.zeros_like(x) for name, x in w.items()} if learn else {}
@@ -126,11 +133,9 @@ class LanguageModel:
         if learn:
             back *= 1 - hidden ** 2
             gradient["mixing"] = seen.T @ back
-            back, start = back @ w["mixing"].T, 0
-            for s in sequences:
-                self._embedding_gradient(back[start:start + len(s) - 1], s, gradient["embedding"])
-                start += len(s) - 1
-            gradient = {name: g / max(len(result), 1) for name, g in gradient.items()}
+            self._embedding_gradient(back @ w["mixing"].T, sequences, order, cuts, gradient["embedding"])
+            for g in gradient.values():
+                g /= max(len(result), 1)
         return result, gradient
 
     def train(self, sequences: Iterator[np.ndarray], rate: float) -> int:
@@ -141,26 +146,43 @@ class LanguageModel:
         for step, part in enumerate(_steps(sequences), 1):
             found, gradient = self.evaluate(part, learn=True)
             learned += len(found)
-            for name, g in gradient.items():
-                mean, square = moments[name]
-                mean += 0.1 * (g - mean)
-                square += 0.01 * (g * g - square)
-                self.weights[name] -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
+            for name, whole in gradient.items():
+                arrays = [x.reshape(-1) for x in (whole, *moments[name], self.weights[name])]
+                for start in range(0, whole.size, CACHED):  # what fits a processor's cache
+                    g, mean, square, w = (x[start:start + CACHED] for x in arrays)
+                    mean += 0.1 * (g - mean)
+                    square += 0.01 * (g * g - square)
+                    w -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         return learned
 
     def score(self, ids: list[list[int]]) -> list[list[float | None] | None]:
-        """Per sequence one log-probability per position, the first null."""
-        out = []
-        for s in ids:
-            if not s:
-                out.append(s)
-                continue
-            places = self.places(s)
-            found = self.evaluate([places])[0].tolist() if len(s) > 1 else []
-            out.append([None, *found])
+        """Per sequence one log-probability per position, the first null.
+        Sequences are evaluated together, about ``SCORED_TOKENS`` ids at once."""
+        out: list[list[float | None] | None] = [[None] if s else s for s in ids]
+        part, held = [], 0
+        for k, s in enumerate(ids):
+            if s and len(s) > 1:
+                part.append(k)
+                held += len(s)
+            if part and (held >= SCORED_TOKENS or k == len(ids) - 1):
+                places = [self.places(ids[i]) for i in part]
+                ends = np.cumsum([len(x) - 1 for x in places])
+                for i, found in zip(part, np.split(self.evaluate(places)[0], ends[:-1])):
+                    out[i] += found.tolist()
+                part, held = [], 0
         return out
 
 
+def _side_by_side(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of all sequences, one per id to predict, ordered by place and
+    then longest sequence first, and the bounds between places. So one step
+    takes all sequences to their next place."""
+    length = np.array([len(s) - 1 for s in sequences])
+    place = np.concatenate([np.arange(n) for n in length])
+    order = np.lexsort((np.repeat(np.argsort(np.argsort(-length, kind="stable")), length), place))
+    return order, np.concatenate([[0], np.cumsum(np.bincount(place))])
+
+
 def _steps(sequences: Iterator[np.ndarray]) -> Iterator[list[np.ndarray]]:
     """Sequences in groups of about ``STEP_TOKENS`` ids; long ones are cut."""
     part, held = [], 0
