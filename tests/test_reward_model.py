@@ -57,3 +57,14 @@ def test_nothing_to_learn_from(pairs):
     row = reward_model.reward_pairs(model, pairs.limit(1)).first()
     assert row.chosen_reward == row.rejected_reward == 0 and not row.correct
     assert reward_model.reward_report(reward_model.reward_pairs(model, pairs.limit(0))).count() == 0
+
+
+def test_fits_share_features(pairs):
+    """Features are computed once, and a fit on them gives the same rewards."""
+    train, val = pairs.where("split = 'train'"), pairs.where("split = 'val'")
+    counted = reward_model.with_features(train)
+    assert counted.columns == ["pair_id", "split", "first_counts", "second_counts"]
+    assert "regexp" not in counted._jdf.queryExecution().executedPlan().toString()
+    a, b = ({r.pair_id: r.chosen_reward for r in reward_model.reward_pairs(
+        reward_model.fit_reward_model(rows), val).collect()} for rows in (train, counted))
+    assert a == pytest.approx(b, abs=1e-6)

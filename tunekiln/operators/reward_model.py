@@ -48,21 +48,38 @@ def conversation_features(conversation: Column) -> Column:
                             F.concat(F.lit("whole "), F.sha2(F.to_json(conversation), 256))))
 
 
+def _hashers() -> list[HashingTF]:
+    return [HashingTF(inputCol=side, outputCol=f"{side}_counts", numFeatures=BUCKETS, binary=True)
+            for side in ("first", "second")]
+
+
+def with_features(pairs: DataFrame) -> DataFrame:
+    """The pairs with hashed features in place of both conversations.
+    Splitting texts into words costs more than a fit's own work, and a fit reads
+    its input several times, so features are computed once and checkpointed."""
+    checkpoint_root(pairs.sparkSession)
+    sides = pairs.withColumns({"first": conversation_features(F.col("chosen_full")),
+                               "second": conversation_features(F.col("rejected_full"))})
+    for hasher in _hashers():
+        sides = hasher.transform(sides)
+    return sides.drop("chosen_full", "rejected_full", "first", "second").checkpoint(eager=True)
+
+
 def fit_reward_model(pairs: DataFrame, penalty: float = PENALTY) -> PipelineModel | None:
-    """Fit on ``chosen_full`` and ``rejected_full``; None without pairs."""
-    sides = pairs.select(conversation_features(F.col("chosen_full")).alias("c"),
-                         conversation_features(F.col("rejected_full")).alias("r"))
-    shown = sides.select(F.inline(F.array(
-        F.struct(F.col("c").alias("first"), F.col("r").alias("second"), F.lit(1.0).alias("label")),
-        F.struct(F.col("r").alias("first"), F.col("c").alias("second"), F.lit(0.0).alias("label")))))
-    if shown.isEmpty():
+    """Fit on ``chosen_full`` and ``rejected_full``, or on pairs that already
+    went through ``with_features``; None without pairs."""
+    sides = pairs if "first_counts" in pairs.columns else with_features(pairs.select("chosen_full", "rejected_full"))
+    if sides.isEmpty():
         return None
-    return Pipeline(stages=[
-        HashingTF(inputCol="first", outputCol="first_counts", numFeatures=BUCKETS, binary=True),
-        HashingTF(inputCol="second", outputCol="second_counts", numFeatures=BUCKETS, binary=True),
+    c, r = F.col("first_counts"), F.col("second_counts")
+    shown = sides.select(F.inline(F.array(
+        F.struct(c.alias("first_counts"), r.alias("second_counts"), F.lit(1.0).alias("label")),
+        F.struct(r.alias("first_counts"), c.alias("second_counts"), F.lit(0.0).alias("label")))))
+    fitted = Pipeline(stages=[
         VectorAssembler(inputCols=["first_counts", "second_counts"], outputCol="features"),
         LogisticRegression(fitIntercept=False, standardization=False, regParam=penalty, maxIter=STEPS,
                            tol=1e-4, rawPredictionCol="raw")]).fit(shown)
+    return PipelineModel([*_hashers(), *fitted.stages])
 
 
 def score_conversations(model: PipelineModel | None, rows: DataFrame, conversation_col: str,

@@ -42,9 +42,10 @@ def run_reward_model_training(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def run_preference_source_ablation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How validation pairs of each source fare under a reward model of all
-    sources and under one that never saw ``left_out``. One fit per source."""
+    sources and under one that never saw ``left_out``. One fit per source; all
+    fits share the features of the training pairs."""
     rows = split_conversations(spark, tables_dir)
-    train, val = rows.where("split = 'train'"), rows.where("split = 'val'")
+    train, val = reward_model.with_features(rows.where("split = 'train'")), rows.where("split = 'val'")
 
     def results(model, suffix: str) -> DataFrame:
         return reward_model.reward_pairs(model, val).groupBy(F.col("source").alias("tested")).agg(
