@@ -19,6 +19,7 @@ import corpus_pipeline
 from tunekiln.llm import (exact_dedup, fingerprints, jaccard_join, mixing, packing, quality,
                           substring_dedup, token_files, tokens, toxicity, warc)
 from tunekiln.llm.graph import components
+from tunekiln.llm.sieve import sieve_bits
 from tunekiln.llm.tables import collect_saved, remove_saved, save
 from tunekiln.llm.tokens import tokenizer_file
 
@@ -344,3 +345,20 @@ def test_simplified_words_keep_their_ids():
     ids, bounds = words.encode(pa.array(texts), 1)
     for text, a, b in zip(texts, bounds[:-1], bounds[1:]):
         assert ids[a:b].tolist() == [*words.tokenizer.encode(text, add_special_tokens=False).ids, 1], ascii(text)
+
+
+def test_grams_of_equal_texts_do_not_count_as_repeated(spark):
+    """Made-up texts of which each occurs three times, far apart."""
+    rows = [(k, " ".join(f"w{k % 40}x{i}" for i in range(30))) for k in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").repartition(3, "doc_id")
+    sets = save(jaccard_join.gram_sets(table, "doc_id", "text", ["doc_id"]).withColumn(
+        "nth", F.monotonically_increasing_id()), "gram-sets")
+    nodes = sets.groupBy("node").agg(F.min("nth").alias("nth"))
+    assert jaccard_join.repeated_grams(*jaccard_join.first_rows(sets, nodes)).count() == 0
+    assert {r.component_id for r in jaccard_join.link_documents(table).collect()} == set(range(40))
+
+
+def test_sieves_grow_with_their_keys():
+    assert sieve_bits(0) == 1 << 26
+    assert all(sieve_bits(n) >= 4 * n for n in (10**7, 10**8, 2 * 10**8))
+    assert sieve_bits(10**12) == 1 << 30

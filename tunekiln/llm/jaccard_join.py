@@ -22,6 +22,7 @@ Documents with equal sets are one node throughout.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tunekiln.llm.graph import components
-from tunekiln.llm.sieve import build_sieve, may_hold
+from tunekiln.llm.sieve import build_sieve, may_hold, sieve_bits
 from tunekiln.llm.tables import read, save, whole_row
 from tunekiln.llm.tokens import slices
 from tunekiln.llm.words import gram_codes, mix, word_codes
@@ -123,11 +124,21 @@ def common_grams(sets: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return codes[order], order
 
 
-def _by_node(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
-    """Per slice of rows with ``node`` and ``grams``: the distinct nodes, all
-    their grams in a row, and the bounds between nodes."""
+def first_rows(sets: DataFrame, nodes: DataFrame) -> tuple[DataFrame, Broadcast]:
+    """``node``, ``grams`` and ``draw`` of the sets, and a sieve that holds the
+    draw of the first row of each node. By it, scans leave out equal sets, whose
+    grams would all look repeated; the few that pass do no harm."""
+    draw = F.xxhash64("nth").alias("draw")
+    return sets.where("n_grams > 0").select("node", "grams", draw), build_sieve(nodes.select(draw))
+
+
+def _by_node(batches: Iterator[pa.RecordBatch],
+             firsts: Broadcast) -> Iterator[tuple[list[int], np.ndarray, np.ndarray]]:
+    """Per slice of ``first_rows``: the distinct nodes, all their grams in a
+    row, and the bounds between nodes."""
     for batch in slices(batches, 1_000):
-        sets = dict(zip(batch["node"].to_pylist(), batch["grams"].to_pylist()))
+        first = may_hold(firsts.value, batch["draw"].to_numpy())
+        sets = dict(compress(zip(batch["node"].to_pylist(), batch["grams"].to_pylist()), first))
         bounds = np.cumsum([0, *(len(x) * 8 // CODE_BITS for x in sets.values())])
         yield list(sets), _unpack(b"".join(sets.values())), bounds
 
@@ -142,14 +153,14 @@ def _counted(grams: np.ndarray) -> np.ndarray:
     return grams % 100 < COUNTED_PERCENT
 
 
-def repeated_grams(sets: DataFrame, first: Broadcast | None = None) -> DataFrame:
-    """Grams that occur in several sets.
+def repeated_grams(rows: DataFrame, firsts: Broadcast, first: Broadcast | None = None) -> DataFrame:
+    """Grams that occur in several sets of ``first_rows``.
 
     The first count takes ``COUNTED_PERCENT`` of all grams. Given its sieve,
     sets with enough counted grams of their own can meet nobody; the second
     count takes all grams of the other sets."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, grams, bounds in _by_node(batches):
+        for _, grams, bounds in _by_node(batches, firsts):
             if first is None:
                 taken = grams[_counted(grams)]
             else:
@@ -159,11 +170,11 @@ def repeated_grams(sets: DataFrame, first: Broadcast | None = None) -> DataFrame
                 taken = grams[np.repeat(open_sets, size) & ~alone]
             yield pa.RecordBatch.from_arrays([pa.array(taken)], ["gram"])
 
-    return (sets.where("n_grams > 0").select("node", "grams").mapInArrow(scan, "gram long")
+    return (rows.mapInArrow(scan, "gram long")
             .groupBy("gram").count().where("count > 1").select("gram"))
 
 
-def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], first: Broadcast,
+def rare_grams(rows: DataFrame, firsts: Broadcast, common: tuple[np.ndarray, np.ndarray], first: Broadcast,
                second: Broadcast) -> DataFrame:
     """(``gram``, ``node``, ``reach``): grams by which a set can meet similar
     ones. ``reach`` is how many of its grams come from there on; two sets whose
@@ -172,11 +183,11 @@ def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], first: Br
     The order starts with grams that occur in one set only. They meet nobody,
     so they are not returned, and a set that has enough of them is done. The
     others follow from rare to common."""
-    shared = sets.sparkSession.sparkContext.broadcast(common)
+    shared = rows.sparkSession.sparkContext.broadcast(common)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, ranks = shared.value
-        for nodes, grams, bounds in _by_node(batches):
+        for nodes, grams, bounds in _by_node(batches, firsts):
             alone = _counted(grams) & ~may_hold(first.value, grams) | ~may_hold(second.value, grams)
             size = np.diff(bounds)
             own = np.diff(np.concatenate([[0], np.cumsum(alone)])[bounds])
@@ -194,8 +205,7 @@ def rare_grams(sets: DataFrame, common: tuple[np.ndarray, np.ndarray], first: Br
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (found, of, reach)],
                                              ["gram", "node", "reach"])
 
-    return sets.where("n_grams > 0").select("node", "grams").mapInArrow(
-        rarest, "gram long, node long, reach long")
+    return rows.mapInArrow(rarest, "gram long, node long, reach long")
 
 
 def _may_link(bound: np.ndarray, size_a: np.ndarray, size_b: np.ndarray) -> np.ndarray:
@@ -354,10 +364,13 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str,
     sets = save(gram_sets(docs, id_col, text_col, carry).withColumn(
         "nth", F.monotonically_increasing_id()), "gram-sets")
     nodes = save(sets.where("node is not null").groupBy("node").agg(
-        F.first("n_grams").alias("n_grams"), F.first("point").alias("point")), "nodes")
+        F.first("n_grams").alias("n_grams"), F.first("point").alias("point"), F.min("nth").alias("nth")), "nodes")
 
-    first = build_sieve(repeated_grams(sets))
-    grams = rare_grams(sets, common_grams(sets), first, build_sieve(repeated_grams(sets, first)))
+    scanned = first_rows(sets, nodes)
+    # Each count finds few of all grams repeated: about one in 16 at most.
+    bits = sieve_bits((nodes.agg(F.sum("n_grams")).first()[0] or 0) // 16)
+    first = build_sieve(repeated_grams(*scanned), bits)
+    grams = rare_grams(*scanned, common_grams(sets), first, build_sieve(repeated_grams(*scanned, first), bits))
     meetings = save(grams.distinct(), "meetings")
     draws = [F.min_by("node", F.xxhash64("node", F.lit(k))) for k in range(HUBS)]
     hubs = save(meetings.groupBy("gram").agg(
@@ -370,7 +383,7 @@ def _grouped(docs: DataFrame, id_col: str, text_col: str,
     merged = save(components(links), "components")
 
     rows = (meetings.select("gram", "node", "reach").join(merged, "node", "left")
-            .withColumn("component", F.coalesce("component", "node")).join(nodes, "node"))
+            .withColumn("component", F.coalesce("component", "node")).join(nodes.drop("nth"), "node"))
     links = links.union(save(tree_links(rows, sets), "tree-links"))
     merged = save(components(links), "components")
 

@@ -8,10 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SIEVE_BITS = 1 << 26
+MAX_SIEVE_BITS = 1 << 30
+
+
+def sieve_bits(keys: int) -> int:
+    """A size that leaves most of a sieve empty with up to this many keys, from
+    8 MB to 128 MB."""
+    return min(max(SIEVE_BITS, 1 << (4 * keys).bit_length()), MAX_SIEVE_BITS)
 
 
 def build_sieve(keys: DataFrame, bits: int = SIEVE_BITS) -> Broadcast:
-    """Bitmap of the keys' positions: 8 MB whatever the number of keys. The
+    """Bitmap of the keys' positions: 8 MB by default, whatever their number. The
     more keys there are, the more other rows pass ``may_hold``; none of the
     keys ever fails it. ``keys`` has one long column."""
     position = F.pmod(F.col(keys.columns[0]), F.lit(bits)) + 1
