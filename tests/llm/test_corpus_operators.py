@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
+import tracemalloc
 from collections import defaultdict
 from threading import Thread
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -231,6 +234,48 @@ def test_documents_without_known_patterns_are_not_toxic(spark):
         assert toxicity.drop_toxic(docs, weights).count() == docs.count()
 
 
+def test_toxicity_training_keeps_no_features_in_memory():
+    """Made-up texts of 600 random words."""
+    draw = random.Random(3)
+    texts = pa.array([" ".join(draw.choices("abcdefgh", k=600)) + draw.choice(["", " ij"]) for _ in range(50)]
+                     + [None, ""])
+    row, slot = toxicity.features(texts)
+    tracemalloc.start()
+    stored = toxicity.StoredFeatures()
+    for _ in range(200):
+        stored.add(texts, pa.array([1] * len(texts)))
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 200 * slot.nbytes / 4
+    for _ in range(2):
+        got = [slots.tolist() for slots, _ in stored]
+        assert got == 200 * [slot[row == i].tolist() for i in range(len(texts))]
+
+
+def test_toxicity_scoring_sends_texts_once(spark):
+    docs = spark.createDataFrame([(1, "a vile text", 7), (2, None, 8)], "doc_id long, text string, number int")
+    weights = {toxicity.DIMENSIONS: -1.0} | {int(s): 1.0 for s in toxicity.features(pa.array(["vile"]))[1]}
+    for column, most in (("text", 1), ("number", 2)):
+        scored = toxicity._scored(docs, weights, column)
+        plan = scored._jdf.queryExecution().optimizedPlan().toString()
+        sent = next(line for line in plan.splitlines() if "Project" in line)
+        assert sent.count(f"{column}#") <= most
+        assert [r.raised for r in scored.collect()] == [column == "text", False]
+
+
+def test_idle_workers_let_their_tokenizer_go(monkeypatch):
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0.2)
+    with open(tokenizer_file(), encoding="utf-8") as f:
+        definition = SimpleNamespace(value=f.read())
+    with tokens.encoder(definition) as first:
+        pass
+    with tokens.encoder(definition) as second:
+        time.sleep(0.5)
+        assert first is second and tokens._ENCODERS
+    time.sleep(0.5)
+    assert not tokens._ENCODERS
+
+
 def test_quality_tells_symbols_from_prose(spark):
     rows = [(i, "!!! ### $$$ " * 9 if i % 4 == 0 else f"some plain sentence about topic {i} " * 3, "s", "en")
             for i in range(400)]

@@ -11,6 +11,7 @@ from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 from itertools import batched
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ ROWS_AT_ONCE = 500
 BYTES_AT_ONCE = 1 << 20
 ENCODED_AT_ONCE = 4_000, 4 << 20  # rows and bytes; larger slices repeat fewer words
 ENTRY_BYTES = 180  # what an entry of the word cache takes besides its strings
+IDLE_SECONDS = 3  # how long a worker keeps its encoder without a task that needs it
 _ENCODERS: dict[int, WordEncoder] = {}
 #: Byte-level vocabularies write bytes as letters: printable Latin-1 characters
 #: stand for themselves, the other bytes for the letters from 256 on.
@@ -72,6 +74,7 @@ class WordEncoder:
         self.newer: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
         self.held = 0
+        self.end_of_use = Timer(IDLE_SECONDS, _ENCODERS.clear)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         marks = "".join(c for c in string.punctuation if c not in "".join(self.special))
         self.after_word = rf"([\p{{Ll}}0-9])([{re.escape(marks)}]+)([\x09-\x0D ]|$)"
@@ -142,15 +145,21 @@ class WordEncoder:
 @contextmanager
 def encoder(definition: Broadcast) -> Iterator[WordEncoder]:
     """The worker's encoder for a shipped tokenizer. It stays for the next
-    task, but without the older half of its cache and other spare memory."""
+    task, but without the older half of its cache and other spare memory. If no
+    such task comes soon, it goes too, since workers outlive the job."""
     text = definition.value
     key = hash(text)
     if key not in _ENCODERS:
         _ENCODERS.clear()
         _ENCODERS[key] = WordEncoder(text)
-    yield _ENCODERS[key]
-    _ENCODERS[key].older = {}
+    words = _ENCODERS[key]
+    words.end_of_use.cancel()
+    yield words
+    words.older = {}
     pa.default_memory_pool().release_unused()
+    words.end_of_use = Timer(IDLE_SECONDS, _ENCODERS.clear)
+    words.end_of_use.daemon = True
+    words.end_of_use.start()
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = ROWS_AT_ONCE,

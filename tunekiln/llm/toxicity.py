@@ -8,12 +8,13 @@ uninformative patterns at exactly zero. What is left is a small table of
 weights that is broadcast to score the whole corpus in one pass.
 
 Training reads at most ``MAX_LABELLED`` labelled documents, so its one task
-has bounded work whatever the size of the corpus.
+has bounded work whatever the size of the corpus. It keeps their features in a
+temporary file, so its memory does not depend on the length of the texts.
 """
 
 from __future__ import annotations
 
-import itertools
+import tempfile
 import zlib
 from collections.abc import Iterator
 
@@ -61,6 +62,27 @@ def features(texts: pa.Array, wanted: np.ndarray | None = None) -> tuple[np.ndar
     return (keys // DIMENSIONS).astype(np.int64), (keys % DIMENSIONS).astype(np.int64)
 
 
+class StoredFeatures:
+    """Feature slots and label of each text, read back one text at a time from
+    an unnamed temporary file."""
+
+    def __init__(self) -> None:
+        self.file = tempfile.TemporaryFile()
+        self.sizes: list[int] = []
+        self.labels: list[int] = []
+
+    def add(self, texts: pa.Array, labels: pa.Array) -> None:
+        row, slot = features(texts)
+        self.file.write(slot.astype(np.int32).tobytes())
+        self.sizes += np.bincount(row, minlength=len(texts)).tolist()
+        self.labels += labels.to_pylist()
+
+    def __iter__(self) -> Iterator[tuple[np.ndarray, int]]:
+        self.file.seek(0)
+        for size, label in zip(self.sizes, self.labels):
+            yield np.frombuffer(self.file.read(4 * size), np.int32), label
+
+
 class FtrlProximal:
     """Online logistic regression over binary features (McMahan et al.,
     2013). The intercept is fixed to the log-odds of label 1, so a text without
@@ -91,17 +113,17 @@ def fit_weights(labelled: DataFrame, epochs: int = 3, max_rows: int = MAX_LABELL
     rows past ``max_rows`` are not used. Without rows all scores are 0.5."""
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows: list[tuple[np.ndarray, int]] = []
+        rows = StoredFeatures()
         for batch in slices(batches):
-            row, slot = features(batch["text"])
-            cuts = np.searchsorted(row, np.arange(1, batch.num_rows))
-            rows += zip((x.astype(np.int32) for x in np.split(slot, cuts)), batch["label"].to_pylist())
-            if len(rows) >= max_rows:
+            batch = batch.slice(0, max_rows - len(rows.labels))
+            rows.add(batch["text"], batch["label"])
+            if len(rows.labels) >= max_rows:
                 break
-        share = (sum(label for _, label in rows[:max_rows]) + 1) / (len(rows[:max_rows]) + 2)
+        share = (sum(rows.labels) + 1) / (len(rows.labels) + 2)
         model = FtrlProximal(float(np.log(share / (1 - share))))
-        for slots, label in itertools.chain.from_iterable(itertools.repeat(rows[:max_rows], epochs)):
-            model.learn(slots, label)
+        for _ in range(epochs):
+            for slots, label in rows:
+                model.learn(slots, label)
         w = np.append(model.weights(), model.intercept)
         used = np.flatnonzero(w)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(w[used])], ["slot", "weight"])
@@ -119,18 +141,22 @@ def _scored(docs: DataFrame, weights: dict[int, float], text_col: str) -> DataFr
     dense[list(weights)] = list(weights.values())
     shared = docs.sparkSession.sparkContext.broadcast(
         (np.flatnonzero(dense), dense[np.flatnonzero(dense)]))
+    # A text column is read from the row itself, since sending it twice doubles the batches.
+    in_row = text_col in docs.columns and docs.schema[text_col].dataType == T.StringType()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(DIMENSIONS + 1)
         table[shared.value[0]] = shared.value[1]
         for batch in slices(batches):
-            row, slot = features(batch["text"], table != 0)
+            texts = batch["row"].field(text_col) if in_row else batch["text"]
+            row, slot = features(texts, table != 0)
             total = table[DIMENSIONS] + np.bincount(row, table[slot], batch.num_rows)
             p = 1 / (1 + np.exp(-np.clip(total, -35, 35)))
             yield pa.RecordBatch.from_arrays(
                 [batch["row"], pa.array(p), pa.array(total > table[DIMENSIONS])], ["row", "score", "raised"])
 
-    rows = docs.select(whole_row(docs).alias("row"), F.col(text_col).cast("string").alias("text"))
+    text = [] if in_row else [F.col(text_col).cast("string").alias("text")]
+    rows = docs.select(whole_row(docs).alias("row"), *text)
     return rows.mapInArrow(score, T.StructType([
         rows.schema["row"], T.StructField("score", T.DoubleType()), T.StructField("raised", T.BooleanType())]))
 
