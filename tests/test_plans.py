@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tunekiln.operators import batching, scoring
 from tunekiln.operators.dedup import latest_by_key
+from tunekiln.plans import scoring as scoring_jobs
 from tunekiln.plans import sft
 
 
@@ -60,3 +61,22 @@ def test_batches_of_wide_rows_shuffle_them_once(spark):
         longest[chat // 5] = max(longest.get(chat // 5, 0), len(ids))
     assert all(len(r.ids) == len(r.labels) == longest[r.step] for r in found)
     assert batching.batch_by_id(wide.limit(0), 5, "chat_id").count() == 0
+
+
+def test_batch_metrics_compute_each_pair_once(spark, monkeypatch):
+    """Made-up pairs, one of them without an id; every computed loss is counted."""
+    computed = spark.sparkContext.accumulator(0)
+
+    def loss(pair):
+        computed.add(1)
+        return float(pair or 0)
+
+    ids = [None, *range(1, 200)]
+    pairs = spark.createDataFrame([(k, k is not None) for k in ids], "pair_id long, correct boolean")
+    pairs = pairs.repartition(4).withColumn("margin", F.lit(0.5)).withColumn("loss", F.udf(loss, "double")("pair_id"))
+    monkeypatch.setattr(scoring_jobs, "pair_metrics", lambda *_: pairs)
+    found = scoring_jobs.run_dpo_batch_metrics(spark, "").orderBy("step").collect()
+    assert computed.value == len(ids)
+    means = [sum(range(64 * k, min(64 * k + 64, 200))) / min(64, 200 - 64 * k) for k in range(4)]
+    assert [(r.step, r.n_pairs, r.loss) for r in found] == [(k, min(64, 200 - 64 * k), means[k]) for k in range(4)]
+    assert found[0].accuracy == 63 / 64 and found[3].running_loss == sum(means)
