@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from tunekiln.operators import batching, scoring
@@ -37,6 +38,20 @@ def test_latest_by_key_shuffles_once(spark):
     assert _nodes(plan, "Exchange") == 1
 
 
+def _shuffles_of_arrays(df) -> int:
+    def count(node) -> int:
+        below = [node.children().apply(i) for i in range(node.children().size())]
+        here = node.nodeName() == "Exchange" and "ARRAY<DOUBLE>" in node.schema().toDDL()
+        return here + sum(map(count, below))
+
+    return count(df._jdf.queryExecution().executedPlan().initialPlan())
+
+
+@pytest.mark.parametrize("job", [scoring_jobs.run_sequence_logprob])
+def test_stored_token_scores_are_shuffled_once(spark, sf0001, job):
+    assert _shuffles_of_arrays(job(spark, sf0001)) == 1
+
+
 def test_sql_scorers_share_one_read(spark):
     rows = [(1, "chosen", [1, 5, 9], [0.0, 1.0, 1.0])]
     seqs = spark.createDataFrame(rows, "pair_id bigint, side string, input_ids array<int>, "
