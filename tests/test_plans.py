@@ -47,7 +47,7 @@ def _shuffles_of_arrays(df) -> int:
     return count(df._jdf.queryExecution().executedPlan().initialPlan())
 
 
-@pytest.mark.parametrize("job", [scoring_jobs.run_sequence_logprob])
+@pytest.mark.parametrize("job", [scoring_jobs.run_sequence_logprob, scoring_jobs.run_dpo_pair_metrics])
 def test_stored_token_scores_are_shuffled_once(spark, sf0001, job):
     assert _shuffles_of_arrays(job(spark, sf0001)) == 1
 
